@@ -103,6 +103,18 @@ def merge_readings(batch: DataFrame, current: DataFrame | None) -> DataFrame:
     return latest_per_id(combined)
 
 
+def run_readings_merge(spark: SparkSession, batch: DataFrame, current_path: str | None,
+                       next_path: str) -> DataFrame:
+    """Merge one landed batch into the silver readings snapshot at ``current_path`` (none for the
+    first load) and write the result as the next snapshot at ``next_path``; returns it.
+
+    Without a table format offering MERGE, each merge writes a new snapshot folder, so readers of
+    the current one are never disturbed and a failed merge leaves it intact."""
+    current = spark.read.parquet(current_path) if current_path else None
+    merge_readings(batch, current).write.mode("overwrite").parquet(next_path)
+    return spark.read.parquet(next_path)
+
+
 def readings_dedup_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver readings as the merge leaves them after every landed row: one current row per id."""
     return merge_readings(readings(spark, data_dir), None)

@@ -10,6 +10,10 @@ from pyspark.sql.types import StringType, StructType
 
 from ..operators.columns import blank_to_null
 
+# Null marker for CSV reads that never matches a field: an unquoted empty field is already NULL,
+# so a quoted empty field ("") keeps its value ''.
+_NO_NULL_MARKER = "\u0000"
+
 
 def json_scan(spark: SparkSession, glob: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a glob of JSON files (one object per line or per file). A declared schema avoids the
@@ -25,7 +29,7 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     an unquoted empty field as NULL; spaces are kept."""
     return (spark.read.option("header", True).option("inferSchema", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+            .option("nullValue", _NO_NULL_MARKER).csv(path))
 
 
 def csv_typed_load(spark: SparkSession, path: str, column_types: Mapping[str, str]) -> DataFrame:
@@ -47,9 +51,16 @@ def csv_export(df: DataFrame, path: str, mode: str = "overwrite") -> None:
      .csv(path))
 
 
+# Timestamps are written with all six fractional digits; Spark's default keeps milliseconds only.
+JSON_TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def json_export(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write JSON lines; NULL fields are omitted, which reads back as NULL."""
-    df.write.mode(mode).json(path)
+    """Write JSON lines with microsecond timestamps; NULL fields are omitted (read back as NULL)
+    and NaN is written as the token NaN."""
+    (df.write.mode(mode).option("timestampNTZFormat", JSON_TIMESTAMP_NTZ_FORMAT)
+     .option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path))
 
 
 def string_columns(df: DataFrame) -> list[str]:
