@@ -92,6 +92,11 @@ def run_machines_typed_load(spark: SparkSession, csv_path: str, layers: Layers)
     return layers.overwrite(typed, "bronze", "machines_typed")
 
 
+def machines_service_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The equipment job's silver rows computed straight from the inventory table."""
+    return service_status(machines(spark, data_dir))
+
+
 def staged_machines_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged machines published as the view ``stg_machines`` and read back by name."""
     return publish_view(stage_machines(machines(spark, data_dir)), "stg_machines")

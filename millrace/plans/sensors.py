@@ -51,6 +51,11 @@ def sensor_metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_load_time(sensor_metrics(valid_readings(readings(spark, data_dir))), SENSOR_AS_OF)
 
 
+def valid_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed readings whose temperature is usable (not NULL, not NaN, within the device range)."""
+    return valid_readings(readings(spark, data_dir))
+
+
 # --- validation and silver tables -----------------------------------------------------
 
 def classify_readings(df: DataFrame, registry: DataFrame) -> DataFrame:
