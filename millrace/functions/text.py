@@ -33,7 +33,7 @@ def url_path(url: ColumnOrName) -> Column:
     the first remaining '/' ('' when there is none), then cut it at the first '?'."""
     rest = _strip_all(to_col(url), PATH_SCHEME_PREFIXES)
     slash = F.instr(rest, "/")
-    after = F.when(slash > 0, F.substr(rest, slash + 1)).otherwise(F.lit(""))
+    after = F.when(slash > 0, F.substr(rest, slash + 1)).when(slash == 0, F.lit(""))
     return F.split_part(after, F.lit("?"), F.lit(1))
 
 
