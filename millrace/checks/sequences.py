@@ -1,7 +1,9 @@
-"""Checks over ordered rows: overlapping ranges and broken sequences, via lead/lag windows.
+"""Checks over ordered rows: overlapping ranges and broken sequences.
 
-Rows are compared with their neighbour inside a partition key, so each key is sorted within a
-single task; with no key the whole table would be, so a key is required."""
+Each row is compared with its neighbour in a per-key order. With ``bucket`` (an order-preserving
+coarse function of the leading sort column, such as ``time_bucket`` or ``number_bucket``) the
+neighbour is found per (key, bucket) and stitched across buckets, so a key holding most rows is
+still spread over many tasks; without it, each key is one window partition."""
 
 from __future__ import annotations
 
@@ -10,18 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions._cols import ColumnOrName, to_col
+from ..operators.ordered import sort_key, with_next, with_previous
+
 _GAPS = ("allowed", "not_allowed", "required")
 
 
 def check_no_overlap(df: DataFrame, lower_bound_column: str, upper_bound_column: str,
                      partition_by: Sequence[str], gaps: str = "allowed",
                      zero_length_range_allowed: bool = False,
-                     tie_breakers: Sequence[Column] = ()) -> DataFrame:
+                     tie_breakers: Sequence[ColumnOrName] = (),
+                     bucket: Column | None = None) -> DataFrame:
     """Rows whose range is empty or inverted, or that overlap (or, per ``gaps``, fail to touch or
     to leave a gap before) the next range of the same partition.
 
-    Rows are ordered by lower bound, then upper bound (NULL last), then ``tie_breakers``; the
-    next row's lower bound is added as ``next_<lower>``. A row passes only when
+    Rows are ordered by lower bound, then upper bound (NULL last), then ``tie_breakers``
+    (ascending); the next row's lower bound is added as ``next_<lower>``. A row passes only when
     lower < upper (<= with zero-length ranges allowed) and, unless it is the last, upper is
     <= / = / < the next lower for gaps 'allowed' / 'not_allowed' / 'required'. A NULL bound
     makes the test unknown, which fails."""
@@ -30,31 +36,43 @@ def check_no_overlap(df: DataFrame, lower_bound_column: str, upper_bound_column:
     if not partition_by:
         raise ValueError("check_no_overlap needs a partition key")
     lo, hi = F.col(lower_bound_column), F.col(upper_bound_column)
-    w = Window.partitionBy(*partition_by).orderBy(lo.asc(), hi.asc_nulls_last(), *tie_breakers)
+    ties = [to_col(t) for t in tie_breakers]
     next_name = f"next_{lower_bound_column}"
-    nxt = F.col(next_name)
-    is_last = F.col("__is_last")
+    if bucket is None:
+        w = Window.partitionBy(*partition_by).orderBy(lo.asc(), hi.asc_nulls_last(),
+                                                      *[t.asc() for t in ties])
+        marked = df.withColumn("__next", F.lead(F.struct(lo.alias("v"))).over(w))
+    else:
+        order = sort_key(lo, hi, *ties, nulls_last=[False, True] + [False] * len(ties))
+        marked = with_next(df, partition_by, order, lo, bucket, "__next")
+    nxt = F.col("__next.v")
+    is_last = F.col("__next").isNull()
     valid = (lo <= hi) if zero_length_range_allowed else (lo < hi)
     touches = {"allowed": hi <= nxt, "not_allowed": hi == nxt, "required": hi < nxt}[gaps]
     ok = valid & (is_last | touches)
-    return (df.withColumn(next_name, F.lead(lo).over(w))
-            .withColumn("__is_last", F.lead(F.lit(1)).over(w).isNull())
+    return (marked.withColumn(next_name, nxt)
             .where(~F.coalesce(ok, F.lit(False)))
-            .drop("__is_last"))
+            .drop("__next"))
 
 
 def check_sequence(df: DataFrame, column: str, interval: int = 1, datepart: str | None = None,
-                   group_by: Sequence[str] = (), tie_breakers: Sequence[Column] = ()) -> DataFrame:
+                   group_by: Sequence[str] = (), tie_breakers: Sequence[ColumnOrName] = (),
+                   bucket: Column | None = None) -> DataFrame:
     """Rows whose value is not the previous value (``previous_<column>``, ordered by value then
-    ``tie_breakers``) plus ``interval`` (in ``datepart`` units for dates and timestamps).
-    Repeated values fail on the later row; first rows and NULL values pass."""
+    ``tie_breakers`` ascending) plus ``interval`` (in ``datepart`` units for dates and
+    timestamps). Repeated values fail on the later row; first rows and NULL values pass."""
     if not group_by:
         raise ValueError("check_sequence needs a grouping key")
     c = F.col(column)
-    w = Window.partitionBy(*group_by).orderBy(c.asc(), *tie_breakers)
+    ties = [to_col(t) for t in tie_breakers]
+    if bucket is None:
+        w = Window.partitionBy(*group_by).orderBy(c.asc(), *[t.asc() for t in ties])
+        marked = df.withColumn("__prev", F.lag(F.struct(c.alias("v"))).over(w))
+    else:
+        marked = with_previous(df, group_by, sort_key(c, *ties), c, bucket, "__prev")
     prev_name = f"previous_{column}"
     prev = F.col(prev_name)
     expected = (F.timestamp_add(datepart.upper(), F.lit(interval), prev) if datepart
                 else prev + F.lit(interval))
-    return (df.withColumn(prev_name, F.lag(c).over(w))
+    return (marked.withColumn(prev_name, F.col("__prev.v")).drop("__prev")
             .where(F.coalesce(c != expected, F.lit(False))))

@@ -91,3 +91,18 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Fractional seconds from ``start`` to ``end``."""
     micros = F.timestamp_diff("MICROSECOND", to_col(start), to_col(end))
     return micros / F.lit(1_000_000.0)
+
+
+# Epoch as a wall-clock timestamp_ntz, the origin for zone-free microsecond arithmetic.
+EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def micros_since_epoch(ts: ColumnOrName) -> Column:
+    """Wall-clock microseconds of a timestamp_ntz since 1970-01-01 00:00:00 (no time zone)."""
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"),
+                            to_col(ts).cast("timestamp_ntz"))
+
+
+def ntz_from_micros(us: ColumnOrName) -> Column:
+    """Inverse of ``micros_since_epoch``."""
+    return F.timestamp_add("MICROSECOND", to_col(us), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))

@@ -1,13 +1,16 @@
 """DataFrame -> DataFrame operators; compose them with ``DataFrame.transform``."""
 
 from .columns import blank_to_null, select_except, unpivot
-from .intervals import covered_intervals, longest_runs
+from .intervals import covered_length, longest_runs
+from .ordered import (number_bucket, sort_key, time_bucket, with_next, with_previous,
+                      with_running_max_before)
 from .pivot import discover_values, pivot, pivot_columns
 from .rows import attach_scalar, deduplicate, order_rows, top_values
 from .union import union_tables
 
 __all__ = [
-    "attach_scalar", "blank_to_null", "covered_intervals", "deduplicate", "discover_values",
-    "longest_runs", "order_rows", "pivot", "pivot_columns", "select_except", "top_values",
-    "union_tables", "unpivot",
+    "attach_scalar", "blank_to_null", "covered_length", "deduplicate", "discover_values",
+    "longest_runs", "number_bucket", "order_rows", "pivot", "pivot_columns", "select_except",
+    "sort_key", "time_bucket", "top_values", "union_tables", "unpivot", "with_next",
+    "with_previous", "with_running_max_before",
 ]

@@ -4,26 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .ordered import sort_key, with_running_max_before
 
-def covered_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Merge each key's intervals [start, end) into disjoint islands.
-
-    Sorted by start within a key, an interval opens a new island when it starts after every
-    earlier interval has ended (running maximum of ``end``); islands are then closed by one
-    aggregation. Returns ``keys`` + ``island_start``, ``island_end``, ``intervals``."""
-    order = Window.partitionBy(*keys).orderBy(F.col(start), F.col(end))
-    reach = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(reach.isNull() | (F.col(start) > reach), 1).otherwise(0)
-    marked = df.select(*keys, start, end, opens.alias("__opens"))
-    numbered = marked.withColumn(
-        "__island", F.sum("__opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return (numbered.groupBy(*keys, "__island")
-            .agg(F.min(start).alias("island_start"), F.max(end).alias("island_end"),
-                 F.count(F.lit(1)).alias("intervals"))
-            .drop("__island"))
+
+def covered_length(df: DataFrame, keys: Sequence[str], start: Column, end: Column,
+                   bucket: Column | None = None) -> DataFrame:
+    """Length of the union of each key's intervals [start, end), overlaps counted once.
+
+    ``start`` and ``end`` are numbers (e.g. microseconds). Sorted by (start, end), an interval
+    adds what reaches beyond every earlier interval: max(0, end - max(start, reach)), where
+    reach is the largest earlier end. Only a running maximum is needed, computed per
+    (key, ``bucket`` of start) and stitched across buckets, so a key holding most of the rows
+    is still spread over many tasks. Returns ``keys`` + ``covered``."""
+    rows = df.select(*keys, start.alias("__s"), end.alias("__e"),
+                     (F.lit(0) if bucket is None else bucket).alias("__b"))
+    order = sort_key(F.col("__s"), F.col("__e"))
+    reached = with_running_max_before(rows, keys, order, F.col("__e"), F.col("__b"), "__reach")
+    gain = F.greatest(F.lit(0), F.col("__e") - F.greatest(F.col("__s"), F.col("__reach")))
+    return reached.groupBy(*keys).agg(F.sum(gain).alias("covered"))
 
 
 def longest_runs(df: DataFrame, key: str, day: str) -> DataFrame:

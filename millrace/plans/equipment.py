@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.arithmetic import safe_difference, safe_ratio, safe_sum
-from ..functions.temporal import hours_between, months_since
+from ..functions.temporal import hours_between, micros_since_epoch, months_since
 from ..operators.columns import blank_to_null, select_except
-from ..operators.intervals import covered_intervals
+from ..operators.intervals import covered_length
+from ..operators.ordered import time_bucket
 from ..operators.rows import attach_scalar
 from ..sources.catalog import publish_view
 from ..sources.files import csv_scan, csv_typed_load
@@ -149,15 +150,21 @@ def maintenance_cost_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maintenance_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per machine: hours covered by its closed tickets (overlaps counted once), the number of
-    closed tickets and of open ones. Tickets closing at or before opening count in neither."""
+    closed tickets and of open ones. Tickets closing at or before opening count in neither.
+
+    The union of a machine's intervals is measured with a running maximum computed per
+    (machine, day of opening), so a machine with most of the tickets is not one task."""
     df = tickets(spark, data_dir)
     closed = F.col("closed_at").isNotNull() & (F.col("closed_at") > F.col("opened_at"))
     counts = df.groupBy("machine_code").agg(
         F.count_if(closed).alias("closed_tickets"),
         F.count_if(F.col("closed_at").isNull()).alias("open_tickets"))
-    islands = covered_intervals(df.where(closed), ["machine_code"], "opened_at", "closed_at")
-    hours = (islands.groupBy("machine_code")
-             .agg(F.sum(hours_between("island_start", "island_end")).alias("downtime_hours")))
+    covered = covered_length(df.where(closed), ["machine_code"],
+                             micros_since_epoch(F.col("opened_at")),
+                             micros_since_epoch(F.col("closed_at")),
+                             bucket=time_bucket(F.col("opened_at")))
+    hours = covered.select("machine_code",
+                           (F.col("covered") / F.lit(3_600_000_000.0)).alias("downtime_hours"))
     return counts.join(hours, "machine_code", "left").select(
         "machine_code", F.coalesce(F.col("downtime_hours"), F.lit(0.0)).alias("downtime_hours"),
         "closed_tickets", "open_tickets")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import checks as C
+from ..operators.ordered import number_bucket, time_bucket
 from ..sources.tables import read_table
 from .readings import TEMPERATURE_HIGH, TEMPERATURE_LOW
 
@@ -19,6 +20,10 @@ ALLOWED_MACHINE_STATUSES = ("Active", "Service", "Out of order")
 FORBIDDEN_MACHINE_STATUSES = ("Scrapped", "Retired")
 # Minimum share of readings per sensor that carry a temperature.
 MIN_TEMPERATURE_FILL = 0.95
+# Bucket widths that split one machine's tickets over many window partitions: a day of opening
+# time for overlap checks, a range of visit numbers for sequence checks.
+TICKET_BUCKET_HOURS = 24
+VISIT_BUCKET_WIDTH = 64
 # A failure share up to this fraction of a table's rows is a warning, above it an error.
 WARN_SHARE = 0.01
 
@@ -99,15 +104,15 @@ def repeated_reading_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.check_no_overlap(_t(spark, data_dir, "maintenance_log"), "opened_at", "closed_at",
                               ["machine_code"], gaps="allowed",
-                              zero_length_range_allowed=False,
-                              tie_breakers=[F.col("ticket_id").asc()]).select(
+                              zero_length_range_allowed=False, tie_breakers=["ticket_id"],
+                              bucket=time_bucket(F.col("opened_at"), TICKET_BUCKET_HOURS)).select(
         "ticket_id", "machine_code", "opened_at", "closed_at", "next_opened_at")
 
 
 def broken_visit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.check_sequence(_t(spark, data_dir, "maintenance_log"), "visit_no", 1,
-                            group_by=["machine_code"],
-                            tie_breakers=[F.col("ticket_id").asc()]).select(
+                            group_by=["machine_code"], tie_breakers=["ticket_id"],
+                            bucket=number_bucket(F.col("visit_no"), VISIT_BUCKET_WIDTH)).select(
         "ticket_id", "machine_code", "visit_no", "previous_visit_no")
 
 
@@ -150,6 +155,8 @@ def lab_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
                       C.check_unique_key(machines, ["machine_code"])),
         C.ScoredCheck("visit_sequence", "maintenance_log",
                       C.check_sequence(tickets, "visit_no", 1, group_by=["machine_code"],
-                                       tie_breakers=[F.col("ticket_id").asc()])),
+                                       tie_breakers=["ticket_id"],
+                                       bucket=number_bucket(F.col("visit_no"),
+                                                            VISIT_BUCKET_WIDTH))),
     ]
     return C.quality_report(tables, rules, scored, warn_share=WARN_SHARE)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Epoch as a wall-clock timestamp_ntz, the origin for zone-free microsecond arithmetic.
-EPOCH_NTZ = "1970-01-01 00:00:00"
+from ..functions.temporal import micros_since_epoch, ntz_from_micros
+
+__all__ = ["arrival_clock", "landing_stream", "micros_since_epoch", "ntz_from_micros"]
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema: StructType | str,
@@ -20,16 +21,6 @@ def landing_stream(spark: SparkSession, landing_dir: str, schema: StructType | s
     return reader.load(landing_dir)
 
 
-def micros_since_epoch(ts: Column) -> Column:
-    """Wall-clock microseconds of a timestamp_ntz since 1970-01-01 00:00:00 (no time zone)."""
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), ts)
-
-
-def ntz_from_micros(us: Column) -> Column:
-    """Inverse of ``micros_since_epoch``."""
-    return F.timestamp_add("MICROSECOND", us, F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
-
-
 def arrival_clock(ts: Column) -> Column:
     """An instant whose epoch value equals the wall-clock value of ``ts``: a watermark column that
     does not depend on the session time zone."""

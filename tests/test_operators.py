@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from millrace import operators as O
@@ -121,23 +122,45 @@ def _union_length(intervals):
     return total
 
 
-def test_covered_intervals_against_brute_force(spark):
+@pytest.mark.parametrize("width", [None, 7])
+def test_covered_length_against_brute_force(spark, width):
     rng = random.Random(11)
     rows = []
     for key in ("a", "b", "c"):
         for _ in range(40):
             s = rng.randint(0, 200)
             rows.append((key, s, s + rng.randint(1, 30)))
-    rows += [("d", 5, 10), ("d", 10, 20), ("d", 0, 30)]
+    rows += [("d", 5, 10), ("d", 10, 20), ("d", 0, 30), ("e", 0, 100), ("e", 50, 60),
+             ("e", 150, 160)]
     df = spark.createDataFrame(rows, "k string, s int, e int")
-    islands = O.covered_intervals(df, ["k"], "s", "e")
-    got = {r[0]: r[1] for r in islands.groupBy("k").agg(
-        F.sum(F.col("island_end") - F.col("island_start"))).collect()}
+    bucket = None if width is None else O.number_bucket(F.col("s"), width)
+    got = {r[0]: r[1] for r in O.covered_length(df, ["k"], F.col("s"), F.col("e"), bucket).collect()}
     expected = {}
     for k, s, e in rows:
         expected.setdefault(k, []).append((s, e))
     assert got == {k: _union_length(v) for k, v in expected.items()}
-    assert islands.where("k = 'd'").count() == 1
+
+
+def test_bucketed_neighbours_match_plain_windows(spark):
+    rng = random.Random(3)
+    rows = [("hot" if rng.random() < 0.6 else f"k{rng.randint(1, 4)}", rng.randint(0, 300),
+             rng.choice([None, rng.randint(0, 50)]), i) for i in range(400)]
+    rows += [(None, 5, 1, 1000), (None, 7, None, 1001)]
+    df = spark.createDataFrame(rows, "k string, t int, u int, id int")
+    order = O.sort_key(F.col("t"), F.col("u"), F.col("id"), nulls_last=[False, True, False])
+    w = Window.partitionBy("k").orderBy(F.col("t"), F.col("u").asc_nulls_last(), F.col("id"))
+    plain = df.select("id", F.lead("u").over(w).alias("nxt"), F.lead(F.lit(1)).over(w).alias("has"),
+                      F.lag("u").over(w).alias("prv"), F.lag(F.lit(1)).over(w).alias("had"),
+                      F.max("u").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("mx"))
+    expected = {r["id"]: (r["has"], r["nxt"], r["had"], r["prv"], r["mx"]) for r in plain.collect()}
+    bucket = O.number_bucket(F.col("t"), 13)
+    out = O.with_next(df, ["k"], order, F.col("u"), bucket, "n")
+    out = O.with_previous(out, ["k"], order, F.col("u"), bucket, "p")
+    out = O.with_running_max_before(out, ["k"], order, F.col("u"), bucket, "m")
+    got = {r["id"]: (None if r["n"] is None else 1, None if r["n"] is None else r["n"]["v"],
+                     None if r["p"] is None else 1, None if r["p"] is None else r["p"]["v"], r["m"])
+           for r in out.collect()}
+    assert got == expected
 
 
 def _longest(days):
