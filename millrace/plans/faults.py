@@ -63,9 +63,9 @@ def score_readings(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 
 def landed_examples(df: DataFrame) -> DataFrame:
-    """One example per landed file (copies of a file are identical) with its label."""
-    return (df.dropDuplicates(["file_name"])
-            .select("file_name", "temperature", "pressure", "status")
+    """One example per landed file with its label; copies of a file are identical, so a hash
+    ``distinct`` over the used columns removes them."""
+    return (df.select("file_name", "temperature", "pressure", "status").distinct()
             .withColumn("label", fault_label()))
 
 

@@ -166,8 +166,9 @@ def landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing hour: rows landed, re-delivered files, repeated reading ids and NULL ids.
 
     Copies of a file are identical, so a file's copies all land in one hour; collapsing them is
-    one aggregation on (hour, file). An id's first landing is a min over (received_at,
-    file_name), another aggregation whose partial results make a hot id cheap. Repeated ids per
+    one aggregation on (hour, file). An id's first landing hour is the hour of its earliest
+    received_at (files tied on that time land in the same hour), a hash aggregation whose
+    partial results make a hot id cheap. Repeated ids per
     hour are the distinct files carrying an id minus the ids first seen in that hour, so no
     per-id window or join over the readings is needed."""
     df = readings(spark, data_dir).withColumn(
@@ -180,8 +181,8 @@ def landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(F.col("no_id"), F.col("copies")).otherwise(0)).alias("null_ids"),
         F.count_if(~F.col("no_id")).alias("files_with_id"))
     first = (df.where(F.col("id").isNotNull()).groupBy("id")
-             .agg(F.min(F.struct("received_at", "file_name")).alias("first")))
-    firsts = (first.groupBy(F.date_trunc("HOUR", F.col("first.received_at"))
+             .agg(F.min("received_at").alias("first_at")))
+    firsts = (first.groupBy(F.date_trunc("HOUR", F.col("first_at"))
                             .cast("timestamp_ntz").alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("first_ids")))
     joined = per_hour.join(firsts, "hour_start", "left")
@@ -215,10 +216,13 @@ def sensor_daily_coverage(spark: SparkSession, data_dir: str,
 
 def sensor_anomaly_flags(spark: SparkSession, data_dir: str, z_limit: float = 3.0) -> DataFrame:
     """Flag valid readings more than ``z_limit`` population standard deviations from their
-    sensor's mean. Each landed file counts once. The per-sensor statistics are one small
-    aggregate joined back to the readings."""
-    files = readings(spark, data_dir).dropDuplicates(["file_name"])
-    kept = files.where(valid_temperature()).select("file_name", "sensor_id", "temperature")
+    sensor's mean. Each landed file counts once: copies of a file are identical, so a hash
+    ``distinct`` over the three needed columns removes them, and both the statistics and the
+    flagged rows read that one de-duplicated relation. The per-sensor statistics are a small
+    aggregate joined back to the readings, not a window that would put a hot sensor in one
+    task."""
+    kept = (readings(spark, data_dir).where(valid_temperature())
+            .select("file_name", "sensor_id", "temperature").distinct())
     stats = kept.groupBy("sensor_id").agg(F.avg("temperature").alias("__mean"),
                                           F.stddev_pop("temperature").alias("__sd"))
     z = F.when(F.col("__sd") != 0, (F.col("temperature") - F.col("__mean")) / F.col("__sd"))
