@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.arithmetic import safe_difference, safe_ratio, safe_sum
-from ..functions.temporal import hours_between, micros_since_epoch, months_since
+from ..functions.temporal import hours_between, micros_since_epoch, months_since, week_start
 from ..operators.columns import blank_to_null, select_except
 from ..operators.intervals import covered_length
 from ..operators.ordered import time_bucket
@@ -194,3 +194,15 @@ def ticket_labor_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def tickets_without_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintenance tickets without the free-text columns, renamed with the 'mx_' prefix."""
     return select_except(tickets(spark, data_dir), ["NOTES", "Technician"], prefix="mx_")
+
+
+def technician_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets opened per technician (NULL: unassigned) and week (Monday of the opening day),
+    with how many are still open and the hours of the closed ones."""
+    df = tickets(spark, data_dir)
+    closed = F.col("closed_at").isNotNull() & (F.col("closed_at") > F.col("opened_at"))
+    return (df.groupBy("technician", week_start("opened_at").alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("tickets"),
+                 F.count_if(F.col("closed_at").isNull()).alias("open_tickets"),
+                 F.sum(F.when(closed, hours_between("opened_at", "closed_at")))
+                 .alias("closed_hours")))

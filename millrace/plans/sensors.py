@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.arithmetic import bucket, haversine_distance
 from ..functions.temporal import parse_day_first_minutes, seconds_between
 from ..functions.text import decimal_text_to_double
+from ..checks.rows import check_range as range_check
 from ..operators.columns import unpivot
 from ..operators.union import union_tables
 from ..sources.files import json_scan
@@ -295,3 +296,28 @@ def sensor_site_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def misplaced_sensors(spark: SparkSession, data_dir: str, limit_km: float = 1.0) -> DataFrame:
     """Registered sensors more than ``limit_km`` from their site."""
     return sensor_site_distance(spark, data_dir).where(F.col("distance_km") > F.lit(limit_km))
+
+
+def rated_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings outside the rated temperature range of their sensor's model, both ends
+    allowed: the range check with per-row bounds taken from the registry. Readings of unknown
+    sensors are not judged. The registry is a small dimension joined by sensor id."""
+    registry = read_table(spark, data_dir, "sensor_registry").select(
+        "sensor_id", "model", "rated_min", "rated_max")
+    joined = valid_readings(readings(spark, data_dir)).join(registry, "sensor_id")
+    return range_check(joined, "temperature", F.col("rated_min"), F.col("rated_max")).select(
+        "file_name", "sensor_id", "model", "temperature", "rated_min", "rated_max")
+
+
+def readings_before_install(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered sensors whose earliest parsed event time falls on a day before the day they
+    were installed, with that first reading time and how many readings precede installation."""
+    registry = read_table(spark, data_dir, "sensor_registry").select("sensor_id", "installed_on")
+    events = (with_event_time(readings(spark, data_dir)).where(F.col("event_time").isNotNull())
+              .select("sensor_id", "event_time"))
+    early = (events.join(registry, "sensor_id")
+             .where(F.to_date("event_time") < F.col("installed_on"))
+             .groupBy("sensor_id", "installed_on")
+             .agg(F.min("event_time").alias("first_event_time"),
+                  F.count(F.lit(1)).alias("early_readings")))
+    return early
