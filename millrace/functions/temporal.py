@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from ._cols import ColumnOrName, to_col
 
-# ISO event time: date 'T' time, optional 1-6 digit fraction, optional trailing 'Z' (ignored);
-# or date, one space, whole-second time.
-_ISO_T = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?$"
-_ISO_SPACE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_ISO_PARTS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]{1,6})?)"
+# ISO event time: date 'T' time with an optional 1-6 digit fraction and optional trailing 'Z'
+# (ignored), or date, one space, whole-second time.
+_EVENT_TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+               r"(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?| [0-9]{2}:[0-9]{2}:[0-9]{2})$")
 # Day-first logger time 'DD/MM/YYYY HH:MM'.
-_DAY_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+_DAY_FIRST = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
 
 
 def as_of_literal(as_of: dt.date | dt.datetime | str | Column) -> Column:
@@ -48,31 +47,21 @@ def parse_event_time(text: ColumnOrName) -> Column:
 
     Accepts 'YYYY-MM-DDTHH:MM:SS' with an optional 1-6 digit fraction and an optional final 'Z'
     (ignored), or 'YYYY-MM-DD HH:MM:SS'. Anything else, or a date/time that does not exist,
-    gives NULL; nothing is shifted by a time zone."""
+    gives NULL; nothing is shifted by a time zone. One pattern test guards the shape, then
+    Spark's own text-to-timestamp cast (which rejects impossible dates and times) does the
+    conversion, so no part is extracted by a regular expression."""
     t = to_col(text)
-    ok = t.rlike(_ISO_T) | t.rlike(_ISO_SPACE)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, _ISO_PARTS, i)
-
-    seconds = part(6).try_cast("decimal(8,6)")
-    ts = F.try_make_timestamp_ntz(part(1).try_cast("int"), part(2).try_cast("int"),
-                                  part(3).try_cast("int"), part(4).try_cast("int"),
-                                  part(5).try_cast("int"), seconds)
-    return F.when(ok & (seconds < F.lit(60)), ts)
+    return F.when(t.rlike(_EVENT_TIME), F.rtrim(t, F.lit("Z")).try_cast("timestamp_ntz"))
 
 
 def parse_day_first_minutes(text: ColumnOrName) -> Column:
     """Parse 'DD/MM/YYYY HH:MM' (24-hour clock, seconds 0) into timestamp_ntz; NULL when the text
     does not match or names no real date and time."""
     t = to_col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, _DAY_FIRST, i).try_cast("int")
-
-    ts = F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5),
-                                  F.lit(0).cast("decimal(8,6)"))
-    return F.when(t.rlike(_DAY_FIRST), ts)
+    iso = F.concat(F.substr(t, F.lit(7), F.lit(4)), F.lit("-"), F.substr(t, F.lit(4), F.lit(2)),
+                   F.lit("-"), F.substr(t, F.lit(1), F.lit(2)), F.lit(" "),
+                   F.substr(t, F.lit(12), F.lit(5)), F.lit(":00"))
+    return F.when(t.rlike(_DAY_FIRST), iso.try_cast("timestamp_ntz"))
 
 
 def week_start(date: ColumnOrName) -> Column:
