@@ -40,17 +40,27 @@ def _group_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str]) -> DataFr
         F.coalesce(F.sum("__in_b"), F.lit(0)).cast("bigint").alias("count_b"))
 
 
-def check_equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+def _matched(counts: DataFrame, skip_unmatched: bool) -> DataFrame:
+    if not skip_unmatched:
+        return counts
+    return counts.where((F.col("count_a") > 0) & (F.col("count_b") > 0))
+
+
+def check_equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
+                         skip_unmatched: bool = False) -> DataFrame:
     """Every group with ``count_a``, ``count_b`` and ``diff_count`` = |count_a - count_b|.
-    The check's score is the sum of ``diff_count``; a group on one side counts 0 on the other."""
-    counts = _group_counts(a, b, group_by)
+    The check's score is the sum of ``diff_count``; a group on one side counts 0 on the other,
+    unless ``skip_unmatched`` leaves out groups missing from either side."""
+    counts = _matched(_group_counts(a, b, group_by), skip_unmatched)
     return counts.withColumn("diff_count", F.abs(F.col("count_a") - F.col("count_b")))
 
 
-def check_fewer_rows(a: DataFrame, b: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+def check_fewer_rows(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
+                     skip_unmatched: bool = False) -> DataFrame:
     """Every group with ``row_count_delta``: count_a - count_b when a has more rows, 1 when the
-    counts are equal, else 0. The score is its sum; a passes only with fewer rows everywhere."""
-    counts = _group_counts(a, b, group_by)
+    counts are equal, else 0. The score is its sum; a passes only with fewer rows everywhere.
+    ``skip_unmatched`` leaves out groups missing from either side."""
+    counts = _matched(_group_counts(a, b, group_by), skip_unmatched)
     ca, cb = F.col("count_a"), F.col("count_b")
     delta = F.when(ca > cb, ca - cb).when(ca == cb, F.lit(1)).otherwise(F.lit(0))
     return counts.withColumn("row_count_delta", delta.cast("bigint"))

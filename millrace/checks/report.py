@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class RowRule:
-    """A per-row rule: ``violation`` is true on each failing row of ``table``."""
+    """A per-row rule: ``violation`` is true on each failing row of ``table`` (rows outside the
+    optional ``where`` filter are not checked). ``warn_above`` / ``error_above`` are failure
+    counts that override the report's share-based grading."""
     name: str
     table: str
     violation: Column
     where: Column | None = None
+    warn_above: int | None = None
+    error_above: int | None = None
 
 
 @dataclass(frozen=True)
@@ -28,6 +32,8 @@ class ScoredCheck:
     name: str
     table: str
     violations: DataFrame
+    warn_above: int | None = None
+    error_above: int | None = None
 
 
 def status_of(failures: Column, rows: Column, warn_share: float) -> Column:
@@ -37,6 +43,20 @@ def status_of(failures: Column, rows: Column, warn_share: float) -> Column:
             .otherwise(F.lit("error")))
 
 
+def _graded(part: DataFrame, check, warn_share: float) -> DataFrame:
+    failures = F.col("failures")
+    if check.warn_above is None and check.error_above is None:
+        status = status_of(failures, F.col("__rows"), warn_share)
+    else:
+        error_above = check.error_above if check.error_above is not None else float("inf")
+        warn_above = check.warn_above if check.warn_above is not None else error_above
+        status = (F.when(failures > F.lit(error_above), F.lit("error"))
+                  .when(failures > F.lit(warn_above), F.lit("warn"))
+                  .otherwise(F.lit("pass")))
+    return part.where(F.col("check_name") == F.lit(check.name)).select(
+        "check_name", F.col("failures").cast("bigint").alias("failures"), status.alias("status"))
+
+
 def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[RowRule] = (),
                    checks: Sequence[ScoredCheck] = (), warn_share: float = 0.01) -> DataFrame:
     """Run every rule and check and return ``check_name``, ``failures``, ``status``."""
@@ -67,9 +87,30 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[RowRule] = (
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    return report.select(
+    custom = [c for c in (*rules, *checks)
+              if c.warn_above is not None or c.error_above is not None]
+    if not custom:
+        return report.select(
+            "check_name", F.col("failures").cast("bigint").alias("failures"),
+            status_of(F.col("failures"), F.col("__rows"), warn_share).alias("status"))
+    names = [c.name for c in custom]
+    graded = report.where(~F.col("check_name").isin(names)).select(
         "check_name", F.col("failures").cast("bigint").alias("failures"),
         status_of(F.col("failures"), F.col("__rows"), warn_share).alias("status"))
+    for c in custom:
+        graded = graded.unionByName(_graded(report, c, warn_share))
+    return graded
+
+
+def store_violations(tables: Mapping[str, DataFrame], rules: Sequence[RowRule],
+                     checks: Sequence[ScoredCheck], root: str) -> None:
+    """Write each check's failing rows to ``<root>/<check_name>`` (Parquet) for inspection."""
+    for rule in rules:
+        hit = rule.violation if rule.where is None else (rule.where & rule.violation)
+        tables[rule.table].where(F.coalesce(hit, F.lit(False))).write.mode("overwrite").parquet(
+            f"{root.rstrip('/')}/{rule.name}")
+    for check in checks:
+        check.violations.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{check.name}")
 
 
 def _pair(name: str, failures: DataFrame, rows: DataFrame) -> DataFrame:

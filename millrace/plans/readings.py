@@ -3,16 +3,19 @@ per-sensor metrics."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, StringType, StructField, StructType,
                                TimestampNTZType)
 
 from ..functions.temporal import parse_event_time
+from ..operators.enrich import with_load_time
 from ..operators.rows import deduplicate
 
+__all__ = ["READING_SCHEMA", "FAULT_STATUS", "OK_STATUS", "TEMPERATURE_HIGH", "TEMPERATURE_LOW",
+           "latest_per_id", "normalised_status", "sensor_metrics", "valid_readings",
+           "valid_temperature", "with_event_time", "with_load_time"]
+
 # Declared schema of one landed reading: the device's fields plus landing metadata.
 READING_SCHEMA = StructType([
     StructField("file_name", StringType()),
@@ -55,13 +58,6 @@ def sensor_metrics(df: DataFrame, key: str = "sensor_id", value: str = "temperat
                                F.count(F.col(id_column)).alias("reading_count"))
 
 
-def with_load_time(df: DataFrame, as_of: dt.datetime | None = None,
-                   column: str = "processed_at") -> DataFrame:
-    """Stamp every row of a batch with one load time (``as_of``, default: now)."""
-    stamp = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
-    return df.withColumn(column, stamp)
-
-
 def with_event_time(df: DataFrame, text_column: str = "timestamp",
                     column: str = "event_time") -> DataFrame:
     """Add the strictly parsed event time (NULL when the text is not a real ISO time)."""

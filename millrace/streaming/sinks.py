@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def overwrite_table(batch: DataFrame, path: str) -> None:
@@ -48,7 +47,3 @@ def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partitio
     merged = kept.unionByName(batch.select(*old.columns)).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_column).parquet(path))
-
-
-def with_columns_of(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])

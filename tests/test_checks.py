@@ -156,3 +156,21 @@ def test_quality_report_statuses(spark):
     assert {r["check_name"]: (r["failures"], r["status"]) for r in report.collect()} == {
         "v_not_null": (1, "warn"), "v_small": (189, "error"), "k_positive": (0, "pass"),
         "k_unique": (0, "pass")}
+
+
+def test_quality_report_thresholds_and_stored_violations(spark, scratch):
+    t = spark.createDataFrame([(i, None if i < 3 else i) for i in range(50)], "k int, v int")
+    rules = [C.RowRule("v_not_null", "t", F.col("v").isNull(), warn_above=0, error_above=5),
+             C.RowRule("v_small", "t", F.col("v") > 40, where=F.col("k") > 45)]
+    report = C.quality_report({"t": t}, rules=rules)
+    assert {r["check_name"]: (r["failures"], r["status"]) for r in report.collect()} == {
+        "v_not_null": (3, "warn"), "v_small": (4, "error")}
+    C.store_violations({"t": t}, rules, [], scratch)
+    assert spark.read.parquet(f"{scratch}/v_not_null").count() == 3
+
+
+def test_rowcount_checks_can_skip_unmatched_groups(spark):
+    a = spark.createDataFrame([(1,), (1,), (2,)], "g int")
+    b = spark.createDataFrame([(1,), (3,)], "g int")
+    assert rows(C.check_equal_rowcount(a, b, ["g"], skip_unmatched=True)) == [(1, 2, 1, 1)]
+    assert rows(C.check_fewer_rows(a, b, ["g"], skip_unmatched=True)) == [(1, 2, 1, 1)]

@@ -190,3 +190,27 @@ def test_longest_runs_against_brute_force(spark):
     for u, ts in rows:
         expected.setdefault(u, []).append(ts.date())
     assert got == {u: _longest(v) for u, v in expected.items()}
+
+
+def test_top_values_by_other_aggregate_and_missing_table_default(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 9), (None, 5)], "f string, w int")
+    out = O.top_values(df, "f", order_by=F.sum("w"))
+    assert [r[0] for r in out.collect()] == ["b", None, "a"]
+    fallback = O.column_values(spark, "no_such_table_here", "f", default=["x", "y"])
+    assert [r[0] for r in fallback.collect()] == ["x", "y"]
+    with pytest.raises(ValueError):
+        O.column_values(spark, "no_such_table_here", "f")
+
+
+def test_enrichments_add_one_column_each(spark):
+    df = spark.createDataFrame([(100.0, 10, "https://a.test/p?utm_source=x", dt.date(2024, 8, 31))],
+                               "weight_kg double, reps int, url string, d date")
+    out = (df.transform(O.with_set_metrics)
+           .transform(O.with_url_host, "url")
+           .transform(O.with_url_parameter, "url", "utm_source")
+           .transform(O.with_age_months, "d", dt.date(2025, 2, 28))
+           .transform(O.with_surrogate_key, ["reps", "url"], "key"))
+    r = out.first()
+    assert (float(r["volume"]), float(r["estimated_1rm"]), r["url_host"], r["utm_source"],
+            r["months_since"]) == (1000.0, 133.37, "a.test", "x", 6)
+    assert len(r["key"]) == 32

@@ -75,16 +75,17 @@ def test_json_scan_requires_files_and_keeps_microseconds(spark, scratch):
 
 
 def test_tables_like_and_union_by_pattern(spark):
-    for name in ("lab_events_a", "lab_events_b", "labxevents_c", "other_events"):
+    names = ("qlab_events_a", "qlab_events_b", "qlabxevents_c", "qother_events")
+    for name in names:
         spark.createDataFrame([(1, name)], "user_id int, event string").createOrReplaceTempView(name)
-    assert S.tables_like(spark, "LAB_EVENTS%") == ["lab_events_a", "lab_events_b", "labxevents_c"]
-    assert S.tables_like(spark, "lab_%", exclude="%_b") == ["lab_events_a", "labxevents_c"]
-    by_prefix = S.union_by_prefix(spark, "lab_", include=["event"])
+    assert S.tables_like(spark, "QLAB_EVENTS%") == ["qlab_events_a", "qlab_events_b",
+                                                    "qlabxevents_c"]
+    assert S.tables_like(spark, "qlab_%", exclude="%_b") == ["qlab_events_a", "qlabxevents_c"]
+    by_prefix = S.union_by_prefix(spark, "qlab_", include=["event"])
     assert by_prefix.columns == ["source_table", "event"] and by_prefix.count() == 3
-    out = S.union_by_pattern(spark, "%events%")
+    out = S.union_by_pattern(spark, "q%events%")
     assert out.count() == 4 and out.columns == ["source_table", "user_id", "event"]
-    assert {r[0] for r in out.select("source_table").collect()} == {
-        "lab_events_a", "lab_events_b", "labxevents_c", "other_events"}
+    assert {r[0] for r in out.select("source_table").collect()} == set(names)
     with pytest.raises(ValueError):
         S.union_by_pattern(spark, "no_such_table%")
 
