@@ -243,7 +243,7 @@ def temperature_histogram(spark: SparkSession, data_dir: str, low: float = TEMPE
 
 
 def temperature_quantiles_approx(spark: SparkSession, data_dir: str,
-                                 accuracy: int = 10000) -> DataFrame:
+                                 accuracy: int = 1000) -> DataFrame:
     """Approximate median and 95th percentile of valid temperatures per sensor, each an actual
     reading, with rank error at most n / ``accuracy``. The quantile sketches are built per
     task and merged, so a hot sensor is summarised without collecting its readings."""
