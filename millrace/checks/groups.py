@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.temporal import ntz_literal
+from ..functions.temporal import ntz_literal, shift
 
 
 def check_has_value(df: DataFrame, column: str, group_by: Sequence[str] = ()) -> DataFrame:
@@ -47,7 +47,7 @@ def check_freshness(df: DataFrame, field: str, datepart: str, interval: int,
     """Groups whose latest ``field`` (``most_recent``) is strictly before ``threshold`` =
     as_of minus ``interval`` ``datepart`` units. With ``ignore_time_component`` both are
     compared as dates. Empty and all-NULL groups pass."""
-    threshold = F.timestamp_add(datepart.upper(), F.lit(-interval), ntz_literal(as_of))
+    threshold = shift(ntz_literal(as_of), datepart, -interval)
     most_recent = F.max(F.col(field))
     if ignore_time_component:
         threshold = threshold.cast("date")

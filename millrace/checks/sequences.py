@@ -11,8 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from ..functions._cols import ColumnOrName, to_col
+from ..functions.temporal import shift
 from ..operators.ordered import sort_key, with_next, with_previous
 
 _GAPS = ("allowed", "not_allowed", "required")
@@ -72,7 +74,8 @@ def check_sequence(df: DataFrame, column: str, interval: int = 1, datepart: str
         marked = with_previous(df, group_by, sort_key(c, *ties), c, bucket, "__prev")
     prev_name = f"previous_{column}"
     prev = F.col(prev_name)
-    expected = (F.timestamp_add(datepart.upper(), F.lit(interval), prev) if datepart
+    is_date = isinstance(df.schema[column].dataType, DateType)
+    expected = (shift(prev, datepart, interval, is_date=is_date) if datepart
                 else prev + F.lit(interval))
     return (marked.withColumn(prev_name, F.col("__prev.v")).drop("__prev")
             .where(F.coalesce(c != expected, F.lit(False))))

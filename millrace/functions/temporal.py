@@ -70,28 +70,80 @@ def week_start(date: ColumnOrName) -> Column:
     return F.date_sub(d, (F.dayofweek(d) + F.lit(5)) % F.lit(7))
 
 
+# Spark's timestamp_add / timestamp_diff pass timestamp_ntz values through the session time zone,
+# which shifts wall-clock times inside a daylight-saving gap. Subtracting two timestamp_ntz values
+# gives a day-time interval computed on the wall clock, so all arithmetic here goes through
+# intervals and never through a zone.
+
+# Epoch as a wall-clock timestamp_ntz, the origin for zone-free microsecond arithmetic.
+EPOCH_NTZ = "1970-01-01 00:00:00"
+_US_PER = {"DAY": 86_400_000_000, "HOUR": 3_600_000_000, "MINUTE": 60_000_000}
+
+
+def _interval_micros(interval: Column) -> Column:
+    """Microseconds of a day-time interval."""
+    whole = [F.extract(F.lit(unit), interval).cast("long") * F.lit(us) for unit, us in _US_PER.items()]
+    seconds = (F.extract(F.lit("SECOND"), interval) * F.lit(1_000_000)).cast("long")
+    return whole[0] + whole[1] + whole[2] + seconds
+
+
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Wall-clock microseconds from ``start`` to ``end`` (timestamp_ntz), negative when end is
+    earlier."""
+    return _interval_micros(to_col(end).cast("timestamp_ntz") - to_col(start).cast("timestamp_ntz"))
+
+
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Fractional hours from ``start`` to ``end`` (negative when end precedes start)."""
-    micros = F.timestamp_diff("MICROSECOND", to_col(start), to_col(end))
-    return micros / F.lit(3_600_000_000.0)
+    return micros_between(start, end) / F.lit(3_600_000_000.0)
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Fractional seconds from ``start`` to ``end``."""
-    micros = F.timestamp_diff("MICROSECOND", to_col(start), to_col(end))
-    return micros / F.lit(1_000_000.0)
-
-
-# Epoch as a wall-clock timestamp_ntz, the origin for zone-free microsecond arithmetic.
-EPOCH_NTZ = "1970-01-01 00:00:00"
+    return micros_between(start, end) / F.lit(1_000_000.0)
 
 
 def micros_since_epoch(ts: ColumnOrName) -> Column:
     """Wall-clock microseconds of a timestamp_ntz since 1970-01-01 00:00:00 (no time zone)."""
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"),
-                            to_col(ts).cast("timestamp_ntz"))
+    return micros_between(F.lit(EPOCH_NTZ).cast("timestamp_ntz"), ts)
 
 
 def ntz_from_micros(us: ColumnOrName) -> Column:
     """Inverse of ``micros_since_epoch``."""
-    return F.timestamp_add("MICROSECOND", to_col(us), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
+    seconds = (to_col(us) / F.lit(1_000_000)).cast("decimal(20,6)")
+    return F.lit(EPOCH_NTZ).cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
+def shift(ts: ColumnOrName, datepart: str, amount: ColumnOrName | int,
+          is_date: bool = False) -> Column:
+    """``ts`` moved by ``amount`` units of ``datepart`` (year, quarter, month, week, day, hour,
+    minute, second) on the wall clock. With ``is_date`` the value is a date and stays one
+    (day-or-coarser units only); month arithmetic clamps to the last day of shorter months."""
+    n = amount if isinstance(amount, Column) else F.lit(amount)
+    unit = datepart.lower()
+    c = to_col(ts)
+    if unit in ("year", "quarter", "month"):
+        months = (n * F.lit({"year": 12, "quarter": 3, "month": 1}[unit])).cast("int")
+        return F.add_months(c, months) if is_date else c + F.make_ym_interval(F.lit(0), months)
+    if unit in ("week", "day"):
+        days = (n * F.lit(7 if unit == "week" else 1)).cast("int")
+        if is_date:
+            return F.date_add(c, days)
+        return c + F.make_dt_interval(days, F.lit(0), F.lit(0), F.lit(0).cast("decimal(18,6)"))
+    if is_date:
+        raise ValueError(f"a date cannot move by {datepart!r}")
+    if unit in ("hour", "minute", "second"):
+        zero = F.lit(0)
+        hours = n.cast("int") if unit == "hour" else zero
+        minutes = n.cast("int") if unit == "minute" else zero
+        seconds = (n if unit == "second" else zero).cast("decimal(18,6)")
+        return c + F.make_dt_interval(zero, hours, minutes, seconds)
+    raise ValueError(f"unknown datepart {datepart!r}")
+
+
+def hour_start(ts: ColumnOrName) -> Column:
+    """A timestamp_ntz truncated to its hour, computed on the wall clock (no session zone, so no
+    daylight-saving shift)."""
+    hour_us = F.lit(3_600_000_000)
+    return ntz_from_micros(F.floor(micros_since_epoch(ts) / hour_us) * hour_us)

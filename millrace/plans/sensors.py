@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.arithmetic import bucket, haversine_distance
-from ..functions.temporal import parse_day_first_minutes, seconds_between
+from ..functions.temporal import hour_start, parse_day_first_minutes, seconds_between
 from ..functions.text import decimal_text_to_double
 from ..checks.rows import check_range as range_check
 from ..operators.columns import unpivot
@@ -143,7 +143,7 @@ def sensor_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     readings."""
     latest = with_event_time(latest_per_id(readings(spark, data_dir)))
     kept = latest.where(valid_temperature() & F.col("event_time").isNotNull())
-    hour = F.date_trunc("HOUR", F.col("event_time")).cast("timestamp_ntz")
+    hour = hour_start("event_time")
     return (kept.groupBy(F.upper(F.trim(F.col("sensor_id"))).alias("sensor"),
                          hour.alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg("temperature").alias("avg_temp"),
@@ -173,7 +173,7 @@ def landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     hour are the distinct files carrying an id minus the ids first seen in that hour, so no
     per-id window or join over the readings is needed."""
     df = readings(spark, data_dir).withColumn(
-        "hour_start", F.date_trunc("HOUR", F.col("received_at")).cast("timestamp_ntz"))
+        "hour_start", hour_start("received_at"))
     files = (df.groupBy("hour_start", "file_name")
              .agg(F.count(F.lit(1)).alias("copies"), F.max(F.col("id").isNull()).alias("no_id")))
     per_hour = files.groupBy("hour_start").agg(
@@ -183,8 +183,7 @@ def landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~F.col("no_id")).alias("files_with_id"))
     first = (df.where(F.col("id").isNotNull()).groupBy("id")
              .agg(F.min("received_at").alias("first_at")))
-    firsts = (first.groupBy(F.date_trunc("HOUR", F.col("first_at"))
-                            .cast("timestamp_ntz").alias("hour_start"))
+    firsts = (first.groupBy(hour_start("first_at").alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("first_ids")))
     joined = per_hour.join(firsts, "hour_start", "left")
     return joined.select(

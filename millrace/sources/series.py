@@ -10,6 +10,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.temporal import shift
+
 _UNITS = ("year", "quarter", "month", "week", "day", "hour", "minute", "second")
 
 
@@ -69,11 +71,9 @@ def date_spine(spark: SparkSession, datepart: str, start: dt.date | dt.datetime,
         raise ValueError(f"date_spine range from {start} to {end} holds no {datepart}")
     keep_date = (not isinstance(start, dt.datetime) and not isinstance(end, dt.datetime)
                  and datepart in ("year", "quarter", "month", "week", "day"))
-    unit = "DAY" if datepart == "week" else datepart.upper()
-    step = F.col("id") * 7 if datepart == "week" else F.col("id")
-    start_col = F.lit(_as_datetime(start)).cast("timestamp_ntz")
-    value = F.timestamp_add(unit, step, start_col)
-    end_col = F.lit(_as_datetime(end)).cast("timestamp_ntz")
+    start_col = F.lit(_as_datetime(start).isoformat(sep=" ")).cast("timestamp_ntz")
+    value = shift(start_col, datepart, F.col("id"))
+    end_col = F.lit(_as_datetime(end).isoformat(sep=" ")).cast("timestamp_ntz")
     name = f"date_{datepart}"
     spine = spark.range(n).select(value.alias(name)).where(F.col(name) <= end_col)
     if keep_date:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..plans.readings import (READING_SCHEMA, sensor_metrics, valid_readings, valid_temperature,
                               with_event_time)
+from ..functions.temporal import shift
 from .sinks import overwrite_table
 from .sources import arrival_clock, landing_stream, micros_since_epoch, ntz_from_micros
 
@@ -108,7 +109,7 @@ def accepted_window_readings(raw: DataFrame, lateness_us: int = 2 * HOUR_US) ->
 def _window_table(rows: DataFrame) -> DataFrame:
     start = ntz_from_micros(F.col("window_us"))
     return rows.select("sensor_id", start.alias("window_start"),
-                       F.timestamp_add("HOUR", F.lit(1), start).alias("window_end"),
+                       shift(start, "hour", 1).alias("window_end"),
                        "readings", "avg_temp", "max_temp")
 
 
