@@ -71,26 +71,17 @@ def week_start(date: ColumnOrName) -> Column:
 
 
 # Spark's timestamp_add / timestamp_diff pass timestamp_ntz values through the session time zone,
-# which shifts wall-clock times inside a daylight-saving gap. Subtracting two timestamp_ntz values
-# gives a day-time interval computed on the wall clock, so all arithmetic here goes through
-# intervals and never through a zone.
+# which shifts wall-clock times inside a daylight-saving gap. The helpers below read zone-free
+# fields (date, hour, minute, second) and add intervals instead, so they never go through a zone.
 
 # Epoch as a wall-clock timestamp_ntz, the origin for zone-free microsecond arithmetic.
 EPOCH_NTZ = "1970-01-01 00:00:00"
-_US_PER = {"DAY": 86_400_000_000, "HOUR": 3_600_000_000, "MINUTE": 60_000_000}
-
-
-def _interval_micros(interval: Column) -> Column:
-    """Microseconds of a day-time interval."""
-    whole = [F.extract(F.lit(unit), interval).cast("long") * F.lit(us) for unit, us in _US_PER.items()]
-    seconds = (F.extract(F.lit("SECOND"), interval) * F.lit(1_000_000)).cast("long")
-    return whole[0] + whole[1] + whole[2] + seconds
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Wall-clock microseconds from ``start`` to ``end`` (timestamp_ntz), negative when end is
     earlier."""
-    return _interval_micros(to_col(end).cast("timestamp_ntz") - to_col(start).cast("timestamp_ntz"))
+    return micros_since_epoch(end) - micros_since_epoch(start)
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -104,8 +95,13 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def micros_since_epoch(ts: ColumnOrName) -> Column:
-    """Wall-clock microseconds of a timestamp_ntz since 1970-01-01 00:00:00 (no time zone)."""
-    return micros_between(F.lit(EPOCH_NTZ).cast("timestamp_ntz"), ts)
+    """Wall-clock microseconds of a timestamp_ntz since 1970-01-01 00:00:00 (no time zone): the
+    day number of its date plus its time of day, all read from zone-free fields."""
+    t = to_col(ts).cast("timestamp_ntz")
+    days = F.unix_date(t.cast("date")).cast("long")
+    seconds = F.extract(F.lit("SECOND"), t) * F.lit(1_000_000)
+    return (days * F.lit(86_400_000_000) + F.hour(t).cast("long") * F.lit(3_600_000_000)
+            + F.minute(t).cast("long") * F.lit(60_000_000) + seconds.cast("long"))
 
 
 def ntz_from_micros(us: ColumnOrName) -> Column:
@@ -143,7 +139,8 @@ def shift(ts: ColumnOrName, datepart: str, amount: ColumnOrName | int,
 
 
 def hour_start(ts: ColumnOrName) -> Column:
-    """A timestamp_ntz truncated to its hour, computed on the wall clock (no session zone, so no
-    daylight-saving shift)."""
-    hour_us = F.lit(3_600_000_000)
-    return ntz_from_micros(F.floor(micros_since_epoch(ts) / hour_us) * hour_us)
+    """A timestamp_ntz truncated to its hour, rebuilt from its zone-free fields (no session zone,
+    so no daylight-saving shift)."""
+    t = to_col(ts).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0),
+                                F.lit(0))
