@@ -16,7 +16,7 @@ from ..functions.text import decimal_text_to_double
 from ..checks.rows import check_range as range_check
 from ..operators.columns import unpivot
 from ..operators.union import union_tables
-from ..sources.files import json_scan
+from ..sources.files import json_scan, with_landing_metadata
 from ..session import work_dir
 from ..sources.tables import Layers, read_table
 from .readings import (FAULT_STATUS, READING_SCHEMA, TEMPERATURE_HIGH, TEMPERATURE_LOW,
@@ -41,7 +41,7 @@ def run_sensor_metrics_job(spark: SparkSession, landing_glob: str, gold_path: st
     """Read landed reading files (declared schema; no matching file is an error), keep valid
     temperatures, aggregate per sensor, stamp the load time and append the snapshot to the gold
     metrics table. A rerun appends another full snapshot. Returns the snapshot."""
-    raw = json_scan(spark, landing_glob, READING_SCHEMA)
+    raw = with_landing_metadata(json_scan(spark, landing_glob, READING_SCHEMA))
     snapshot = with_load_time(sensor_metrics(valid_readings(raw)), as_of)
     snapshot.write.mode("append").parquet(gold_path)
     return snapshot

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from ..functions.temporal import ntz_from_micros
 from ..operators.columns import blank_to_null
 
 # Null marker for CSV reads that never matches a field: an unquoted empty field is already NULL,
@@ -24,6 +25,18 @@ def json_scan(spark: SparkSession, glob: str, schema: StructType | str | None =
     return reader.json(glob)
 
 
+def with_landing_metadata(df: DataFrame, file_column: str = "file_name",
+                          arrival_column: str = "received_at") -> DataFrame:
+    """Fill a landed record's file name and arrival time from the file it came in, where the
+    record does not carry them: the file's name, and its modification time as a UTC wall-clock
+    timestamp_ntz. Works for batch and streaming file reads alike."""
+    arrival = ntz_from_micros(F.unix_micros(F.col("_metadata.file_modification_time")))
+    return df.withColumns({
+        file_column: F.coalesce(F.col(file_column), F.col("_metadata.file_name")),
+        arrival_column: F.coalesce(F.col(arrival_column), arrival),
+    })
+
+
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header row and inferred column types. A quoted empty field reads as '',
     an unquoted empty field as NULL; spaces are kept."""

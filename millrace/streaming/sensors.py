@@ -48,7 +48,8 @@ def start_sensor_metrics_stream(spark: SparkSession, landing_dir: str, metrics_p
 
     The aggregation state (sum, count, max per sensor) lives in the checkpointed state store;
     every batch writes the complete, bounded per-sensor table over the metrics table."""
-    raw = landing_stream(spark, landing_dir, READING_SCHEMA, "json", files_per_batch)
+    raw = landing_stream(spark, landing_dir, READING_SCHEMA, "json", files_per_batch,
+                         landing_metadata=True)
     metrics = sensor_metrics(valid_readings(raw))
     writer = (metrics.writeStream.outputMode("complete")
               .foreachBatch(lambda batch, _id: overwrite_table(batch, metrics_path)))
@@ -121,7 +122,8 @@ def start_sensor_window_stream(spark: SparkSession, landing_dir: str, windows_pa
     event time are dropped. The watermark follows the arrival clock (the stream arrives in
     ``received_at`` order), so a device whose clock runs ahead cannot make the job drop others'
     rows. Each finished window is appended to the windows table exactly once."""
-    raw = landing_stream(spark, landing_dir, READING_SCHEMA, "json", files_per_batch)
+    raw = landing_stream(spark, landing_dir, READING_SCHEMA, "json", files_per_batch,
+                         landing_metadata=True)
     accepted = accepted_window_readings(raw, lateness_us).withWatermark("arrival", "1 minute")
     windows = accepted.groupBy("sensor_id", "window_us").applyInPandasWithState(
         _hourly_window_state(lateness_us), WINDOW_ROWS, WINDOW_STATE, "append",
@@ -189,7 +191,8 @@ def start_readings_dedup_stream(spark: SparkSession, landing_dir: str, silver_pa
     """Append each landed reading to the silver table unless its id was seen within the last
     day of arrival time; rows without id are dropped. Seen ids are kept in checkpointed state
     for a day of arrival time."""
-    raw = landing_stream(spark, landing_dir, READING_SCHEMA, "json", files_per_batch)
+    raw = landing_stream(spark, landing_dir, READING_SCHEMA, "json", files_per_batch,
+                         landing_metadata=True)
     rows = (raw.where(F.col("id").isNotNull())
             .select("file_name", "id", "sensor_id",
                     micros_since_epoch(F.col("received_at")).alias("received_us"),

@@ -7,18 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.temporal import micros_since_epoch, ntz_from_micros
+from ..sources.files import with_landing_metadata
 
 __all__ = ["arrival_clock", "landing_stream", "micros_since_epoch", "ntz_from_micros"]
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema: StructType | str,
-                   fmt: str = "json", files_per_batch: int | None = None) -> DataFrame:
+                   fmt: str = "json", files_per_batch: int | None = None,
+                   landing_metadata: bool = False) -> DataFrame:
     """Read a landing folder as a stream. New files are picked up in arrival order; the declared
-    schema avoids inference, and ``files_per_batch`` bounds each micro-batch."""
+    schema avoids inference, and ``files_per_batch`` bounds each micro-batch. With
+    ``landing_metadata`` a record without ``file_name`` / ``received_at`` takes them from its
+    file."""
     reader = spark.readStream.schema(schema).format(fmt)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(landing_dir)
+    stream = reader.load(landing_dir)
+    return with_landing_metadata(stream) if landing_metadata else stream
 
 
 def arrival_clock(ts: Column) -> Column:

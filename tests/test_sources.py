@@ -140,3 +140,18 @@ def test_readings_merge_is_idempotent(spark, scratch):
     two = sensors.run_readings_merge(spark, batch, f"{scratch}/v1", f"{scratch}/v2")
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, two.collect()))
     assert [r["file_name"] for r in two.collect()] == ["f2"]
+
+
+def test_single_object_landing_files_get_their_file_name(spark, scratch):
+    import json
+    os.makedirs(f"{scratch}/raw")
+    for i in range(3):
+        # one made-up reading per file, without landing fields, as a device writes it
+        with open(f"{scratch}/raw/log_{i:06x}.json", "w") as fh:
+            fh.write(json.dumps({"id": f"r{i}", "sensor_id": "SENSOR_6", "temperature": 20.0 + i,
+                                 "timestamp": "2026-04-02T18:19:00.350400", "pressure": 14.6,
+                                 "status": "OPERATIONAL"}))
+    df = S.with_landing_metadata(S.json_scan(spark, f"{scratch}/raw/*.json", READING_SCHEMA))
+    rows = {r["id"]: r for r in df.collect()}
+    assert rows["r1"]["file_name"] == "log_000001.json"
+    assert all(r["received_at"] is not None for r in rows.values())
