@@ -61,3 +61,22 @@ def test_histogram_is_one_aggregation(spark):
     plan = plan_text(sensors.temperature_histogram(spark, data_dir("sf0.001")))
     exchanges = [line for line in plan.splitlines() if re.match(r"^\(\d+\) Exchange", line)]
     assert len(exchanges) == 1
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_no_window_over_the_whole_table(spark, name):
+    plan = plan_text(REPORTS[name](spark, data_dir("sf0.001"))).splitlines()
+    windows = [plan[i + 2] for i, line in enumerate(plan)
+               if re.match(r"^\(\d+\) Window$", line) and i + 2 < len(plan)]
+    assert not any("], [], [" in args for args in windows)
+
+
+def test_workout_gold_rows_are_ordered(spark):
+    rows = workouts.workout_job(spark, data_dir("sf0.01")).collect()
+    keys = [(r["day"], r["best_1rm"]) for r in rows]
+
+    def rank(key):
+        day, best = key
+        return (day is None, day, best is None, best)
+
+    assert keys == sorted(keys, key=rank, reverse=True)
