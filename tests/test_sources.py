@@ -155,3 +155,18 @@ def test_single_object_landing_files_get_their_file_name(spark, scratch):
     rows = {r["id"]: r for r in df.collect()}
     assert rows["r1"]["file_name"] == "log_000001.json"
     assert all(r["received_at"] is not None for r in rows.values())
+
+
+def test_union_by_pattern_across_schemas(spark, scratch):
+    shards = {"qev_main": [(1, "a"), (2, "b")], "qev_archive": [(3, "c"), (4, "d")],
+              "qev_other": [(5, "e"), (6, "f")]}
+    for db in ("qshard_live", "qshard_old"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{scratch}/{db}'")
+    placement = {"qev_main": "qshard_live", "qev_archive": "qshard_live", "qev_other": "qshard_old"}
+    for name, rows in shards.items():
+        (spark.createDataFrame(rows, "user_id int, event string").write.mode("overwrite")
+         .saveAsTable(f"{placement[name]}.{name}"))
+    found = S.tables_like(spark, "qev%", schema_pattern="qshard%")
+    assert found == ["qshard_live.qev_archive", "qshard_live.qev_main", "qshard_old.qev_other"]
+    assert S.union_by_pattern(spark, "qev%", schema_pattern="qshard%").count() == 6
+    assert S.union_by_prefix(spark, "qev", schema_pattern="qshard_live").count() == 4
