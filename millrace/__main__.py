@@ -37,6 +37,7 @@ REPORTS = {
     "misplaced_sensors": sensors.misplaced_sensors,
     "rated_range_violations": sensors.rated_range_violations,
     "readings_before_install": sensors.readings_before_install,
+    "firmware_rollout": sensors.firmware_rollout,
     "reading_fault_classifier": faults.reading_fault_classifier,
     "service_status": equipment.machines_service_status,
     "stage_machines": equipment.staged_machines_view,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.arithmetic import bucket, haversine_distance
 from ..functions.temporal import hour_start, parse_day_first_minutes, seconds_between
-from ..functions.text import decimal_text_to_double
+from ..functions.text import decimal_text_to_double, url_host, url_parameter
 from ..checks.rows import check_range as range_check
 from ..operators.columns import unpivot
 from ..operators.union import union_tables
@@ -320,3 +320,14 @@ def readings_before_install(spark: SparkSession, data_dir: str) -> DataFrame:
              .agg(F.min("event_time").alias("first_event_time"),
                   F.count(F.lit(1)).alias("early_readings")))
     return early
+
+
+def firmware_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered sensors per firmware update host (lower case) and build, both cut from the
+    update URL as text. The build parameter is matched exactly after '?' or '&', so a
+    look-alike such as 'xbuild=' is not taken for it; a missing or empty build is NULL."""
+    registry = read_table(spark, data_dir, "sensor_registry")
+    url = F.col("firmware_url")
+    return (registry.groupBy(F.lower(url_host(url)).alias("firmware_host"),
+                             url_parameter(url, "build", exact=True).alias("build"))
+            .agg(F.count(F.lit(1)).alias("sensors")))
