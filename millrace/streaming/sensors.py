@@ -159,27 +159,39 @@ DEDUP_STATE = "last_us long"
 DEDUP_ROWS = "file_name string, id string, sensor_id string, received_us long"
 
 
+_DEDUP_OUT = ["file_name", "id", "sensor_id", "received_us"]
+
+
 def _dedup_state(forget_after_us: int):
     """Per id: the arrival time of its latest row. A row is emitted unless the id's previous row
     arrived at most ``forget_after_us`` earlier; the id is forgotten once the arrival clock has
-    moved that far past its latest row."""
+    moved that far past its latest row. Most ids arrive once per batch, so a single row is
+    handled without sorting or copying."""
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["received_us", "file_name"], kind="mergesort")
+        frames = list(batches)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         last = state.get[0] if state.exists else None
-        keep = []
-        for received in pdf["received_us"].tolist():
-            keep.append(last is None or received - last > forget_after_us)
-            last = received if last is None else max(last, received)
-        state.update((int(last),))
-        state.setTimeoutTimestamp((int(last) + forget_after_us) // 1000 + 1)
-        out = pdf[keep]
-        if len(out):
-            yield out[["file_name", "id", "sensor_id", "received_us"]]
+        if len(pdf) == 1:
+            received = int(pdf["received_us"].iat[0])
+            emit = last is None or received - last > forget_after_us
+            newest = received if last is None else max(last, received)
+            out = pdf[_DEDUP_OUT] if emit else None
+        else:
+            pdf = pdf.sort_values(["received_us", "file_name"], kind="mergesort")
+            keep = []
+            newest = last
+            for received in pdf["received_us"].tolist():
+                keep.append(newest is None or received - newest > forget_after_us)
+                newest = received if newest is None else max(newest, received)
+            out = pdf.loc[keep, _DEDUP_OUT] if any(keep) else None
+        state.update((int(newest),))
+        state.setTimeoutTimestamp((int(newest) + forget_after_us) // 1000 + 1)
+        if out is not None:
+            yield out
 
     return update
 
