@@ -19,7 +19,8 @@ from ..plans.readings import (READING_SCHEMA, sensor_metrics, valid_readings, va
                               with_event_time)
 from ..functions.temporal import shift
 from .sinks import overwrite_table
-from .sources import arrival_clock, landing_stream, micros_since_epoch, ntz_from_micros
+from .sources import (arrival_clock, landing_stream, micros_since_epoch, ntz_from_micros,
+                      start_query)
 
 # The per-group state functions below run in Python workers; shipping this module's code with
 # them means executors need no installed copy of the package.
@@ -29,21 +30,13 @@ HOUR_US = 3_600_000_000
 DAY_US = 24 * HOUR_US
 
 
-def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None):
-    writer = writer.option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
 # --- running per-sensor metrics ----------------------------------------------------------
 
 def start_sensor_metrics_stream(spark: SparkSession, landing_dir: str, metrics_path: str,
                                 checkpoint: str, files_per_batch: int | None = 1,
                                 available_now: bool = True,
-                                processing_time: str | None = None) -> StreamingQuery:
+                                processing_time: str | None = None,
+                                state_partitions: int | None = None) -> StreamingQuery:
     """Keep per-sensor metrics of valid readings current after each micro-batch.
 
     The aggregation state (sum, count, max per sensor) lives in the checkpointed state store;
@@ -53,7 +46,7 @@ def start_sensor_metrics_stream(spark: SparkSession, landing_dir: str, metrics_p
     metrics = sensor_metrics(valid_readings(raw))
     writer = (metrics.writeStream.outputMode("complete")
               .foreachBatch(lambda batch, _id: overwrite_table(batch, metrics_path)))
-    return _start(writer, checkpoint, available_now, processing_time)
+    return start_query(spark, writer, checkpoint, available_now, processing_time, state_partitions)
 
 
 # --- hourly windows by event time --------------------------------------------------------
@@ -117,7 +110,8 @@ def _window_table(rows: DataFrame) -> DataFrame:
 def start_sensor_window_stream(spark: SparkSession, landing_dir: str, windows_path: str,
                                checkpoint: str, lateness_us: int = 2 * HOUR_US,
                                files_per_batch: int | None = 1, available_now: bool = True,
-                               processing_time: str | None = None) -> StreamingQuery:
+                               processing_time: str | None = None,
+                               state_partitions: int | None = None) -> StreamingQuery:
     """Hourly event-time windows per sensor; rows landing more than ``lateness_us`` after their
     event time are dropped. The watermark follows the arrival clock (the stream arrives in
     ``received_at`` order), so a device whose clock runs ahead cannot make the job drop others'
@@ -130,7 +124,7 @@ def start_sensor_window_stream(spark: SparkSession, landing_dir: str, windows_pa
         GroupStateTimeout.EventTimeTimeout)
     writer = (_window_table(windows).writeStream.outputMode("append").format("parquet")
               .option("path", windows_path))
-    return _start(writer, checkpoint, available_now, processing_time)
+    return start_query(spark, writer, checkpoint, available_now, processing_time, state_partitions)
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -199,7 +193,8 @@ def _dedup_state(forget_after_us: int):
 def start_readings_dedup_stream(spark: SparkSession, landing_dir: str, silver_path: str,
                                 checkpoint: str, forget_after_us: int = DAY_US,
                                 files_per_batch: int | None = 1, available_now: bool = True,
-                                processing_time: str | None = None) -> StreamingQuery:
+                                processing_time: str | None = None,
+                                state_partitions: int | None = None) -> StreamingQuery:
     """Append each landed reading to the silver table unless its id was seen within the last
     day of arrival time; rows without id are dropped. Seen ids are kept in checkpointed state
     for a day of arrival time."""
@@ -216,4 +211,4 @@ def start_readings_dedup_stream(spark: SparkSession, landing_dir: str, silver_pa
     table = emitted.select("file_name", "id", "sensor_id",
                            ntz_from_micros(F.col("received_us")).alias("received_at"))
     writer = table.writeStream.outputMode("append").format("parquet").option("path", silver_path)
-    return _start(writer, checkpoint, available_now, processing_time)
+    return start_query(spark, writer, checkpoint, available_now, processing_time, state_partitions)

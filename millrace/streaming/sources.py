@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from ..functions.temporal import micros_since_epoch, ntz_from_micros
 from ..sources.files import with_landing_metadata
 
-__all__ = ["arrival_clock", "landing_stream", "micros_since_epoch", "ntz_from_micros"]
+__all__ = ["arrival_clock", "landing_stream", "micros_since_epoch", "ntz_from_micros",
+           "start_query"]
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema: StructType | str,
@@ -30,3 +31,25 @@ def arrival_clock(ts: Column) -> Column:
     """An instant whose epoch value equals the wall-clock value of ``ts``: a watermark column that
     does not depend on the session time zone."""
     return F.timestamp_micros(micros_since_epoch(ts))
+
+
+def start_query(spark: SparkSession, writer, checkpoint: str, available_now: bool = True,
+                processing_time: str | None = None, state_partitions: int | None = None):
+    """Start a streaming write with its checkpoint and trigger.
+
+    ``state_partitions`` sets how many partitions the query's shuffles and state use. Spark
+    fixes that number in the checkpoint when the query first starts, so it is applied only while
+    the query starts and the session's own setting is restored afterwards."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    if state_partitions is None:
+        return writer.start()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

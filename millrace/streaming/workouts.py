@@ -9,7 +9,7 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, St
 
 from ..plans.workouts import daily_performance, stage_workouts
 from .sinks import upsert_partitions
-from .sources import landing_stream
+from .sources import landing_stream, start_query
 
 # Declared schema of a landed workout set.
 WORKOUT_SCHEMA = StructType([
@@ -27,7 +27,8 @@ PERFORMANCE_KEYS = ("user_id", "machine_name", "day")
 def start_workout_daily_stream(spark: SparkSession, landing_dir: str, gold_path: str,
                                checkpoint: str, files_per_batch: int | None = 1,
                                available_now: bool = True,
-                               processing_time: str | None = None) -> StreamingQuery:
+                               processing_time: str | None = None,
+                               state_partitions: int | None = None) -> StreamingQuery:
     """Stage landed sets and keep the daily performance aggregates in checkpointed state; after
     each batch the changed (user, machine name, day) rows are upserted into the gold table,
     rewriting only the days they touch. A late set for a day already reported updates it."""
@@ -35,10 +36,5 @@ def start_workout_daily_stream(spark: SparkSession, landing_dir: str, gold_path:
     daily = daily_performance(stage_workouts(raw))
     writer = (daily.writeStream.outputMode("update")
               .foreachBatch(lambda batch, _id: upsert_partitions(batch, gold_path,
-                                                                 PERFORMANCE_KEYS, "day"))
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+                                                                 PERFORMANCE_KEYS, "day")))
+    return start_query(spark, writer, checkpoint, available_now, processing_time, state_partitions)
