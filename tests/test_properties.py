@@ -89,3 +89,69 @@ def test_event_time_parsing_follows_the_format(spark, batch):
     df = spark.createDataFrame([(t,) for t in batch], "t string")
     got = [r[0] for r in df.select(M.parse_event_time("t")).collect()]
     assert got == [event_time_rule(t) for t in batch]
+
+
+def months_rule(as_of: dt.date, d: dt.date | None):
+    if d is None:
+        return None
+
+    def last_day(x: dt.date) -> bool:
+        return (x + dt.timedelta(days=1)).month != x.month
+
+    whole = 12 * (as_of.year - d.year) + (as_of.month - d.month)
+    frac = 0 if (last_day(as_of) and last_day(d)) else (as_of.day - d.day) / 31
+    return int(whole + frac)
+
+
+dates = st.one_of(st.none(), st.dates(min_value=dt.date(2020, 1, 1), max_value=dt.date(2027, 12, 31)))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.dates(min_value=dt.date(2024, 1, 1), max_value=dt.date(2026, 12, 31)),
+       st.lists(dates, min_size=40, max_size=40))
+def test_months_since_follows_the_rule(spark, as_of, batch):
+    df = spark.createDataFrame([(d,) for d in batch], "d date")
+    got = [r[0] for r in df.select(M.months_since(as_of, "d")).collect()]
+    assert got == [months_rule(as_of, d) for d in batch]
+
+
+def decimal_rule(text):
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if re.fullmatch(r"[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)", t):
+        return float(t.replace(",", "."))
+    return float("nan") if t == "NaN" else None
+
+
+decimal_texts = st.one_of(
+    st.none(), st.sampled_from(["", "NaN", " NaN ", "nan", "999.9", "12,5", ",5", "7.", "-3,25"]),
+    st.builds(lambda a, sep, b, pad: f"{pad}{a}{sep}{b}{pad}", st.integers(-999, 999),
+              st.sampled_from([".", ","]), st.integers(0, 99), st.sampled_from(["", " ", "  "])),
+    st.text(max_size=6))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(decimal_texts, min_size=40, max_size=40))
+def test_decimal_text_follows_the_rule(spark, batch):
+    df = spark.createDataFrame([(t,) for t in batch], "t string")
+    got = [r[0] for r in df.select(M.decimal_text_to_double("t")).collect()]
+    for text, value in zip(batch, got):
+        want = decimal_rule(text)
+        if want is not None and want != want:
+            assert value != value, text
+        else:
+            assert value == want, text
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-10**12, 10**12)),
+                          st.one_of(st.none(), st.text(max_size=8))), min_size=30, max_size=30))
+def test_surrogate_key_is_md5_of_joined_text(spark, batch):
+    import hashlib
+    df = spark.createDataFrame(batch, "a bigint, b string")
+    got = [r[0] for r in df.select(M.surrogate_key(["a", "b"])).collect()]
+    null = M.SURROGATE_KEY_NULL
+    want = [hashlib.md5(f"{null if a is None else a}-{null if b is None else b}".encode())
+            .hexdigest() for a, b in batch]
+    assert got == want
