@@ -28,12 +28,32 @@ class RowRule:
 
 @dataclass(frozen=True)
 class ScoredCheck:
-    """A check whose score is the row count of ``violations``, judged against ``table``."""
+    """A check judged against ``table``. Its score is the row count of ``violations``, or the
+    aggregate ``score`` over them (see ``rowcount_score`` and friends)."""
     name: str
     table: str
     violations: DataFrame
     warn_above: int | None = None
     error_above: int | None = None
+    score: Column | None = None
+
+
+def rowcount_score() -> Column:
+    """Score of ``check_equal_rowcount``: the sum of ``diff_count``."""
+    return F.sum("diff_count")
+
+
+def fewer_rows_score() -> Column:
+    """Score of ``check_fewer_rows``: the sum of ``row_count_delta``."""
+    return F.sum("row_count_delta")
+
+
+def tables_equal_score() -> Column:
+    """Score of ``check_tables_equal``: differing rows plus the imbalance between the two
+    sides, |a_minus_b - b_minus_a|."""
+    a_only = F.count_if(F.col("which_diff") == F.lit("a_minus_b"))
+    b_only = F.count_if(F.col("which_diff") == F.lit("b_minus_a"))
+    return F.count(F.lit(1)) + F.abs(a_only - b_only)
 
 
 def status_of(failures: Column, rows: Column, warn_share: float) -> Column:
@@ -80,7 +100,8 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[RowRule] = (
         if rows is None:
             rows = tables[check.table].agg(F.count(F.lit(1)).alias("__rows"))
             row_counts[check.table] = rows
-        failures = check.violations.agg(F.count(F.lit(1)).alias("failures"))
+        score = F.count(F.lit(1)) if check.score is None else check.score
+        failures = check.violations.agg(F.coalesce(score, F.lit(0)).cast("bigint").alias("failures"))
         parts.append(_pair(check.name, failures, rows))
     if not parts:
         raise ValueError("quality_report needs at least one rule or check")
@@ -104,13 +125,14 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[RowRule] = (
 
 def store_violations(tables: Mapping[str, DataFrame], rules: Sequence[RowRule],
                      checks: Sequence[ScoredCheck], root: str) -> None:
-    """Write each check's failing rows to ``<root>/<check_name>`` (Parquet) for inspection."""
+    """Write each check's failing rows to ``<root>/<check_name>`` (Parquet) for inspection.
+    Use a fresh ``root`` per run: an existing check folder is refused, never replaced."""
     for rule in rules:
         hit = rule.violation if rule.where is None else (rule.where & rule.violation)
-        tables[rule.table].where(F.coalesce(hit, F.lit(False))).write.mode("overwrite").parquet(
-            f"{root.rstrip('/')}/{rule.name}")
+        tables[rule.table].where(F.coalesce(hit, F.lit(False))).write.mode(
+            "errorifexists").parquet(f"{root.rstrip('/')}/{rule.name}")
     for check in checks:
-        check.violations.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{check.name}")
+        check.violations.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{check.name}")
 
 
 def _pair(name: str, failures: DataFrame, rows: DataFrame) -> DataFrame:

@@ -115,9 +115,10 @@ def run_readings_merge(spark: SparkSession, batch: DataFrame, current_path: str
     first load) and write the result as the next snapshot at ``next_path``; returns it.
 
     Without a table format offering MERGE, each merge writes a new snapshot folder, so readers of
-    the current one are never disturbed and a failed merge leaves it intact."""
+    the current one are never disturbed and a failed merge leaves it intact; an existing
+    ``next_path`` is refused, never replaced."""
     current = spark.read.parquet(current_path) if current_path else None
-    merge_readings(batch, current).write.mode("overwrite").parquet(next_path)
+    merge_readings(batch, current).write.mode("errorifexists").parquet(next_path)
     return spark.read.parquet(next_path)
 
 

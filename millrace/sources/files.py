@@ -55,9 +55,10 @@ def csv_typed_load(spark: SparkSession, path: str, column_types: Mapping[str, st
     return blank_to_null(df)
 
 
-def csv_export(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def csv_export(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a CSV export with a header that reads back value for value: spaces are kept, ''
-    is written quoted and NULL as an empty field."""
+    is written quoted and NULL as an empty field. An existing path is refused unless ``mode``
+    says otherwise."""
     (df.write.mode(mode).option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", '""').option("nullValue", "")
@@ -69,8 +70,9 @@ JSON_TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def json_export(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def json_export(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write JSON lines with microsecond timestamps; NULL fields are omitted (read back as NULL)
-    and NaN is written as the token NaN."""
+    and NaN is written as the token NaN. An existing path is refused unless ``mode`` says
+    otherwise ('append' adds files to a landing folder)."""
     (df.write.mode(mode).option("timestampNTZFormat", JSON_TIMESTAMP_NTZ_FORMAT)
      .option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path))

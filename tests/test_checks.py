@@ -174,3 +174,16 @@ def test_rowcount_checks_can_skip_unmatched_groups(spark):
     b = spark.createDataFrame([(1,), (3,)], "g int")
     assert rows(C.check_equal_rowcount(a, b, ["g"], skip_unmatched=True)) == [(1, 2, 1, 1)]
     assert rows(C.check_fewer_rows(a, b, ["g"], skip_unmatched=True)) == [(1, 2, 1, 1)]
+
+
+def test_report_scores_for_comparison_checks(spark):
+    a = spark.createDataFrame([(1,), (1,), (2,), (3,)], "g int")
+    b = spark.createDataFrame([(1,), (2,), (2,), (2,), (4,)], "g int")
+    checks = [
+        C.ScoredCheck("rowcount", "a", C.check_equal_rowcount(a, b, ["g"]), score=C.rowcount_score()),
+        C.ScoredCheck("fewer", "a", C.check_fewer_rows(a, b, ["g"]), score=C.fewer_rows_score()),
+        C.ScoredCheck("equal", "a", C.check_tables_equal(a, b), score=C.tables_equal_score()),
+    ]
+    got = {r["check_name"]: r["failures"] for r in C.quality_report({"a": a}, checks=checks).collect()}
+    # per group |a - b|: g1 1, g2 2, g3 1, g4 1; deltas: g1 1, g3 1; as sets a has 3, b has 4
+    assert got == {"rowcount": 5, "fewer": 2, "equal": 2 + 0}
