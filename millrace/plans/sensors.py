@@ -6,6 +6,7 @@ returns a lazy DataFrame; the job functions take their inputs and outputs as pat
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +41,16 @@ def run_sensor_metrics_job(spark: SparkSession, landing_glob: str, gold_path: st
                            as_of: dt.datetime | None = None) -> DataFrame:
     """Read landed reading files (declared schema; no matching file is an error), keep valid
     temperatures, aggregate per sensor, stamp the load time and append the snapshot to the gold
-    metrics table. A rerun appends another full snapshot. Returns the snapshot."""
+    metrics table. A rerun appends another full snapshot.
+
+    Each load is appended as its own ``load_id`` partition and the snapshot is returned as read
+    back from that partition, so using the result does not scan the landing files again."""
     raw = with_landing_metadata(json_scan(spark, landing_glob, READING_SCHEMA))
     snapshot = with_load_time(sensor_metrics(valid_readings(raw)), as_of)
-    snapshot.write.mode("append").parquet(gold_path)
-    return snapshot
+    load_id = uuid.uuid4().hex
+    (snapshot.withColumn("load_id", F.lit(load_id))
+     .write.mode("append").partitionBy("load_id").parquet(gold_path))
+    return spark.read.parquet(f"{gold_path.rstrip('/')}/load_id={load_id}")
 
 
 def sensor_metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
