@@ -170,3 +170,16 @@ def test_union_by_pattern_across_schemas(spark, scratch):
     assert found == ["qshard_live.qev_archive", "qshard_live.qev_main", "qshard_old.qev_other"]
     assert S.union_by_pattern(spark, "qev%", schema_pattern="qshard%").count() == 6
     assert S.union_by_prefix(spark, "qev", schema_pattern="qshard_live").count() == 4
+
+
+def test_csv_with_byte_order_mark_keeps_header_and_values(spark, scratch):
+    os.makedirs(f"{scratch}/bom")
+    with open(f"{scratch}/bom/data.csv", "wb") as fh:
+        fh.write(b"\xef\xbb\xbfdate_value,float_value,int_value,string_value\n"
+                 b"2017-01-01 00:00:00,3,1,a\n")
+    typed = S.csv_typed_load(spark, f"{scratch}/bom", {
+        "date_value": "timestamp_ntz", "float_value": "double", "int_value": "int",
+        "string_value": "string"})
+    assert typed.columns == ["date_value", "float_value", "int_value", "string_value"]
+    assert tuple(typed.first()) == (dt.datetime(2017, 1, 1), 3.0, 1, "a")
+    assert S.csv_scan(spark, f"{scratch}/bom").columns[0] == "date_value"
