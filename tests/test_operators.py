@@ -145,7 +145,8 @@ def test_bucketed_neighbours_match_plain_windows(spark):
     rng = random.Random(3)
     rows = [("hot" if rng.random() < 0.6 else f"k{rng.randint(1, 4)}", rng.randint(0, 300),
              rng.choice([None, rng.randint(0, 50)]), i) for i in range(400)]
-    rows += [(None, 5, 1, 1000), (None, 7, None, 1001)]
+    rows += [(None, 5, 1, 1000), (None, 7, None, 1001), ("hot", None, 3, 1002),
+             ("hot", None, None, 1003), ("k1", None, 9, 1004)]
     df = spark.createDataFrame(rows, "k string, t int, u int, id int")
     order = O.sort_key(F.col("t"), F.col("u"), F.col("id"), nulls_last=[False, True, False])
     w = Window.partitionBy("k").orderBy(F.col("t"), F.col("u").asc_nulls_last(), F.col("id"))
