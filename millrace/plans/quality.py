@@ -64,6 +64,7 @@ def readings_without_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_of_unknown_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor ids of readings, one per reading, that no registry row names (exact match)."""
     return C.check_orphans(_t(spark, data_dir, "sensor_readings"), "sensor_id",
                            _t(spark, data_dir, "sensor_registry"), "sensor_id")
 
@@ -93,6 +94,7 @@ def low_temperature_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors whose latest landed reading is more than a day before the run time."""
     return C.check_freshness(_t(spark, data_dir, "sensor_readings"), "received_at", "day",
                              FRESHNESS_LIMIT_DAYS, FRESHNESS_AS_OF, group_by=["sensor_id"])
 
@@ -102,6 +104,7 @@ def repeated_reading_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlapping_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets that are empty, inverted or overlap the next ticket of the same machine."""
     return C.check_no_overlap(_t(spark, data_dir, "maintenance_log"), "opened_at", "closed_at",
                               ["machine_code"], gaps="allowed",
                               zero_length_range_allowed=False, tie_breakers=["ticket_id"],
@@ -110,6 +113,7 @@ def overlapping_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broken_visit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets whose visit number is not the machine's previous visit number plus one."""
     return C.check_sequence(_t(spark, data_dir, "maintenance_log"), "visit_no", 1,
                             group_by=["machine_code"], tie_breakers=["ticket_id"],
                             bucket=number_bucket(F.col("visit_no"), VISIT_BUCKET_WIDTH)).select(

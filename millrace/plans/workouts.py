@@ -175,14 +175,17 @@ def member_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_url_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's signup host, cut from the signup URL as text."""
     return members(spark, data_dir).select("user_id", url_host("signup_url").alias("url_host"))
 
 
 def member_url_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's signup path, cut from the signup URL as text, without leading slash."""
     return members(spark, data_dir).select("user_id", url_path("signup_url").alias("url_path"))
 
 
 def member_utm_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's campaign source (utm_source) cut from the signup URL as text."""
     return members(spark, data_dir).select(
         "user_id", url_parameter("signup_url", "utm_source").alias("utm_source"))
 
