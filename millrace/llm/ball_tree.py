@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from .tables import saved
+
 LEAF_ROWS = 64
 
 
@@ -106,6 +108,7 @@ def search_shards(shards: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         return pa.table([pa.array(c, pa.int64()) for c in columns],
                         names=["query_id", "vec_id", "score"])
 
+    queries = queries.toDF(*queries.columns)  # columns of its own, as both come from one table
     return (shards.groupBy("shard", "dim").cogroup(queries.groupBy("shard", "dim"))
             .applyInArrow(visit, "query_id long, vec_id long, score long"))
 
@@ -144,10 +147,10 @@ def top_inner_products(candidates: DataFrame, queries: DataFrame, k: int = 5,
         F.lit(None).cast("double").alias("floor")), k)
     if n_shards == 1:
         return _best(first, k).select("query_id", "rank", "vec_id", "score")
-    first = _best(first, k)
-    floors = first.groupBy("query_id").agg(
+    first = saved(_best(first, k), "first_shard")
+    floors = first.groupBy(F.col("query_id").alias("id")).agg(
         F.when(F.count("*") == k, F.min("score")).cast("double").alias("floor"))
-    others = asked.join(floors, asked["id"] == floors["query_id"], "left").withColumn(
+    others = asked.join(floors, "id", "left").withColumn(
         "visit", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))) \
         .filter("visit <> home") \
         .select((F.col("visit") * n_blocks + F.col("block")).alias("shard"), "dim", "id",
