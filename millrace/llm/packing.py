@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -22,31 +24,66 @@ from .words import slices, text_column
 
 CAPACITY = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 
 
 class WordIds(dict):
-    """Ids of words as little-endian 32-bit bytes; white space never reaches into a token."""
+    """Ids of words as little-endian 32-bit bytes; white space never reaches into a token.
+
+    Most words are letters and perhaps a mark after them. Their ids come from the tokenizer's own
+    merges through tiktoken, which is several times faster; all other words go to the tokenizer.
+    """
 
     def __init__(self, tokenizer_json: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-
-    def encode(self, text: str) -> bytes:
-        words = text.encode().split()
-        new = list(set(words).difference(self))
-        if new:
-            if len(self) > CACHED_WORDS:
-                self.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new],
+        # The vocabulary writes bytes as printable characters: printable ones as themselves, the
+        # others from 256 on. The byte 255, which no text has, stands for the mark of a word's end.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in plain]
+        byte = {chr(c): b for b, c in zip(plain + others, plain + [
+            256 + i for i in range(len(others))], strict=True)}
+        ranks = {}
+        for token, rank in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            body = token.removesuffix("</w>") or token
+            ranks[bytes(byte[c] for c in body) + b"\xff" * (body != token)] = rank
+        self.piece = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks,
+                                       special_tokens={})._core_bpe.encode_single_piece
+
+    def _simple(self, word: str) -> list[int] | None:
+        """Ids of letters with at most one mark behind them; None for any other word."""
+        word = word.lower()
+        mark = word[-1:] if word[-1:] in ".,;:!?" else ""
+        letters = word[:-1] if mark else word
+        if not letters.isalpha() or len(word) > 60 or "\u03c2" in word \
+                or not is_normalized("NFC", word):
+            return None
+        ids = self.piece(letters.encode() + b"\xff")
+        return ids + self.piece(mark.encode() + b"\xff") if mark else ids
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text. New words of all texts are encoded in one call."""
+        rows = [text.encode().split() for text in texts]
+        words = set().union(*rows)
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        other = []
+        for word in words.difference(self):
+            ids = self._simple(word.decode())
+            if ids is None:
+                other.append(word)
+            else:
+                self[word] = pack(f"<{len(ids)}I", *ids)
+        if other:
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in other],
                                                      add_special_tokens=False)
-            for word, encoding in zip(new, found, strict=True):
-                self[word] = np.array(encoding.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+            for word, encoding in zip(other, found, strict=True):
+                self[word] = pack(f"<{len(encoding.ids)}I", *encoding.ids)
+        return [b"".join(map(self.__getitem__, row)) for row in rows]
 
 
 @lru_cache(maxsize=1)
@@ -72,9 +109,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
         coder = _words(tokenizer_json)
         for batch in slices(batches):
             out = []
-            for doc, text in zip(batch["doc_id"].to_pylist(),
-                                 text_column(batch["text"]).to_pylist(), strict=True):
-                ids = coder.encode(text) + end
+            texts = coder.encode(text_column(batch["text"]).to_pylist())
+            for doc, ids in zip(batch["doc_id"].to_pylist(), texts, strict=True):
+                ids += end
                 out += [(doc, n, at // 4, len(ids[at:at + width]) // 4, ids[at:at + width])
                         for n, at in enumerate(range(0, len(ids), width))]
             doc, piece, start, length, ids = zip(*out, strict=True)
@@ -165,7 +202,7 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
     return plan
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``capacity``.
 
     All columns are kept, so leave out wide ones. The rows are written once to the shared work
@@ -222,7 +259,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Pieces of all documents with a checksum of their ids and their place in a sequence."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack(token_pieces(docs, tokenizer_file)
+    return pack_pieces(token_pieces(docs, tokenizer_file)
                 .withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
