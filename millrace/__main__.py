@@ -38,6 +38,7 @@ REPORTS = {
     "rated_range_violations": sensors.rated_range_violations,
     "readings_before_install": sensors.readings_before_install,
     "firmware_rollout": sensors.firmware_rollout,
+    "sensor_feed_overlap": sensors.sensor_feed_overlap,
     "reading_fault_classifier": faults.reading_fault_classifier,
     "service_status": equipment.machines_service_status,
     "stage_machines": equipment.staged_machines_view,
@@ -46,6 +47,7 @@ REPORTS = {
     "maintenance_cost_by_site": equipment.maintenance_cost_by_site,
     "maintenance_downtime": equipment.maintenance_downtime,
     "technician_weekly_load": equipment.technician_weekly_load,
+    "machine_status_history": equipment.machine_status_history,
     "workout_job": workouts.workout_job,
     "stage_workouts": workouts.staged_workouts_view,
     "deduplicate_sets": workouts.deduplicate_sets,
@@ -56,6 +58,7 @@ REPORTS = {
     "top_machine_names": workouts.top_machine_names,
     "daily_active_users_approx": workouts.daily_active_users_approx,
     "member_cohort_activity": workouts.member_cohort_activity,
+    "member_home_site_activity": workouts.member_home_site_activity,
     "signup_source_summary": workouts.signup_source_summary,
     "readings_tables_by_pattern": catalog_tables.readings_tables_by_pattern,
     "sensor_tables_by_prefix": catalog_tables.sensor_tables_by_prefix,

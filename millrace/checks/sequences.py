@@ -3,7 +3,8 @@
 Each row is compared with its neighbour in a per-key order. With ``bucket`` (an order-preserving
 coarse function of the leading sort column, such as ``time_bucket`` or ``number_bucket``) the
 neighbour is found per (key, bucket) and stitched across buckets, so a key holding most rows is
-still spread over many tasks; without it, each key is one window partition."""
+still spread over many tasks; without it, each key is one window partition. A check without keys
+takes the whole table as one sequence and always needs a bucket."""
 
 from __future__ import annotations
 
@@ -21,7 +22,7 @@ _GAPS = ("allowed", "not_allowed", "required")
 
 
 def check_no_overlap(df: DataFrame, lower_bound_column: str, upper_bound_column: str,
-                     partition_by: Sequence[str], gaps: str = "allowed",
+                     partition_by: Sequence[str] = (), gaps: str = "allowed",
                      zero_length_range_allowed: bool = False,
                      tie_breakers: Sequence[ColumnOrName] = (),
                      bucket: Column | None = None) -> DataFrame:
@@ -35,8 +36,8 @@ def check_no_overlap(df: DataFrame, lower_bound_column: str, upper_bound_column:
     makes the test unknown, which fails."""
     if gaps not in _GAPS:
         raise ValueError(f"gaps must be one of {_GAPS}, not {gaps!r}")
-    if not partition_by:
-        raise ValueError("check_no_overlap needs a partition key")
+    if not partition_by and bucket is None:
+        raise ValueError("an overlap check of a whole table needs a bucket to spread it")
     lo, hi = F.col(lower_bound_column), F.col(upper_bound_column)
     ties = [to_col(t) for t in tie_breakers]
     next_name = f"next_{lower_bound_column}"
@@ -63,8 +64,8 @@ def check_sequence(df: DataFrame, column: str, interval: int = 1, datepart: str
     """Rows whose value is not the previous value (``previous_<column>``, ordered by value then
     ``tie_breakers`` ascending) plus ``interval`` (in ``datepart`` units for dates and
     timestamps). Repeated values fail on the later row; first rows and NULL values pass."""
-    if not group_by:
-        raise ValueError("check_sequence needs a grouping key")
+    if not group_by and bucket is None:
+        raise ValueError("a sequence check of a whole table needs a bucket to spread it")
     c = F.col(column)
     ties = [to_col(t) for t in tie_breakers]
     if bucket is None:

@@ -12,9 +12,9 @@ from ._cols import ColumnOrName, to_col
 # ISO event time: date 'T' time with an optional 1-6 digit fraction and optional trailing 'Z'
 # (ignored), or date, one space, whole-second time.
 _EVENT_TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-               r"(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?| [0-9]{2}:[0-9]{2}:[0-9]{2})$")
+               r"(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?| [0-9]{2}:[0-9]{2}:[0-9]{2})\z")
 # Day-first logger time 'DD/MM/YYYY HH:MM'.
-_DAY_FIRST = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
+_DAY_FIRST = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 
 
 def as_of_literal(as_of: dt.date | dt.datetime | str | Column) -> Column:

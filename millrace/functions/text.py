@@ -42,10 +42,10 @@ def url_parameter(url: ColumnOrName, name: str, exact: bool = False) -> Column:
     '&' or the end. NULL when the URL is NULL, the name is absent or the value is ''.
 
     By default the name may end a longer one (``id`` also matches ``xid=``); ``exact=True``
-    only accepts it right after '?' or '&'."""
+    only accepts it right after '?' or '&' and ends its value at a fragment ('#') as well."""
     u = to_col(url)
     if exact:
-        value = F.regexp_extract(u, r"[?&]" + re.escape(name) + r"=([^&]*)", 1)
+        value = F.regexp_extract(u, r"[?&]" + re.escape(name) + r"=([^&#]*)", 1)
         found = u.rlike(r"[?&]" + re.escape(name) + r"=")
         return F.when(found, F.nullif(value, F.lit("")))
     needle = name + "="
@@ -65,17 +65,22 @@ def decimal_text_to_double(c: ColumnOrName) -> Column:
     Surrounding spaces are trimmed; 'NaN' gives NaN; anything that is not a plain decimal
     number ('' included) gives NULL."""
     t = F.trim(to_col(c))
-    number = t.rlike(r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)$")
+    number = t.rlike(r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)\z")
     return (F.when(number, F.regexp_replace(t, ",", ".").cast("double"))
             .when(t == F.lit("NaN"), F.lit(float("nan"))))
 
 
 def slugify(text: str) -> str:
-    """Column-name slug: lower case, runs of spaces or dashes become '_', every character outside
-    [a-z0-9_] is dropped, and a leading digit gets a '_' in front."""
-    s = text.lower()
-    s = re.sub(r"[ -]+", "_", s)
-    s = re.sub(r"[^a-z0-9_]+", "", s)
-    if s[:1].isdigit():
-        s = "_" + s
-    return s
+    """Column name made of a value: its ASCII letters (lower case), digits and underscores, with
+    one '_' for each run of spaces and dashes, and a '_' before a digit at the start."""
+    allowed = "abcdefghijklmnopqrstuvwxyz0123456789_"
+    out: list[str] = []
+    in_gap = False
+    for char in text.lower():
+        gap = char in " -"
+        if gap and not in_gap:
+            out.append("_")
+        elif char in allowed:
+            out.append(char)
+        in_gap = gap
+    return ("_" if out and out[0].isdecimal() else "") + "".join(out)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.arithmetic import safe_difference, safe_ratio, safe_sum
-from ..functions.temporal import hours_between, micros_since_epoch, months_since, week_start
+from ..functions.temporal import hours_between, micros_since_epoch, months_since, \
+    ntz_literal, week_start
 from ..operators.columns import blank_to_null, select_except
 from ..operators.intervals import covered_length
 from ..operators.ordered import time_bucket
@@ -61,7 +62,7 @@ def service_status(df: DataFrame, as_of: dt.date = EQUIPMENT_AS_OF,
 
 def _keep_definition(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Cast ``df`` to the schema of the table already at ``path`` (if any), so an overwrite keeps
-    the table's column names, order and types."""
+    the table's column names, order and types. Columns that the table lacks are an error."""
     try:
         existing = spark.read.parquet(path).schema
     except Exception as err:
@@ -69,6 +70,9 @@ def _keep_definition(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
                 "UNABLE_TO_INFER_SCHEMA" in str(err):
             return df
         raise
+    extra = [c for c in df.columns if c.lower() not in {n.lower() for n in existing.names}]
+    if extra:
+        raise ValueError(f"{path} has no columns {', '.join(extra)}; overwriting would drop them")
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in existing.fields])
 
 
@@ -206,3 +210,23 @@ def technician_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_if(F.col("closed_at").isNull()).alias("open_tickets"),
                  F.sum(F.when(closed, hours_between("opened_at", "closed_at")))
                  .alias("closed_hours")))
+
+
+def machine_status_history(spark: SparkSession, data_dir: str,
+                           as_of: dt.date = EQUIPMENT_AS_OF) -> DataFrame:
+    """Inventory status of each machine against its tickets open at the end of the run date, with
+    a flag for machines marked active while a repair is open."""
+    end = ntz_literal(as_of + dt.timedelta(days=1))
+    tickets = read_table(spark, data_dir, "maintenance_log").where(
+        (F.col("opened_at") < end) & (F.col("closed_at").isNull() | (F.col("closed_at") >= end)))
+    per_machine = tickets.groupBy("machine_code").agg(
+        F.count(F.lit(1)).alias("open_tickets"),
+        F.count_if(F.lower(F.trim("kind")) == "repair").alias("open_repairs"),
+        F.min("opened_at").alias("oldest_open_at"))
+    stock = machines(spark, data_dir).select("machine_code", "status").distinct()
+    joined = stock.join(per_machine, "machine_code", "left").fillna(
+        0, ["open_tickets", "open_repairs"])
+    under_repair = (F.col("open_repairs") > 0) & (F.lower(F.trim("status")) == "active")
+    return joined.select("machine_code", "status", "open_tickets", "open_repairs",
+                         "oldest_open_at", F.coalesce(under_repair, F.lit(False))
+                         .alias("active_under_repair"))

@@ -24,6 +24,7 @@ MIN_TEMPERATURE_FILL = 0.95
 # time for overlap checks, a range of visit numbers for sequence checks.
 TICKET_BUCKET_HOURS = 24
 VISIT_BUCKET_WIDTH = 64
+RECORD_BUCKET_WIDTH = 10_000
 # A failure share up to this fraction of a table's rows is a warning, above it an error.
 WARN_SHARE = 0.01
 
@@ -164,3 +165,21 @@ def lab_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                                             VISIT_BUCKET_WIDTH))),
     ]
     return C.quality_report(tables, rules, scored, warn_share=WARN_SHARE)
+
+
+def tickets_overlapping_next(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets that are empty, inverted or overlap the next ticket of any machine, as if a single
+    crew worked on all of them."""
+    return C.check_no_overlap(_t(spark, data_dir, "maintenance_log"), "opened_at", "closed_at",
+                              tie_breakers=["ticket_id"],
+                              bucket=time_bucket(F.col("opened_at"), TICKET_BUCKET_HOURS)).select(
+        "ticket_id", "machine_code", "opened_at", "closed_at", "next_opened_at")
+
+
+def gaps_in_record_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record numbers of the old logger's export that do not follow the number before by one."""
+    number = F.regexp_extract("id", r"^L-([0-9]{1,18})\z", 1)
+    numbers = _t(spark, data_dir, "legacy_readings").select(
+        F.nullif(number, F.lit("")).cast("long").alias("record_no")).where("record_no is not null")
+    return C.check_sequence(numbers, "record_no",
+                            bucket=number_bucket(F.col("record_no"), RECORD_BUCKET_WIDTH))

@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..checks.rows import check_range as range_check
 from ..functions.arithmetic import bucket, haversine_distance
@@ -50,7 +51,9 @@ def run_sensor_metrics_job(spark: SparkSession, landing_glob: str, gold_path: st
     load_id = uuid.uuid4().hex
     (snapshot.withColumn("load_id", F.lit(load_id))
      .write.mode("append").partitionBy("load_id").parquet(gold_path))
-    return spark.read.parquet(f"{gold_path.rstrip('/')}/load_id={load_id}")
+    written = T.StructType([*snapshot.schema.fields, T.StructField("load_id", T.StringType())])
+    return (spark.read.schema(written).parquet(gold_path)
+            .where(F.col("load_id") == load_id).drop("load_id"))
 
 
 def sensor_metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,18 +82,19 @@ def classify_readings(df: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def run_readings_quarantine(spark: SparkSession, data_dir: str, layers: Layers) -> DataFrame:
-    """Validate landed readings in one pass: the classified rows are written once, partitioned
-    by outcome, so ``silver/readings_validated/outcome=clean`` is the clean table and
-    ``.../outcome=quarantine`` holds each rejected row with its reason. Clean plus quarantined
-    rows equal the rows read. Returns the quarantined rows."""
+    """Validate landed readings: clean rows go to the table ``silver/readings``, rejected rows with
+    their reason to ``silver/readings_quarantine``. Together they equal the rows read, and either
+    table may be empty. Returns the quarantined rows."""
     classified = classify_readings(readings(spark, data_dir),
-                                   read_table(spark, data_dir, "sensor_registry"))
-    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    path = layers.path("silver", "readings_validated")
-    (classified.withColumn("outcome", outcome)
-     .write.mode("overwrite").partitionBy("outcome").parquet(path))
-    return (spark.read.parquet(f"{path}/outcome=quarantine")
-            .select("file_name", "id", "sensor_id", "reason"))
+                                   read_table(spark, data_dir, "sensor_registry")).persist()
+    try:
+        layers.overwrite(classified.where(F.col("reason").isNull()).drop("reason"),
+                         "silver", "readings")
+        rejected = layers.overwrite(classified.where(F.col("reason").isNotNull()),
+                                    "silver", "readings_quarantine")
+    finally:
+        classified.unpersist()
+    return rejected.select("file_name", "id", "sensor_id", "reason")
 
 
 def readings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +232,7 @@ def sensor_anomaly_flags(spark: SparkSession, data_dir: str, z_limit: float = 3.
     flagged rows read that one de-duplicated relation. The per-sensor statistics are a small
     aggregate joined back to the readings, not a window that would put a hot sensor in one
     task."""
-    kept = (readings(spark, data_dir).where(valid_temperature())
+    kept = (valid_readings(readings(spark, data_dir))
             .select("file_name", "sensor_id", "temperature").distinct())
     stats = kept.groupBy("sensor_id").agg(F.avg("temperature").alias("__mean"),
                                           F.stddev_pop("temperature").alias("__sd"))
@@ -270,6 +274,28 @@ def legacy_readings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
                          "humidity", "battery_pct")
 
 
+def sensor_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors and days that both loggers report: how many valid readings each has and how far
+    their mean temperatures differ. Each feed is aggregated before the two meet."""
+    old = union_tables({name: read_table(spark, data_dir, name)
+                        for name in ("legacy_readings", "logger_handover")}, source_column=None)
+    old = old.select("sensor_id", parse_day_first_minutes(F.col("timestamp")).alias("event_time"),
+                     decimal_text_to_double(F.col("temperature")).alias("temperature"))
+
+    def daily(df: DataFrame, feed: str) -> DataFrame:
+        return (valid_readings(df).where(F.col("event_time").isNotNull())
+                .groupBy(F.upper(F.trim("sensor_id")).alias("sensor"),
+                         F.to_date("event_time").alias("day"))
+                .agg(F.count(F.lit(1)).alias(f"{feed}_readings"),
+                     F.avg("temperature").alias(f"{feed}_avg")))
+
+    both = daily(old, "legacy").join(daily(with_event_time(readings(spark, data_dir)), "landed"),
+                                     ["sensor", "day"])
+    return both.select("sensor", "day", "legacy_readings", "landed_readings", "legacy_avg",
+                       "landed_avg", (F.col("landed_avg") - F.col("legacy_avg"))
+                       .alias("mean_difference"))
+
+
 def readings_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current and legacy readings as one table by column name, tagged with their source table;
     legacy temperature text is parsed into a number first."""

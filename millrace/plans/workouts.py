@@ -68,8 +68,7 @@ def run_workout_job(spark: SparkSession, sets: DataFrame, layers: Layers) -> Dat
     """Stage the raw sets and publish them as the view ``stg_workouts``, then rebuild the gold
     daily performance table in full. Returns the gold table, ordered."""
     staged = publish_view(stage_workouts(sets), "stg_workouts")
-    gold = layers.overwrite(performance_ordered(daily_performance(staged)), "gold",
-                            "workout_performance")
+    gold = layers.overwrite(daily_performance(staged), "gold", "workout_performance")
     return performance_ordered(gold)
 
 
@@ -196,3 +195,21 @@ def signup_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return (df.groupBy(F.lower(url_host("signup_url")).alias("url_host"),
                        F.lower(url_parameter("signup_url", "utm_source")).alias("utm_source"))
             .agg(F.count(F.lit(1)).alias("members")))
+
+
+def member_home_site_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training days of every member against the opening date of their home site. Sets shrink to
+    one row per member and day before anything is joined."""
+    days = (workout_sets(spark, data_dir).where(F.col("user_id").isNotNull())
+            .select("user_id", F.to_date("timestamp").alias("day")).distinct()
+            .groupBy("user_id").agg(F.count(F.lit(1)).alias("training_days"),
+                                    F.min("day").alias("first_training_day")))
+    opened = read_table(spark, data_dir, "sites").select(
+        F.col("site_code").alias("home_site"), F.col("opened_on").alias("site_opened_on"))
+    members = read_table(spark, data_dir, "members").select(
+        "user_id", F.lower(F.trim("plan")).alias("plan"), "home_site")
+    return (members.join(opened, "home_site", "left").join(days, "user_id", "left")
+            .select("user_id", "plan", "home_site", "site_opened_on",
+                    F.coalesce("training_days", F.lit(0)).alias("training_days"),
+                    "first_training_day", F.datediff("first_training_day", "site_opened_on")
+                    .alias("days_after_opening")))

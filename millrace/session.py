@@ -35,14 +35,18 @@ def get_session(app_name: str = "millrace", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. Only when the session has none (a local run)
-    is a private folder created and registered as the checkpoint directory.
+    Read from ``spark.checkpoint.dir``. Only when a local session has none is a private folder
+    created and registered as the checkpoint directory; on a cluster every executor would write
+    to a disk of its own there, so a missing setting is an error.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current.rstrip("/")
+        if not spark.sparkContext.master.startswith("local") \
+                or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="millrace-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -14,6 +14,8 @@ from ..operators.columns import blank_to_null
 # Null marker for CSV reads that never matches a field: an unquoted empty field is already NULL,
 # so a quoted empty field ("") keeps its value ''.
 _NO_NULL_MARKER = "\u0000"
+# Standard CSV: a quote inside a quoted field is doubled.
+_QUOTE_ESCAPE = '"'
 
 
 def json_scan(spark: SparkSession, glob: str, schema: StructType | str | None = None) -> DataFrame:
@@ -37,20 +39,27 @@ def with_landing_metadata(df: DataFrame, file_column: str = "file_name",
     })
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read CSV with a header row and inferred column types. A quoted empty field reads as '',
-    an unquoted empty field as NULL; spaces are kept."""
+    an unquoted empty field as NULL; spaces are kept.
+
+    Quoted fields may hold line breaks. A file is then read by one task, so pass
+    ``multi_line=False`` for very large files whose fields have none."""
     return (spark.read.option("header", True).option("inferSchema", True)
+            .option("escape", _QUOTE_ESCAPE).option("multiLine", multi_line)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", _NO_NULL_MARKER).csv(path))
 
 
-def csv_typed_load(spark: SparkSession, path: str, column_types: Mapping[str, str]) -> DataFrame:
+def csv_typed_load(spark: SparkSession, path: str, column_types: Mapping[str, str],
+                   multi_line: bool = True) -> DataFrame:
     """Read CSV with a header and declared column types (``{name: spark_type}``, in file order).
-    Every empty string field becomes NULL; fields of spaces keep their spaces."""
+    Every empty string field becomes NULL; fields of spaces keep their spaces. Line breaks in
+    fields and ``multi_line`` are as in ``csv_scan``."""
     ddl = ", ".join(f"`{name}` {dtype}" for name, dtype in column_types.items())
     df = (spark.read.option("header", True).schema(ddl)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .option("escape", _QUOTE_ESCAPE).option("multiLine", multi_line)
           .option("enforceSchema", False).csv(path))
     return blank_to_null(df)
 
@@ -61,7 +70,7 @@ def csv_export(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     says otherwise."""
     (df.write.mode(mode).option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("emptyValue", '""').option("nullValue", "")
+     .option("escape", _QUOTE_ESCAPE).option("emptyValue", '""').option("nullValue", "")
      .csv(path))
 
 

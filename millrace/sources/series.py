@@ -73,9 +73,8 @@ def date_spine(spark: SparkSession, datepart: str, start: dt.date | dt.datetime,
                  and datepart in ("year", "quarter", "month", "week", "day"))
     start_col = F.lit(_as_datetime(start).isoformat(sep=" ")).cast("timestamp_ntz")
     value = shift(start_col, datepart, F.col("id"))
-    end_col = F.lit(_as_datetime(end).isoformat(sep=" ")).cast("timestamp_ntz")
     name = f"date_{datepart}"
-    spine = spark.range(n).select(value.alias(name)).where(F.col(name) <= end_col)
+    spine = spark.range(n).select(value.alias(name))
     if keep_date:
         spine = spine.select(F.col(name).cast("date").alias(name))
     return spine

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The lab's own raw tables.
 LAB_TABLES = ("sensor_readings", "legacy_readings", "sites", "sensor_registry", "machines",
-              "maintenance_log", "workout_sets", "members")
+              "maintenance_log", "workout_sets", "members", "logger_handover")
 # Other tables that may sit beside them in the same data-set folder.
 SHARED_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem",
                  "events", "documents", "embeddings", "pages", "benchmark", "labels",
@@ -27,13 +27,15 @@ def register_tables(spark: SparkSession, data_dir: str,
                     names: tuple[str, ...] | list[str] | None = None) -> list[str]:
     """Expose a data-set folder's tables in the session catalog as views named after them.
 
-    Only metadata is registered; no data is read. Tables missing from the folder are skipped."""
+    Only metadata is registered; no data is read. Tables missing from the folder are skipped, and
+    a view of that name from another folder is dropped."""
     registered = []
     for name in names or LAB_TABLES + SHARED_TABLES:
         try:
             df = read_table(spark, data_dir, name)
         except Exception as err:  # a table absent from this folder
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                spark.catalog.dropTempView(name)
                 continue
             raise
         df.createOrReplaceTempView(name)

@@ -28,12 +28,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HOUR_US = 3_600_000_000
 DAY_US = 24 * HOUR_US
+# How far behind the newest arrival a file may still be picked up. Spark drops older rows before
+# they reach the state, so this is generous; it costs state kept longer, not accuracy.
+ARRIVAL_DISORDER = "2 days"
 
 
 # --- running per-sensor metrics ----------------------------------------------------------
 
 def start_sensor_metrics_stream(spark: SparkSession, landing_dir: str, metrics_path: str,
-                                checkpoint: str, files_per_batch: int | None = 1,
+                                checkpoint: str, files_per_batch: int | None = None,
                                 available_now: bool = True,
                                 processing_time: str | None = None,
                                 state_partitions: int | None = None) -> StreamingQuery:
@@ -109,16 +112,17 @@ def _window_table(rows: DataFrame) -> DataFrame:
 
 def start_sensor_window_stream(spark: SparkSession, landing_dir: str, windows_path: str,
                                checkpoint: str, lateness_us: int = 2 * HOUR_US,
-                               files_per_batch: int | None = 1, available_now: bool = True,
+                               files_per_batch: int | None = None, available_now: bool = True,
                                processing_time: str | None = None,
-                               state_partitions: int | None = None) -> StreamingQuery:
+                               state_partitions: int | None = None,
+                               arrival_disorder: str = ARRIVAL_DISORDER) -> StreamingQuery:
     """Hourly event-time windows per sensor; rows landing more than ``lateness_us`` after their
-    event time are dropped. The watermark follows the arrival clock (the stream arrives in
-    ``received_at`` order), so a device whose clock runs ahead cannot make the job drop others'
-    rows. Each finished window is appended to the windows table exactly once."""
+    event time are dropped. The watermark follows the arrival clock, so a device whose clock runs
+    ahead cannot make the job drop others' rows; files may be picked up out of order by as much as
+    ``arrival_disorder`` (see ``require_all_rows``). Each finished window is appended to the windows table exactly once."""
     raw = landing_stream(spark, landing_dir, READING_SCHEMA, "json", files_per_batch,
                          landing_metadata=True)
-    accepted = accepted_window_readings(raw, lateness_us).withWatermark("arrival", "1 minute")
+    accepted = accepted_window_readings(raw, lateness_us).withWatermark("arrival", arrival_disorder)
     windows = accepted.groupBy("sensor_id", "window_us").applyInPandasWithState(
         _hourly_window_state(lateness_us), WINDOW_ROWS, WINDOW_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
@@ -192,19 +196,20 @@ def _dedup_state(forget_after_us: int):
 
 def start_readings_dedup_stream(spark: SparkSession, landing_dir: str, silver_path: str,
                                 checkpoint: str, forget_after_us: int = DAY_US,
-                                files_per_batch: int | None = 1, available_now: bool = True,
+                                files_per_batch: int | None = None, available_now: bool = True,
                                 processing_time: str | None = None,
-                                state_partitions: int | None = None) -> StreamingQuery:
+                                state_partitions: int | None = None,
+                                arrival_disorder: str = ARRIVAL_DISORDER) -> StreamingQuery:
     """Append each landed reading to the silver table unless its id was seen within the last
     day of arrival time; rows without id are dropped. Seen ids are kept in checkpointed state
-    for a day of arrival time."""
+    for a day of arrival time and the ``arrival_disorder`` that files may have."""
     raw = landing_stream(spark, landing_dir, READING_SCHEMA, "json", files_per_batch,
                          landing_metadata=True)
     rows = (raw.where(F.col("id").isNotNull())
             .select("file_name", "id", "sensor_id",
                     micros_since_epoch(F.col("received_at")).alias("received_us"),
                     arrival_clock(F.col("received_at")).alias("arrival"))
-            .withWatermark("arrival", "1 minute"))
+            .withWatermark("arrival", arrival_disorder))
     emitted = rows.groupBy("id").applyInPandasWithState(
         _dedup_state(forget_after_us), DEDUP_ROWS, DEDUP_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)

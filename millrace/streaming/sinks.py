@@ -33,6 +33,14 @@ def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partitio
     not change, plus the changed rows) is checkpointed to cut the read of the old files, then
     written with dynamic partition overwrite. Keys match NULL-safely. Re-running a batch gives
     the same table."""
+    batch = batch.persist()  # used three times below; its state must be computed once
+    try:
+        _upsert(batch, path, keys, partition_column)
+    finally:
+        batch.unpersist()
+
+
+def _upsert(batch: DataFrame, path: str, keys: Sequence[str], partition_column: str) -> None:
     spark = batch.sparkSession
     if not _exists(batch, path):
         batch.write.mode("overwrite").partitionBy(partition_column).parquet(path)

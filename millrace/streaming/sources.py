@@ -10,7 +10,7 @@ from ..functions.temporal import micros_since_epoch, ntz_from_micros
 from ..sources.files import with_landing_metadata
 
 __all__ = ["arrival_clock", "landing_stream", "micros_since_epoch", "ntz_from_micros",
-           "start_query"]
+           "require_all_rows", "start_query"]
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema: StructType | str,
@@ -53,3 +53,12 @@ def start_query(spark: SparkSession, writer, checkpoint: str, available_now: boo
         return writer.start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def require_all_rows(query) -> None:
+    """Raise an error when a stateful stream has dropped rows that arrived behind its watermark,
+    as far as its recent progress tells."""
+    dropped = sum(state.get("numRowsDroppedByWatermark", 0) for batch in query.recentProgress
+                  for state in batch["stateOperators"])
+    if dropped:
+        raise RuntimeError(f"{dropped} rows came later than the stream's arrival disorder allows")

@@ -25,7 +25,7 @@ PERFORMANCE_KEYS = ("user_id", "machine_name", "day")
 
 
 def start_workout_daily_stream(spark: SparkSession, landing_dir: str, gold_path: str,
-                               checkpoint: str, files_per_batch: int | None = 1,
+                               checkpoint: str, files_per_batch: int | None = None,
                                available_now: bool = True,
                                processing_time: str | None = None,
                                state_partitions: int | None = None) -> StreamingQuery:

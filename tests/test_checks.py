@@ -97,11 +97,24 @@ def test_check_freshness_ignoring_time(spark):
 
 
 def test_check_unique_key(spark):
-    df = spark.createDataFrame([(dt.date(2019, 1, 1), "jaffle", 500), (dt.date(2019, 1, 1), "lamp", 1),
-                                (dt.date(2019, 2, 1), "jaffle", 300), (None, "x", 1), (None, "x", 2)],
-                               "month date, product string, revenue int")
-    assert rows(C.check_unique_key(df, ["month", "product"])) == [(None, "x", 2)]
-    assert C.check_unique_key(df, ["month"]).count() == 2
+    df = spark.createDataFrame([("M-1", 1), ("M-1", 2), ("M-2", 1), ("M-2", 1), ("M-2", 1), (None, 4),
+                                (None, 4)], "machine_code string, visit_no int")
+    found = C.check_unique_key(df, ["machine_code", "visit_no"]).collect()
+    assert {tuple(r) for r in found} == {("M-2", 1, 3), (None, 4, 2)}
+    assert C.check_unique_key(df, ["machine_code"]).count() == 3
+
+
+def test_checks_of_a_whole_table_equal_a_plain_order(spark):
+    numbers = [3, 4, 4, 5, 9, 10, 25, 26, 27, 60]
+    df = spark.createDataFrame([(n,) for n in numbers], "n long")
+    expected = [(b, a) for a, b in zip(numbers, numbers[1:]) if b != a + 1]
+    assert sorted(rows(C.check_sequence(df, "n", bucket=F.floor(F.col("n") / 7)))) == expected
+    spans = spark.createDataFrame([(1, 5), (5, 9), (8, 12), (40, 41), (41, 41)], "a long, b long")
+    found = C.check_no_overlap(spans, "a", "b", bucket=F.floor(F.col("a") / 4))
+    assert sorted(rows(found)) == [(5, 9, 8), (41, 41, None)]
+    for check in (lambda: C.check_sequence(df, "n"), lambda: C.check_no_overlap(spans, "a", "b")):
+        with pytest.raises(ValueError, match="bucket"):
+            check()
 
 
 def test_check_no_overlap_gap_modes(spark):

@@ -64,20 +64,34 @@ def test_haversine_paris_amsterdam(spark):
 
 
 def test_url_parts(spark):
-    urls = [("https://www.google.co.uk?utm_source=google&utm_medium=cpc",),
-            ("android-app://m.facebook.com/",),
-            ("www.blog.google.uk/?q=x",),
-            ("http://example.com:8080/foo/bar/?x=1#frag",),
-            ("example.com",), ("example.com?utm_source=",), ("android-app://x/y?q",),
-            ("https://a.test/p#only-fragment",), (None,), ("",)]
-    ddl = "u string"
-    assert one(spark, ddl, urls, M.url_host("u")) == [
-        "www.google.co.uk", "m.facebook.com", "www.blog.google.uk", "example.com:8080",
-        "example.com", "example.com", "x", "a.test", None, ""]
-    assert one(spark, ddl, urls, M.url_path("u")) == [
-        "", "/m.facebook.com/", "", "foo/bar/", "", "", "/x/y", "p#only-fragment", None, ""]
-    assert one(spark, ddl, urls, M.url_parameter("u", "utm_source")) == [
-        "google", None, None, None, None, None, None, None, None, None]
+    """Host, path and campaign of each link, cut as plain text."""
+    cases = {
+        "https://join.gym.test?utm_source=poster&plan=plus": ("join.gym.test", "", "poster"),
+        "gym.test/spring/?utm_source=&a=1": ("gym.test", "spring/", None),
+        "http://gym.test:8443/a/b?utm_source=mail": ("gym.test:8443", "a/b", "mail"),
+        "android-app://gym.test/open?x": ("gym.test", "/gym.test/open", None),
+        "https://gym.test/club#hours": ("gym.test", "club#hours", None),
+        "": ("", "", None),
+        None: (None, None, None),
+    }
+    urls = [(u,) for u in cases]
+    for i, part in enumerate((M.url_host("u"), M.url_path("u"), M.url_parameter("u", "utm_source"))):
+        assert one(spark, "u string", urls, part) == [c[i] for c in cases.values()]
+
+
+def test_exact_parameter_ends_at_a_fragment(spark):
+    rows = [("https://fw.test/get?xbuild=1&build=751#notes",), ("fw.test?build=#notes",),
+            ("fw.test?build=7&channel=beta",)]
+    assert one(spark, "u string", rows, M.url_parameter("u", "build", exact=True)) == [
+        "751", None, "7"]
+
+
+def test_text_with_a_line_break_at_its_end_is_no_time_or_number(spark):
+    for parse, good in ((M.parse_event_time, "2025-03-01T00:00:00"),
+                        (M.parse_day_first_minutes, "01/03/2025 10:00")):
+        found = one(spark, "t string", [(good,), (good + "\n",)], parse("t"))
+        assert found[0] is not None and found[1] is None
+    assert one(spark, "t string", [("1,5",), ("1,5\n",)], M.decimal_text_to_double("t")) == [1.5, None]
 
 
 def test_url_parameter_text_and_exact_match(spark):

@@ -5,8 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from millrace.plans import sensors
 from millrace.plans.readings import READING_SCHEMA
+from millrace.plans.sensors import run_readings_quarantine, run_sensor_metrics_job
+from millrace.sources.files import json_export
+from millrace.sources.tables import Layers
 
 
 def brute_force(rows):
@@ -47,3 +52,19 @@ def test_landing_summary_matches_the_rule(spark, scratch):
     got = {r["hour_start"]: (r["files"], r["redelivered"], r["repeated_ids"], r["null_ids"])
            for r in sensors.landing_summary(spark, scratch).collect()}
     assert got == brute_force(rows)
+
+
+def test_jobs_with_nothing_valid_or_nothing_rejected_return_no_rows(spark, scratch):
+    """A load without a valid reading, and one whose readings are all clean."""
+    row = {"file_name": "log_1.json", "id": "1", "sensor_id": "S1", "timestamp": "2025-03-01T10:00:00",
+           "temperature": 999.9, "pressure": 14.4, "status": "OPERATIONAL",
+           "received_at": dt.datetime(2025, 3, 1, 10)}
+    df = spark.createDataFrame([row], READING_SCHEMA)
+    json_export(df, f"{scratch}/landing")
+    assert run_sensor_metrics_job(spark, f"{scratch}/landing", f"{scratch}/gold").count() == 0
+    df.withColumn("temperature", F.lit(20.0)).write.parquet(f"{scratch}/sensor_readings.parquet")
+    spark.createDataFrame([("S1",)], "sensor_id string").write.parquet(
+        f"{scratch}/sensor_registry.parquet")
+    layers = Layers(spark, f"{scratch}/lake")
+    assert run_readings_quarantine(spark, scratch, layers).count() == 0
+    assert layers.read("silver", "readings").count() == 1

@@ -60,42 +60,44 @@ def test_pivot_other_aggregates_and_comparators(spark):
     assert {r["k"]: r["over_10"] for r in out.collect()} == {1: 1, 2: 1}
 
 
-def test_deduplicate_highest_version_and_null_keys(spark):
-    df = spark.createDataFrame([(1, "click", 1), (1, "click", 2), (2, "view", 1),
-                                (None, "x", 1), (None, "y", 3)],
-                               "user_id int, event string, version int")
-    out = O.deduplicate(df, ["user_id"], [F.col("version").desc()])
-    assert sorted((r[0] or 0, r[2]) for r in out.collect()) == [(0, 3), (1, 2), (2, 1)]
-
-
-def test_top_values_filter_ties_and_null(spark):
-    rows = [("a", "left"), ("b", "right"), ("c", "left"), ("d", "right"), ("e", "left"),
-            ("f", "right"), ("g", "left"), (None, "left"), (None, "left"), ("a", "left")]
-    df = spark.createDataFrame(rows, "field string, condition string")
-    out = O.top_values(df, "field", where=F.col("condition") == "left")
-    assert [tuple(r) for r in out.collect()] == [
-        ("a", 2), (None, 2), ("c", 1), ("e", 1), ("g", 1)]
-    assert O.top_values(df, "field", max_records=1).collect()[0][0] == "a"
-
-
-def test_union_tables_first_seen_order_and_types(spark):
-    t1 = spark.createDataFrame([(1, "drew", "5"), (2, "bob", "pi"), (3, "alice", None)],
-                               "id int, name string, favorite_number string")
-    t2 = spark.createDataFrame([(4, "green", 7), (5, "blue", 2)],
-                               "id int, favorite_color string, Favorite_Number int")
-    out = O.union_tables({"t1": t1, "t2": t2})
-    assert out.columns == ["source_table", "id", "name", "favorite_number", "favorite_color"]
-    assert dict(out.dtypes)["favorite_number"] == "string"
-    rows = out.collect()
-    assert len(rows) == 5 and {r["favorite_number"] for r in rows if r["id"] == 4} == {"7"}
-    narrow = O.union_tables({"t1": t1, "t2": t2}, include=["ID"], source_column=None)
-    assert narrow.columns == ["id"]
-    filtered = O.union_tables({"t1": t1, "t2": t2}, where="id > 2")
-    assert filtered.count() == 3
+def test_deduplicate_keeps_heaviest_set_and_one_row_without_member(spark):
+    df = spark.createDataFrame([(7, "Leg Press", 80.0), (7, "Leg Press", 95.5), (8, "Cable Row", 40.0),
+                                (None, "Hip Thrust", 60.0), (None, "Leg Curl", 20.0)],
+                               "member int, machine string, weight_kg double")
+    out = O.deduplicate(df, ["member"], [F.col("weight_kg").desc()])
+    assert {(r["member"], r["weight_kg"]) for r in out.collect()} == {
+        (7, 95.5), (8, 40.0), (None, 60.0)}
+
+
+def test_top_values_rank_technicians_of_repairs(spark):
+    tickets = [("T-3", "repair")] * 3 + [(None, "repair")] * 3 + [("T-9", "cleaning")] * 5 + [
+        ("T-5", "repair"), ("T-1", "repair"), ("T-9", "repair"), ("T-9", "repair")]
+    df = spark.createDataFrame(tickets, "technician string, kind string")
+    repairs = O.top_values(df, "technician", where=F.col("kind") == "repair").collect()
+    assert [r[1] for r in repairs] == [3, 3, 2, 1, 1]
+    assert {r[0] for r in repairs[:2]} == {"T-3", None} and repairs[2][0] == "T-9"
+    assert [tuple(r) for r in O.top_values(df, "technician", max_records=1).collect()] == [("T-9", 7)]
+
+
+def test_union_tables_lines_up_columns_of_two_loggers(spark):
+    old = spark.createDataFrame([("L-1", "21,5", 40.0), ("L-2", None, 41.0)],
+                                "id string, temperature string, humidity double")
+    new = spark.createDataFrame([("a", 20.25, 14.4), ("b", 19.5, 14.5), ("c", 18.0, None)],
+                                "ID string, Temperature double, pressure double")
+    out = O.union_tables({"old": old, "new": new})
+    assert out.columns == ["source_table", "id", "temperature", "humidity", "pressure"]
+    assert dict(out.dtypes)["temperature"] == "string"
+    found = {r["id"]: r for r in out.collect()}
+    assert len(found) == 5
+    assert (found["a"]["source_table"], found["a"]["temperature"], found["a"]["humidity"]) == (
+        "new", "20.25", None)
+    assert O.union_tables({"old": old, "new": new}, include=["Id"], source_column=None).columns \
+        == ["id"]
+    assert O.union_tables({"old": old, "new": new}, where="temperature is null").count() == 1
     with pytest.raises(ValueError):
-        O.union_tables({"t1": t1}, include=["id"], exclude=["name"])
+        O.union_tables({"old": old}, include=["id"], exclude=["humidity"])
     with pytest.raises(ValueError):
-        O.union_tables({"t1": t1}, exclude=["id", "name", "favorite_number"])
+        O.union_tables({"old": old}, exclude=["id", "temperature", "humidity"])
 
 
 def test_attach_scalar_default_and_null_cell(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import math
 import os
@@ -173,13 +174,22 @@ def test_union_by_pattern_across_schemas(spark, scratch):
 
 
 def test_csv_with_byte_order_mark_keeps_header_and_values(spark, scratch):
-    os.makedirs(f"{scratch}/bom")
-    with open(f"{scratch}/bom/data.csv", "wb") as fh:
-        fh.write(b"\xef\xbb\xbfdate_value,float_value,int_value,string_value\n"
-                 b"2017-01-01 00:00:00,3,1,a\n")
-    typed = S.csv_typed_load(spark, f"{scratch}/bom", {
-        "date_value": "timestamp_ntz", "float_value": "double", "int_value": "int",
-        "string_value": "string"})
-    assert typed.columns == ["date_value", "float_value", "int_value", "string_value"]
-    assert tuple(typed.first()) == (dt.datetime(2017, 1, 1), 3.0, 1, "a")
-    assert S.csv_scan(spark, f"{scratch}/bom").columns[0] == "date_value"
+    with open(f"{scratch}/stock.csv", "wb") as file:
+        file.write("\ufeffmachine_code,max_load_lbs,last_service\nM-000000001,250,2025-02-28\n".encode())
+    typed = S.csv_typed_load(spark, f"{scratch}/stock.csv", {
+        "machine_code": "string", "max_load_lbs": "int", "last_service": "date"})
+    assert [tuple(r) for r in typed.collect()] == [("M-000000001", 250, dt.date(2025, 2, 28))]
+    assert S.csv_scan(spark, f"{scratch}/stock.csv").columns[0] == "machine_code"
+
+
+def test_csv_of_other_programs_loads_value_for_value(spark, scratch):
+    """Quotes, commas and line breaks inside fields, as Python's csv module writes them."""
+    rows = [["M-1", 'Atlas "Mk2", long'], ["M-2", "two\nlines"], ["M-3", 'ends in "'], ["M-4", "a\\b"]]
+    with open(f"{scratch}/stock.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([["machine_code", "model"], *rows])
+    types = {"machine_code": "string", "model": "string"}
+    for df in (S.csv_scan(spark, f"{scratch}/stock.csv"),
+               S.csv_typed_load(spark, f"{scratch}/stock.csv", types)):
+        assert sorted(map(list, df.collect())) == rows
+    S.csv_export(df, f"{scratch}/again")
+    assert sorted(map(list, S.csv_scan(spark, f"{scratch}/again").collect())) == rows

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from millrace.plans.readings import READING_SCHEMA
 from millrace.plans.workouts import daily_performance, stage_workouts
 from millrace.sources.files import json_export
+from millrace.streaming.sources import require_all_rows
 from millrace.streaming import (WORKOUT_SCHEMA, sensor_windows_so_far, start_readings_dedup_stream,
                                 start_sensor_metrics_stream, start_sensor_window_stream,
                                 start_workout_daily_stream)
@@ -18,15 +21,17 @@ def reading(file_name, rid, sensor, event, temp, received):
     return (file_name, rid, sensor, event, temp, 14.5, "OPERATIONAL", received)
 
 
-def land_and_run(spark, scratch, schema, batches, start, restart_after=1):
+def land_and_run(spark, scratch, schema, batches, start, restart_after=1, **options):
     """Land each batch as one file; run the job after ``restart_after`` batches, stop, land the
     rest and run again from the same checkpoint."""
     landing, out, checkpoint = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint"
     for i, rows in enumerate(batches):
         json_export(spark.createDataFrame(rows, schema).coalesce(1), landing, mode="append")
         if i + 1 == restart_after:
-            start(spark, landing, out, checkpoint).awaitTermination()
-    start(spark, landing, out, checkpoint).awaitTermination()
+            start(spark, landing, out, checkpoint, **options).awaitTermination()
+    query = start(spark, landing, out, checkpoint, **options)
+    query.awaitTermination()
+    require_all_rows(query)
     return out, checkpoint
 
 
@@ -74,7 +79,8 @@ def test_window_stream_drops_late_rows_and_keeps_open_windows(spark, scratch):
                [r for r in rows if day + dt.timedelta(hours=11) <= r[7] < day + dt.timedelta(hours=14)],
                [r for r in rows if r[7] >= day + dt.timedelta(hours=14)]]
     out, checkpoint = land_and_run(spark, scratch, READING_SCHEMA, batches,
-                                   start_sensor_window_stream, restart_after=2)
+                                   start_sensor_window_stream, restart_after=2,
+                               arrival_disorder="1 minute")
     got = {(r["sensor_id"], r["window_start"].hour): (r["readings"], r["avg_temp"], r["max_temp"])
            for r in sensor_windows_so_far(spark, out, checkpoint).collect()}
     assert got == {("S1", 10): (2, 20.0, 30.0), ("S1", 11): (1, 40.0, 40.0),
@@ -83,6 +89,27 @@ def test_window_stream_drops_late_rows_and_keeps_open_windows(spark, scratch):
     assert ("S2", 15) not in finished and ("S1", 10) in finished
 
 
+def test_files_hours_out_of_order_are_counted_across_a_restart(spark, scratch):
+    late = [reading(f"f{i}", str(i), "S1", f"2025-03-01T{h:02}:30:00", 20.0,
+                    dt.datetime(2025, 3, 1, h, 31)) for i, h in enumerate((20, 21, 9, 22, 8))]
+    batches = [late[:2], late[2:3], late[3:]]
+    out, checkpoint = land_and_run(spark, f"{scratch}/w", READING_SCHEMA, batches,
+                                   start_sensor_window_stream, files_per_batch=1)
+    windows = sensor_windows_so_far(spark, out, checkpoint).collect()
+    assert sorted(r["window_start"].hour for r in windows) == [8, 9, 20, 21, 22]
+    out, _ = land_and_run(spark, f"{scratch}/d", READING_SCHEMA, batches,
+                          start_readings_dedup_stream, files_per_batch=1)
+    assert spark.read.parquet(out).count() == 5
+
+
+def test_dropped_rows_are_an_error(spark, scratch):
+    rows = [reading(str(h), str(h), "S1", "x", 20.0, T0 + dt.timedelta(hours=h)) for h in (90, 99, 1)]
+    with pytest.raises(RuntimeError, match="1 rows came later"):
+        land_and_run(spark, scratch, READING_SCHEMA, [[r] for r in rows],
+                     start_readings_dedup_stream, restart_after=2, files_per_batch=1,
+                     arrival_disorder="1 minute")
+
+
 def test_metrics_stream_counts_each_row_once(spark, scratch):
     rows = [reading(f"f{i}", None if i == 3 else str(i), "S1" if i % 2 else "s1 ", "x",
                     float(i) if i != 4 else 999.9, T0 + dt.timedelta(minutes=i)) for i in range(8)]
