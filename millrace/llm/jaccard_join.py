@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from .tables import components, id_filter, may_contain, saved
 from .words import mix, ngram_hashes, slices, word_hashes
 
-SAMPLE = 32  # one document in so many is read to find widespread n-grams
-WIDESPREAD = 4  # documents of the sample
+SAMPLE = 8  # one document in so many is read to find widespread n-grams
+WIDESPREAD = 3  # documents of the sample
 TABLE = 1 << 24
 SKETCH = 128
 LARGEST_SMALL = 24
@@ -105,14 +105,21 @@ def _sketch(grams: np.ndarray) -> bytes:
     return out.tobytes()
 
 
+def _bits(sketch: bytes) -> tuple[int, int]:
+    """One bit of each division of a sketch, in two numbers."""
+    low, high = np.packbits(np.frombuffer(sketch, np.uint8) >> 1 & 1).view(np.int64)
+    return int(low), int(high)
+
+
 def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Rows (doc_id, size, low, high, keys, sketch); low and high identify equal sets."""
+    """Rows (doc_id, size, low, high, keys, sketch, bits); low and high identify equal sets."""
     common, sizes, length = _widespread(docs, n)
     boundary = choose_boundary(sizes, length, percent)
 
     def run(batches):
         for batch in slices(batches):
             sets = _sets(batch, n)
+            sketches = [_sketch(s) if len(s) else bytes(SKETCH) for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([int(s.sum(dtype=np.uint64).view(np.int64)) if len(s) else 0
@@ -121,11 +128,13 @@ def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                           for s in sets], pa.int64()),
                 pa.array([_keys(s, common, boundary, percent).view(np.int64) for s in sets],
                          pa.list_(pa.int64())),
-                pa.array([_sketch(s) if len(s) else b"" for s in sets], pa.binary())],
-                ["doc_id", "size", "low", "high", "keys", "sketch"])
+                pa.array(sketches, pa.binary()),
+                pa.array([_bits(s) for s in sketches], pa.list_(pa.int64()))],
+                ["doc_id", "size", "low", "high", "keys", "sketch", "bits"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, size long, low long, high long, keys array<long>, sketch binary")
+        run, "doc_id long, size long, low long, high long, keys array<long>, sketch binary, "
+        "bits array<long>")
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -216,9 +225,17 @@ def join_similar(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
         "key", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
         .filter("x < y").select("key")
-    placed = saved(placed.join(mixed, "key", "left_semi"), "placed")
-    one, two = (placed.toDF("key", x, f"size_{x}", f"component_{x}") for x in "ab")
-    rest = one.join(two, "key").filter((F.col("a") < F.col("b")) & fits
+    bits = firsts.select("doc_id", F.col("bits")[0].alias("low"), F.col("bits")[1].alias("high"))
+    placed = saved(placed.join(mixed, "key", "left_semi").join(bits, "doc_id").select(
+        "key", "doc_id", "size", "component", "low", "high"), "placed")
+    one, two = (placed.toDF("key", x, *[f"{c}_{x}" for c in placed.columns[2:]]) for x in "ab")
+    # A division's bit differs for half of the divisions in which two sets do; six standard
+    # deviations above what linked sets have, a pair is not worth a closer look
+    differing = (1 - percent / 100) / 2
+    near = F.bit_count(F.col("low_a").bitwiseXOR(F.col("low_b"))) + F.bit_count(
+        F.col("high_a").bitwiseXOR(F.col("high_b"))) <= int(
+        SKETCH * differing + 6 * (SKETCH * differing * (1 - differing)) ** 0.5)
+    rest = one.join(two, "key").filter((F.col("a") < F.col("b")) & fits & near
                                        & (F.col("component_a") != F.col("component_b"))) \
         .select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
     more = _verified(saved(_likely(rest, firsts, percent), "rest"), docs, n, percent)
