@@ -9,12 +9,14 @@ elements. The size at which one way takes over from the other is where it gets c
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 from math import ceil, comb
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import components, id_filter, may_contain, saved
@@ -24,6 +26,7 @@ SAMPLE = 8  # one document in so many is read to find widespread n-grams
 WIDESPREAD = 3  # documents of the sample
 TABLE = 1 << 24
 SKETCH = 128
+PARITY = 512
 LARGEST_SMALL = 24
 
 
@@ -105,10 +108,17 @@ def _sketch(grams: np.ndarray) -> bytes:
     return out.tobytes()
 
 
-def _bits(sketch: bytes) -> tuple[int, int]:
-    """One bit of each division of a sketch, in two numbers."""
-    low, high = np.packbits(np.frombuffer(sketch, np.uint8) >> 1 & 1).view(np.int64)
-    return int(low), int(high)
+def _bits(grams: np.ndarray, sketch: bytes) -> np.ndarray:
+    """Numbers that hold one bit of each division of a sketch, then 512 parities of the set.
+
+    A parity bit tells whether the set has an odd number of elements in one of 512 buckets. Each
+    element that only one of two sets has flips one bit, so the sets differ in at least as many
+    elements as in bits.
+    """
+    bucket = (mix(grams ^ np.uint64(0x2545F4914F6CDD1D)) >> np.uint64(55)).astype(np.int64)
+    odd = (np.bincount(bucket, minlength=PARITY) & 1).astype(np.uint8)
+    return np.packbits(np.concatenate([np.frombuffer(sketch, np.uint8) >> 1 & 1, odd])) \
+        .view(np.int64)
 
 
 def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -129,7 +139,8 @@ def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 pa.array([_keys(s, common, boundary, percent).view(np.int64) for s in sets],
                          pa.list_(pa.int64())),
                 pa.array(sketches, pa.binary()),
-                pa.array([_bits(s) for s in sketches], pa.list_(pa.int64()))],
+                pa.array([_bits(*x) for x in zip(sets, sketches, strict=True)],
+                         pa.list_(pa.int64()))],
                 ["doc_id", "size", "low", "high", "keys", "sketch", "bits"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
@@ -137,6 +148,24 @@ def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
         "bits array<long>")
 
 
+def _near(percent: int) -> Column:
+    """Whether the bits of two sets (bits_a, bits_b, size_a, size_b) leave room for a link.
+
+    Linked sets differ in no more parities than they may differ in elements, which is exact. A
+    division's bit differs for half of the divisions in which two sets do; six standard deviations
+    above what linked sets have, a pair is not worth a closer look.
+    """
+    def differing(first: int, last: int) -> Column:
+        return reduce(add, [F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i]))
+                            for i in range(first, last)])
+
+    words = SKETCH // 64
+    share = (1 - percent / 100) / 2
+    return (differing(words, words + PARITY // 64) * (100 + percent)
+            <= (F.col("size_a") + F.col("size_b")) * (100 - percent)) & (
+        differing(0, words) <= int(SKETCH * share + 6 * (SKETCH * share * (1 - share)) ** 0.5))
+
+
 def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) without those whose sketches rule out a link.
 
@@ -225,17 +254,11 @@ def join_similar(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
         "key", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
         .filter("x < y").select("key")
-    bits = firsts.select("doc_id", F.col("bits")[0].alias("low"), F.col("bits")[1].alias("high"))
-    placed = saved(placed.join(mixed, "key", "left_semi").join(bits, "doc_id").select(
-        "key", "doc_id", "size", "component", "low", "high"), "placed")
+    placed = saved(placed.join(mixed, "key", "left_semi").join(
+        firsts.select("doc_id", "bits"), "doc_id").select(
+        "key", "doc_id", "size", "component", "bits"), "placed")
     one, two = (placed.toDF("key", x, *[f"{c}_{x}" for c in placed.columns[2:]]) for x in "ab")
-    # A division's bit differs for half of the divisions in which two sets do; six standard
-    # deviations above what linked sets have, a pair is not worth a closer look
-    differing = (1 - percent / 100) / 2
-    near = F.bit_count(F.col("low_a").bitwiseXOR(F.col("low_b"))) + F.bit_count(
-        F.col("high_a").bitwiseXOR(F.col("high_b"))) <= int(
-        SKETCH * differing + 6 * (SKETCH * differing * (1 - differing)) ** 0.5)
-    rest = one.join(two, "key").filter((F.col("a") < F.col("b")) & fits & near
+    rest = one.join(two, "key").filter((F.col("a") < F.col("b")) & fits & _near(percent)
                                        & (F.col("component_a") != F.col("component_b"))) \
         .select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
     more = _verified(saved(_likely(rest, firsts, percent), "rest"), docs, n, percent)
