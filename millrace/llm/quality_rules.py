@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from .tables import saved
 
 WINDOW = 8
-# Quantiles of the chi-squared distribution with 4 degrees of freedom: median, and one in 10^4.
-MEDIAN_4, FAR_4 = 3.357, 23.5
+# Medians of the chi-squared distribution with 0 to 4 degrees of freedom.
+MEDIANS = [1.0, 0.455, 1.386, 2.366, 3.357]
+# Squared distance of an outlier: one in 10^6 by the chi-squared distribution with 4 degrees.
+FAR = 33.4
 SPACE = r"[ \x09-\x0D]+"
-# Smallest standard deviation taken for each feature, so that a feature which hardly varies in a
-# group does not turn small differences into outliers.
-LEAST_SPREAD = {"f0": 1.5, "f1": 0.1, "f2": 0.15, "f3": 0.15}
+# Least standard deviation, for features that do not vary among the ordinary documents of a group:
+# most have no symbols or repeats at all, so that a few are no outlier yet.
+LEAST_SPREAD = {"f0": 0.2, "f1": 0.1, "f2": 0.15, "f3": 0.15}
+STYLE_WORDS = 500  # from about this length on, word lengths differ by style more than by chance
 
 
 def _bind(value: Column, use) -> Column:
@@ -95,48 +98,82 @@ def _spread(rows: DataFrame, names: list[str]) -> DataFrame:
             stats = stats.withColumn(f"l_{i}_{j}", inner / F.col(f"d_{j}"))
         own = reduce(lambda a, k: a - F.col(f"l_{i}_{k}") ** 2 * F.col(f"d_{k}"), range(i),
                      F.col(f"c_{i}_{i}"))
-        stats = stats.withColumn(f"d_{i}", F.greatest(own, F.lit(LEAST_SPREAD[x] ** 2)))
-    return stats.select("pool", *[f"m_{x}" for x in names], *[f"d_{i}" for i in range(len(names))],
+        stats = stats.withColumn(f"v_{i}", own > LEAST_SPREAD[x] ** 2) \
+            .withColumn(f"d_{i}", F.greatest(own, F.lit(LEAST_SPREAD[x] ** 2)))
+    return stats.select("pool", *[f"m_{x}" for x in names],
+                        *[f"{c}_{i}" for c in "dv" for i in range(len(names))],
                         *[f"l_{i}_{j}" for i in range(len(names)) for j in range(i)])
 
 
 def _distance(rows: DataFrame, stats: DataFrame, names: list[str]) -> DataFrame:
-    """Add ``distance``, the squared Mahalanobis distance to the pool's centre."""
+    """Add ``distance``, the squared Mahalanobis distance to the pool's centre.
+
+    ``estimated`` is its part from the ``degrees`` features whose spread was estimated.
+    """
     rows = rows.join(stats, "pool")
-    total = F.lit(0.0)
+    total = estimated = F.lit(0.0)
     for i, x in enumerate(names):
         rest = reduce(lambda a, j: a - F.col(f"l_{i}_{j}") * F.col(f"z_{j}"), range(i),
                       F.col(x) - F.col(f"m_{x}"))
         rows = rows.withColumn(f"z_{i}", rest)
-        total = total + F.col(f"z_{i}") ** 2 / F.col(f"d_{i}")
-    return rows.withColumn("distance", total)
+        part = F.col(f"z_{i}") ** 2 / F.col(f"d_{i}")
+        total += part
+        estimated += F.when(F.col(f"v_{i}"), part).otherwise(0.0)
+    return rows.withColumns({"distance": total, "estimated": estimated, "degrees": reduce(
+        lambda a, i: a + F.col(f"v_{i}").cast("int"), range(len(names)), F.lit(0))})
 
 
 def robust_distances(rows: DataFrame, names: list[str], share: float = 0.5,
-                     steps: int = 3) -> DataFrame:
+                     steps: int = 3, far: float = FAR) -> DataFrame:
     """Rows with ``distance`` from the minimum-covariance-determinant centre of their ``pool``.
 
     Starts from all rows' medians and absolute deviations; every concentration step estimates
-    centre and covariance from the ``share`` of rows nearest to the last estimate. The covariance
-    is scaled so that the median distance is that of normally distributed rows.
+    centre and covariance from the ``share`` of rows nearest to the last estimate. The estimated
+    covariance is scaled so that the median distance is that of normally distributed rows. As half
+    of the rows say little about the tails, two more estimates are from all rows within ``far``.
     """
     columns = ["pool", *names]
-    middle = rows.groupBy("pool").agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"m_{x}")
-                                        for x in names])
-    near = rows.join(middle, "pool").withColumn("distance", reduce(
-        lambda a, x: a + F.abs(F.col(x) - F.col(f"m_{x}")) / LEAST_SPREAD[x], names, F.lit(0.0)))
+
+    def medians(of: DataFrame, prefix: str, value) -> DataFrame:
+        return of.groupBy("pool").agg(*[F.percentile_approx(value(x), 0.5, 1000).alias(
+            f"{prefix}_{x}") for x in names])
+
+    def away(x: str) -> Column:
+        return F.abs(F.col(x) - F.col(f"m_{x}"))
+
+    near = rows.join(saved(medians(rows, "m", F.col), "medians"), "pool")
+    near = near.join(saved(medians(near, "s", away), "deviations"), "pool").withColumn(
+        "distance", reduce(lambda a, x: a + away(x) / F.greatest(
+            F.col(f"s_{x}"), F.lit(LEAST_SPREAD[x])), names, F.lit(0.0)))
     for _ in range(steps):
         limit = near.groupBy("pool").agg(F.percentile_approx("distance", share, 1000)
                                          .alias("limit"))
         closest = near.join(limit, "pool").filter("distance <= limit").select(*columns)
         near = _distance(rows, saved(_spread(closest, names), "spread"), names)
+    usual = F.element_at(F.array(*map(F.lit, MEDIANS)), F.first("degrees") + 1)
     scale = saved(near.groupBy("pool").agg(F.greatest(F.lit(1.0), F.percentile_approx(
-        "distance", 0.5, 1000) / MEDIAN_4).alias("scale")), "scale")
-    return near.join(scale, "pool").withColumn("distance", F.col("distance") / F.col("scale"))
+        "estimated", 0.5, 1000) / usual).alias("scale")), "scale")
+    near = near.join(scale, "pool").withColumn("distance", F.col("distance") - F.col("estimated")
+                                               + F.col("estimated") / F.col("scale"))
+    for _ in range(2):
+        ordinary = near.filter(F.col("distance") <= far).select(*columns)
+        near = _distance(rows, saved(_spread(ordinary, names), "spread"), names)
+    return near
+
+
+def _steady_word_length(rows: DataFrame) -> DataFrame:
+    """Word length as its difference from the pool's median, in units of what chance allows.
+
+    The mean over few words varies more, so short documents would seem to be outliers.
+    """
+    middle = saved(rows.groupBy("pool").agg(F.percentile_approx("f1", 0.5, 1000).alias("middle")),
+                   "word_length")
+    return rows.join(middle, "pool").withColumn("f1", (F.col("f1") - F.col("middle")) / F.sqrt(
+        1 / F.col("n_words") + 1 / STYLE_WORDS)).drop("middle")
 
 
 def judge(docs: DataFrame, least_words: int = 20, most_repeated: int = 30,
-          least_documents: int = 200, far: float = FAR_4) -> DataFrame:
+          least_documents: int = 200, far: float = FAR) -> DataFrame:
     """Statistics and verdict of each document.
 
     ``base_failed``: under ``least_words`` words, or over ``most_repeated`` percent of them in
@@ -157,8 +194,9 @@ def judge(docs: DataFrame, least_words: int = 20, most_repeated: int = 30,
         .when(F.col("n_lang") >= least_documents, F.to_json(F.struct("l")))
         .otherwise("all").alias("pool"))
     usable = rows.filter("not base_failed")
-    judged = robust_distances(usable.join(pools, F.col("lang").eqNullSafe(F.col("l"))
-                                           & F.col("source").eqNullSafe(F.col("s"))), names)
+    pooled = usable.join(pools, F.col("lang").eqNullSafe(F.col("l"))
+                         & F.col("source").eqNullSafe(F.col("s")))
+    judged = robust_distances(_steady_word_length(pooled), names, far=far)
     output = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
               "base_failed"]
     return judged.select(*output, (F.col("distance") <= far).alias("kept"), "distance").unionByName(

@@ -38,6 +38,14 @@ def test_outliers_go_and_ordinary_documents_of_any_length_stay(spark):
     assert [rows[i]["base_failed"] for i in range(len(rows) - 3, len(rows))] == [True] * 3
 
 
+def test_each_group_decides_what_is_unusual(spark):
+    even = [prose(i, 90 + i % 21) for i in range(300)]
+    long_words = " ".join(f"{w}xx" for w in prose(2000, 300).split())
+    odd = [prose(2001, 6000), long_words]
+    kept = {r["doc_id"]: r["kept"] for r in judge(documents(spark, even + odd)).collect()}
+    assert [i for i, ok in sorted(kept.items()) if not ok] == [300, 301]
+
+
 def test_missing_groups_and_no_rows(spark):
     docs = documents(spark, [prose(i, 50) for i in range(4)]).selectExpr(
         "doc_id", "text", "string(null) lang", "if(doc_id = 1, 'b', null) source")
