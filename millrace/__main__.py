@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import catalog_tables, equipment, faults, quality, sensors, workouts
+from .plans import catalog_tables, equipment, faults, members, quality, sensors, sites, workouts
 from .session import get_session
 
 REPORTS = {
@@ -40,6 +40,9 @@ REPORTS = {
     "firmware_rollout": sensors.firmware_rollout,
     "sensor_feed_overlap": sensors.sensor_feed_overlap,
     "reading_fault_classifier": faults.reading_fault_classifier,
+    "sensor_fault_episodes": faults.sensor_fault_episodes,
+    "ticket_site_temperature": sites.ticket_site_temperature,
+    "site_climate": sites.site_climate_job,
     "service_status": equipment.machines_service_status,
     "stage_machines": equipment.staged_machines_view,
     "machines_service_lag": equipment.machines_service_lag,
@@ -48,6 +51,7 @@ REPORTS = {
     "maintenance_downtime": equipment.maintenance_downtime,
     "technician_weekly_load": equipment.technician_weekly_load,
     "machine_status_history": equipment.machine_status_history,
+    "ticket_kind_counts": equipment.ticket_kind_counts,
     "workout_job": workouts.workout_job,
     "stage_workouts": workouts.staged_workouts_view,
     "deduplicate_sets": workouts.deduplicate_sets,
@@ -60,6 +64,10 @@ REPORTS = {
     "member_cohort_activity": workouts.member_cohort_activity,
     "member_home_site_activity": workouts.member_home_site_activity,
     "signup_source_summary": workouts.signup_source_summary,
+    "training_sessions": members.training_sessions,
+    "machines_used_together": members.machines_used_together,
+    "member_segments": members.member_segments,
+    "member_churn": members.member_churn_job,
     "readings_tables_by_pattern": catalog_tables.readings_tables_by_pattern,
     "sensor_tables_by_prefix": catalog_tables.sensor_tables_by_prefix,
     "quality_report": quality.lab_quality_report,

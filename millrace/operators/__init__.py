@@ -4,19 +4,19 @@ from .columns import blank_to_null, select_except, unpivot
 from .enrich import (with_age_months, with_bucket, with_distance, with_load_time,
                      with_safe_difference, with_safe_ratio, with_safe_sum, with_set_metrics,
                      with_surrogate_key, with_url_host, with_url_parameter, with_url_path)
-from .intervals import covered_length, longest_runs
-from .ordered import (number_bucket, sort_key, time_bucket, with_next, with_previous,
-                      with_running_max_before)
-from .pivot import discover_values, pivot, pivot_columns
+from .intervals import covered_length, longest_runs, sessions
+from .ordered import (as_of_join, number_bucket, sort_key, time_bucket, with_next,
+                      with_previous, with_running_max_before)
+from .pivot import discover_values, pivot, pivot_columns, pivot_discovered
 from .rows import attach_scalar, column_values, deduplicate, order_rows, top_values
 from .union import union_tables
 
 __all__ = [
-    "attach_scalar", "blank_to_null", "covered_length", "deduplicate", "discover_values",
-    "longest_runs", "number_bucket", "order_rows", "pivot", "pivot_columns", "select_except",
-    "sort_key", "time_bucket", "top_values", "union_tables", "unpivot", "with_next",
-    "with_previous", "with_running_max_before", "column_values", "with_age_months",
-    "with_bucket", "with_distance", "with_load_time", "with_safe_difference", "with_safe_ratio",
-    "with_safe_sum", "with_set_metrics", "with_surrogate_key", "with_url_host",
-    "with_url_parameter", "with_url_path",
+    "as_of_join", "attach_scalar", "blank_to_null", "column_values", "covered_length",
+    "deduplicate", "discover_values", "longest_runs", "number_bucket", "order_rows", "pivot",
+    "pivot_columns", "pivot_discovered", "select_except", "sessions", "sort_key", "time_bucket",
+    "top_values", "union_tables", "unpivot", "with_age_months", "with_bucket", "with_distance",
+    "with_load_time", "with_next", "with_previous", "with_running_max_before",
+    "with_safe_difference", "with_safe_ratio", "with_safe_sum", "with_set_metrics",
+    "with_surrogate_key", "with_url_host", "with_url_parameter", "with_url_path",
 ]

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ordered import sort_key, with_running_max_before
+from ..functions.temporal import micros_between
+from .ordered import sort_key, time_bucket, with_running_max_before
 
 
 def covered_length(df: DataFrame, keys: Sequence[str], start: Column, end: Column,
@@ -44,3 +45,31 @@ def longest_runs(df: DataFrame, key: str, day: str) -> DataFrame:
             .agg(F.sum("__len").alias("days"), best.alias("__best"))
             .select(key, "days", (-F.col("__best.neg_len")).cast("int").alias("longest"),
                     F.col("__best.start").alias("run_start")))
+
+
+def sessions(df: DataFrame, key: str, time: str, counted: str, longest_break_minutes: int,
+             bucket_hours: int = 24) -> DataFrame:
+    """Cut each key's rows, in the order of ``time``, into sessions parted by longer breaks.
+
+    A break of exactly ``longest_break_minutes`` does not end a session. Returns ``key``,
+    ``session_start``, ``session_end``, ``rows`` and ``different``, the number of distinct
+    ``counted`` values. Rows are first cut within buckets of time; only the pieces, whose number
+    per key is bounded by the time they span, are then put together over the buckets' edges."""
+    def starts(before: Column, start: Column) -> Column:
+        return F.coalesce(micros_between(before, start) > longest_break_minutes * 60_000_000,
+                          F.lit(False)).cast("int")
+
+    rows = df.select(key, F.col(time).alias("__t"), F.col(counted).alias("__c"),
+                     time_bucket(F.col(time), bucket_hours).alias("__b"))
+    inside = Window.partitionBy(key, "__b").orderBy("__t")
+    pieces = rows.withColumn("__new", starts(F.lag("__t").over(inside), F.col("__t"))) \
+        .withColumn("__n", F.sum("__new").over(inside)).groupBy(key, "__b", "__n").agg(
+        F.min("__t").alias("__s"), F.max("__t").alias("__e"), F.count(F.lit(1)).alias("__rows"),
+        F.collect_set("__c").alias("__set"))
+    across = Window.partitionBy(key).orderBy("__s")
+    return pieces.withColumn("__new", starts(F.lag("__e").over(across), F.col("__s"))) \
+        .withColumn("__n", F.sum("__new").over(across)).groupBy(key, "__n").agg(
+        F.min("__s").alias("session_start"), F.max("__e").alias("session_end"),
+        F.sum("__rows").alias("rows"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("__set")))).cast("long")
+        .alias("different")).drop("__n")

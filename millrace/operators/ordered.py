@@ -16,10 +16,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ..functions.temporal import micros_since_epoch
+from ..functions.temporal import micros_between, micros_since_epoch
 
 # Bucket for rows whose leading sort value is NULL; they sort first, as NULLs do ascending.
 _NULL_BUCKET = -(2 ** 62)
@@ -48,69 +48,95 @@ def number_bucket(value: Column, width: int) -> Column:
     return F.floor(value / F.lit(width)).cast("long")
 
 
-def _prepare(df: DataFrame, order: Column, bucket: Column) -> DataFrame:
-    return df.withColumn("__ord", order).withColumn(
-        "__bkt", F.coalesce(bucket.cast("long"), F.lit(_NULL_BUCKET)))
+def _prepare(df: DataFrame, keys: Sequence[str], order: Column, bucket: Column) -> DataFrame:
+    """Add the key as one struct, which is never NULL itself, so that windows, aggregates and joins
+    share one partitioning and NULL keys still meet."""
+    return df.withColumns({"__key": F.struct(*keys) if keys else F.struct(F.lit(0)), "__ord": order,
+                           "__bkt": F.coalesce(bucket.cast("long"), F.lit(_NULL_BUCKET))})
 
 
-def _join_buckets(df: DataFrame, per_bucket: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cond = df["__bkt"] == per_bucket["__b_bkt"]
-    for k in keys:
-        cond = cond & df[k].eqNullSafe(per_bucket[f"__b_{k}"])
-    return df.join(per_bucket, cond, "left").drop(*[f"__b_{k}" for k in keys], "__b_bkt")
+def _in_bucket() -> WindowSpec:
+    return Window.partitionBy("__key", "__bkt").orderBy("__ord")
 
 
-def _bucket_table(grouped: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return grouped.select(*[F.col(k).alias(f"__b_{k}") for k in keys],
-                          F.col("__bkt").alias("__b_bkt"), *[c for c in grouped.columns
-                                                              if c not in (*keys, "__bkt")])
+def _finish(rows: DataFrame, per_bucket: DataFrame, name: str, merged: Column) -> DataFrame:
+    """Join each bucket's value from outside (``__edge``) to its rows and merge it with ``__in``."""
+    return rows.join(per_bucket, ["__key", "__bkt"], "left").withColumn(name, merged).drop(
+        "__key", "__ord", "__bkt", "__in", "__edge")
 
 
 def with_next(df: DataFrame, keys: Sequence[str], order: Column, value: Column, bucket: Column,
               name: str) -> DataFrame:
     """Add ``name``: a struct (``v``: the next row's ``value``) for the following row in
     ``order`` within the key, NULL for the key's last row."""
-    rows = _prepare(df, order, bucket)
-    w = Window.partitionBy(*keys, "__bkt").orderBy("__ord")
     item = F.struct(value.alias("v"))
-    rows = rows.withColumn("__in", F.lead(item).over(w))
-    firsts = rows.groupBy(*keys, "__bkt").agg(
-        F.min(F.struct(F.col("__ord").alias("o"), item.alias("i"))).getField("i").alias("__first"))
-    wb = Window.partitionBy(*keys).orderBy("__bkt")
-    after = firsts.select(*keys, "__bkt", F.lead("__first").over(wb).alias("__after"))
-    joined = _join_buckets(rows, _bucket_table(after, keys), keys)
-    return joined.withColumn(name, F.coalesce(F.col("__in"), F.col("__after"))).drop(
-        "__ord", "__bkt", "__in", "__after")
+    rows = _prepare(df, keys, order, bucket)
+    firsts = rows.groupBy("__key", "__bkt").agg(F.min_by(item, "__ord").alias("__first"))
+    buckets = Window.partitionBy("__key").orderBy("__bkt")
+    after = firsts.select("__key", "__bkt", F.lead("__first").over(buckets).alias("__edge"))
+    return _finish(rows.withColumn("__in", F.lead(item).over(_in_bucket())), after, name,
+                   F.coalesce("__in", "__edge"))
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Column, value: Column,
                   bucket: Column, name: str) -> DataFrame:
     """Add ``name``: a struct (``v``: the previous row's ``value``) for the preceding row in
     ``order`` within the key, NULL for the key's first row."""
-    rows = _prepare(df, order, bucket)
-    w = Window.partitionBy(*keys, "__bkt").orderBy("__ord")
     item = F.struct(value.alias("v"))
-    rows = rows.withColumn("__in", F.lag(item).over(w))
-    lasts = rows.groupBy(*keys, "__bkt").agg(
-        F.max(F.struct(F.col("__ord").alias("o"), item.alias("i"))).getField("i").alias("__last"))
-    wb = Window.partitionBy(*keys).orderBy("__bkt")
-    before = lasts.select(*keys, "__bkt", F.lag("__last").over(wb).alias("__before"))
-    joined = _join_buckets(rows, _bucket_table(before, keys), keys)
-    return joined.withColumn(name, F.coalesce(F.col("__in"), F.col("__before"))).drop(
-        "__ord", "__bkt", "__in", "__before")
+    rows = _prepare(df, keys, order, bucket)
+    lasts = rows.groupBy("__key", "__bkt").agg(F.max_by(item, "__ord").alias("__last"))
+    buckets = Window.partitionBy("__key").orderBy("__bkt")
+    before = lasts.select("__key", "__bkt", F.lag("__last").over(buckets).alias("__edge"))
+    return _finish(rows.withColumn("__in", F.lag(item).over(_in_bucket())), before, name,
+                   F.coalesce("__in", "__edge"))
 
 
 def with_running_max_before(df: DataFrame, keys: Sequence[str], order: Column, value: Column,
                             bucket: Column, name: str) -> DataFrame:
     """Add ``name``: the maximum of ``value`` over all rows before this one in ``order`` within
     the key (NULL for the first row)."""
-    rows = _prepare(df, order, bucket)
-    w = Window.partitionBy(*keys, "__bkt").orderBy("__ord").rowsBetween(
+    rows = _prepare(df, keys, order, bucket)
+    peaks = rows.groupBy("__key", "__bkt").agg(F.max(value).alias("__peak"))
+    buckets = Window.partitionBy("__key").orderBy("__bkt").rowsBetween(
         Window.unboundedPreceding, -1)
-    rows = rows.withColumn("__in", F.max(value).over(w))
-    peaks = rows.groupBy(*keys, "__bkt").agg(F.max(value).alias("__peak"))
-    wb = Window.partitionBy(*keys).orderBy("__bkt").rowsBetween(Window.unboundedPreceding, -1)
-    before = peaks.select(*keys, "__bkt", F.max("__peak").over(wb).alias("__before"))
-    joined = _join_buckets(rows, _bucket_table(before, keys), keys)
-    return joined.withColumn(name, F.greatest(F.col("__in"), F.col("__before"))).drop(
-        "__ord", "__bkt", "__in", "__before")
+    before = peaks.select("__key", "__bkt", F.max("__peak").over(buckets).alias("__edge"))
+    inside = F.max(value).over(_in_bucket().rowsBetween(Window.unboundedPreceding, -1))
+    return _finish(rows.withColumn("__in", inside), before, name, F.greatest("__in", "__edge"))
+
+
+def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str,
+               right_time: str, within_hours: float, prefer: Sequence[str] = (),
+               bucket_hours: int = 1) -> DataFrame:
+    """Add to every left row the last right row of the same key at or before its time.
+
+    ``right`` has the key columns and others that ``left`` lacks; these are NULL where no right row
+    is at most ``within_hours`` old. Of right rows of one time, the one with the smallest ``prefer``
+    columns counts. Every left row stays once; NULL keys and times find nothing.
+
+    Both sides meet in windows of ``bucket_hours``, so a key with most of the rows is many tasks;
+    what a window needs from earlier ones is one row per key and window."""
+    found = [c for c in right.columns if c not in keys]
+    usable = right.where(F.col(right_time).isNotNull())
+    for key in keys:
+        usable = usable.where(F.col(key).isNotNull())
+    order = F.struct((-micros_since_epoch(right_time)).alias("age"), *prefer)
+    rights = usable.select(F.struct(*keys).alias("__key"), F.col(right_time).alias("__time"),
+                           order.alias("__tie"), F.struct(*found).alias("__found"))
+    lefts = left.select(F.struct(*keys).alias("__key"), F.col(left_time).alias("__time"),
+                        F.struct(*left.columns).alias("__row"))
+    both = rights.unionByName(lefts, allowMissingColumns=True).withColumn(
+        "__bkt", F.coalesce(time_bucket(F.col("__time"), bucket_hours), F.lit(_NULL_BUCKET)))
+    # At one time right rows come first, the preferred one last of them.
+    inside = Window.partitionBy("__key", "__bkt").orderBy(
+        "__time", F.col("__row").isNotNull(), F.col("__tie").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    buckets = Window.partitionBy("__key").orderBy("__bkt").rowsBetween(
+        Window.unboundedPreceding, -1)
+    before = both.groupBy("__key", "__bkt").agg(F.min_by("__found", "__tie").alias("__last")) \
+        .select("__key", "__bkt", F.last("__last", ignorenulls=True).over(buckets).alias("__edge"))
+    rows = both.withColumn("__in", F.last("__found", ignorenulls=True).over(inside)) \
+        .where(F.col("__row").isNotNull()).join(before, ["__key", "__bkt"], "left") \
+        .select("__row", F.coalesce("__in", "__edge").alias("__found"))
+    age = micros_between(F.col("__found")[right_time], F.col("__row")[left_time])
+    near = age <= F.lit(int(within_hours * 3_600_000_000))
+    return rows.select("__row.*", *[F.when(near, F.col("__found")[c]).alias(c) for c in found])

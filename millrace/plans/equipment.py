@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from ..functions.arithmetic import safe_difference, safe_ratio, safe_sum
 from ..functions.temporal import hours_between, micros_since_epoch, months_since, \
     ntz_literal, week_start
-from ..operators.columns import blank_to_null, select_except
+from ..operators.columns import blank_to_null, select_except, unpivot
 from ..operators.intervals import covered_length
 from ..operators.ordered import time_bucket
+from ..operators.pivot import pivot_discovered
 from ..operators.rows import attach_scalar
+from ..session import work_dir
 from ..sources.catalog import publish_view
 from ..sources.files import csv_scan, csv_typed_load
 from ..sources.tables import Layers, read_table
@@ -230,3 +232,19 @@ def machine_status_history(spark: SparkSession, data_dir: str,
     return joined.select("machine_code", "status", "open_tickets", "open_repairs",
                          "oldest_open_at", F.coalesce(under_repair, F.lit(False))
                          .alias("active_under_repair"))
+
+
+def run_ticket_kinds_job(spark: SparkSession, tickets: DataFrame, layers: Layers) -> DataFrame:
+    """Rebuild the gold table ``tickets_by_kind``: one row per technician and one column per ticket
+    kind found in the data, upper and lower case and outer spaces aside. Returns the table."""
+    kinds = tickets.select("technician", F.lower(F.trim("kind")).alias("kind"))
+    return layers.overwrite(pivot_discovered(kinds, "technician", "kind", "n_"),
+                            "gold", "tickets_by_kind")
+
+
+def ticket_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the table of tickets by technician and kind: one row per cell, zeros included."""
+    layers = Layers(spark, work_dir(spark, "tickets_by_kind"))
+    table = run_ticket_kinds_job(spark, read_table(spark, data_dir, "maintenance_log"), layers)
+    return unpivot(table, cast_to="bigint", exclude=["technician"], field_name="column_name",
+                   value_name="tickets")

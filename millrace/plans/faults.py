@@ -1,4 +1,5 @@
-"""A fault classifier for landed readings, trained on the device status with Spark ML.
+"""Sensor faults: unbroken episodes of bad readings, and a fault classifier for landed readings,
+trained on the device status with Spark ML.
 
 Training and scoring are distributed: tree statistics are aggregated across partitions, and
 scoring is a per-row transform. Only the fitted model (a few kilobytes) reaches the driver."""
@@ -12,10 +13,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.ordered import sort_key, time_bucket, with_running_max_before
 from ..session import work_dir
 from ..sources.tables import read_table
-from .readings import FAULT_STATUS, OK_STATUS, TEMPERATURE_HIGH, TEMPERATURE_LOW, \
-    normalised_status
+from .readings import FAULT_STATUS, OK_STATUS, TEMPERATURE_HIGH, TEMPERATURE_LOW, latest_per_id, \
+    normalised_status, valid_temperature, with_event_time
 
 FEATURES = ("temp_missing", "temp_nan", "temp_value", "temp_out_of_range", "pressure_missing",
             "pressure_value")
@@ -82,3 +84,31 @@ def reading_fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier job with its model saved in a fresh folder of the shared work area."""
     model_path = work_dir(spark, "reading_fault_classifier") + "/model"
     return run_fault_classifier(spark, read_table(spark, data_dir, "sensor_readings"), model_path)
+
+
+def fault_episodes(readings: DataFrame, bucket_hours: int = 24) -> DataFrame:
+    """Runs of bad temperatures per sensor, from readings (id, sensor, event_time, temperature).
+
+    All bad readings between two good ones have the same last good reading before them, and so has
+    the good one that ends their run. One running maximum per sensor finds it, computed within
+    buckets of time, and a plain aggregation does the rest, so a sensor with most of the readings
+    is many tasks."""
+    at = F.struct("event_time", "id")
+    good = valid_temperature()
+    rows = with_running_max_before(
+        readings, ["sensor"], sort_key(F.col("event_time"), F.col("id")), F.when(good, at),
+        time_bucket(F.col("event_time"), bucket_hours), "last_good")
+    first = F.min(F.when(~good, at))
+    return rows.groupBy("sensor", "last_good").agg(
+        first["id"].alias("first_id"), first["event_time"].alias("started_at"),
+        F.max(F.when(~good, F.col("event_time"))).alias("last_bad_at"),
+        F.count_if(~good).alias("bad_readings"),
+        F.min(F.when(good, F.col("event_time"))).alias("recovered_at")) \
+        .where(F.col("bad_readings") > 0).drop("last_good")
+
+
+def sensor_fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's unbroken runs of bad temperatures: start, last bad reading, length, recovery."""
+    readings = with_event_time(latest_per_id(read_table(spark, data_dir, "sensor_readings")))
+    return fault_episodes(readings.where(F.col("event_time").isNotNull()).select(
+        "id", F.upper(F.trim("sensor_id")).alias("sensor"), "event_time", "temperature"))
