@@ -32,13 +32,17 @@ CLOSES = {
 }
 SCOPE = frozenset("table ul ol dl select body html".split())
 
+# A tag ends before the next one begins, so that each is read once, closed or not.
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|"
-    r"<(/?)([a-zA-Z][^\s/>]*)((?>\"[^\"]*\"|'[^']*'|[^\"'>])*+)>", re.S)
+    r"<!--.*?(?:-->|\Z)|<[!?][^<>]*+>|"
+    r"<(/?)([a-zA-Z][^\s/<>]*+)((?>\"[^\"]*\"|'[^']*'|[^\"'<>])*+)>", re.S)
 _ATTRIBUTE = re.compile(r"(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?",
                         re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+")
 
+# Blocks nested deeper than this are read as part of the block around them, as browsers do.
+DEEPEST = 256
+
 
 class Element:
     """A block element: its label, whether it is off the article, and its texts and blocks."""
@@ -72,23 +76,47 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
     return label, off
 
 
+class _Open:
+    """Open elements: the block that takes their text, and whether they are inside an article.
+
+    The places of each name are kept as well, so no search runs through a deeply nested page."""
+
+    def __init__(self, root: Element):
+        self.stack: list[tuple[str, Element, bool, int]] = [("", root, False, 1)]
+        self.places: dict[str, list[int]] = {}
+
+    def push(self, name: str, block: Element, in_article: bool, depth: int) -> None:
+        self.places.setdefault(name, []).append(len(self.stack))
+        self.stack.append((name, block, in_article, depth))
+
+    def last(self, names: frozenset[str] | set[str]) -> int:
+        """Place of the innermost open element with one of the names, 0 without any."""
+        return max((self.places[name][-1] for name in names if self.places.get(name)), default=0)
+
+    def close(self, place: int) -> None:
+        while len(self.stack) > place:
+            self.places[self.stack.pop()[0]].pop()
+
+
 def parse(html: str) -> Element:
     """The tree of block elements. Never fails: unknown or unclosed tags are taken as they come."""
     root = Element("html")
-    # Open elements: (tag, block that takes the text, whether inside an article)
-    stack: list[tuple[str, Element, bool]] = [("", root, False)]
-    at, links, end = 0, 0, len(html)
+    open_ = _Open(root)
+    at, end = 0, len(html)
+    texts: dict[int, list[str]] = {}  # text that still grows, by block
+
+    def join(block: Element) -> None:
+        if id(block) in texts:
+            block.parts.append("".join(texts.pop(id(block))))
+
     while at < end:
         tag = _TAG.search(html, at)
         text = html[at:tag.start() if tag else end]
+        _, block, in_article, depth = open_.stack[-1]
         if text:
-            block = stack[-1][1]
             text = unescape(text) if "&" in text else text
-            if block.parts and isinstance(block.parts[-1], str):
-                block.parts[-1] += text
-            else:
-                block.parts.append(text)
-            if links:
+            texts.setdefault(id(block), []).append(text)
+            if open_.places.get("a"):
                 block.linked += len(text)
         if not tag:
             break
@@ -98,31 +126,28 @@ def parse(html: str) -> Element:
             continue
         name = name.lower()
         if closing:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == name:
-                    links -= sum(x[0] == "a" for x in stack[i:])
-                    del stack[i:]
-                    break
+            place = open_.last({name})
+            if place:
+                join(block)
+                open_.close(place)
             continue
         ended = CLOSES.get(name) or ({"p"} if name not in INLINE and name not in VOID else ())
-        for i in range(len(stack) - 1, 0, -1) if ended else ():
-            if stack[i][0] in ended:
-                links -= sum(x[0] == "a" for x in stack[i:])
-                del stack[i:]
-                break
-            if stack[i][0] in SCOPE:
-                break
-        _, block, in_article = stack[-1]
+        place = open_.last(ended) if ended else 0
+        if place > open_.last(SCOPE):
+            join(block)
+            open_.close(place)
+            _, block, in_article, depth = open_.stack[-1]
         if name in INLINE:
             if name not in VOID:
                 _, off = _describe(name, attributes, in_article)
                 if off:  # an inline advert or notice is kept apart like a block
+                    join(block)
                     inner = Element(name, off=True)
                     block.parts.append(inner)
                     block = inner
-                stack.append((name, block, in_article))
-                links += name == "a"
+                open_.push(name, block, in_article, depth)
             continue
+        join(block)
         label, off = _describe(name, attributes, in_article)
         element = Element(name, label, off)
         block.parts.append(element)
@@ -132,5 +157,8 @@ def parse(html: str) -> Element:
             if name == "textarea" or not close:
                 continue
         elif name not in VOID and not attributes.endswith("/"):
-            stack.append((name, element, in_article or name in ("article", "main")))
+            inner = element if off or depth < DEEPEST else block
+            open_.push(name, inner, in_article or name in ("article", "main"), depth + 1)
+    for _, block, _, _ in open_.stack:
+        join(block)
     return root

@@ -138,8 +138,8 @@ def article_place(root: Place) -> Place:
     place = root
     while True:
         inner = [kid for kid in place.kids if 2 * kid.mass > place.mass
-                 and kid.label.split(".")[0] in ("body", "div", "section", "table", "tbody", "tr",
-                                                 "td", "center")]
+                 and kid.label.split(".")[0] in ("html", "body", "div", "section", "table", "tbody",
+                                                 "tr", "td", "center")]
         if not inner or any(kid.label[:2] in ("h1", "h2") for kid in place.kids):
             return place
         place = inner[0]

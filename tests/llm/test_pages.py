@@ -47,3 +47,13 @@ def test_broken_markup_never_fails():
     for html in ("<", "<p", "<!--", "</p></div>", "<script>", "<a href='x>y", "&#xFFFFFFF;", "<p/>"):
         parse(html)
         page_text(html, None)
+
+
+def test_extreme_pages_are_read_whole():
+    """Deep nesting and tags that never end, made up to be as bad as they can be."""
+    deep = "".join(f"<div>t{i} " for i in range(100_000)) + "</div>" * 100_000 + "end"
+    assert page_text(f"<html><body><article>{deep}", None).split() == [
+        *(f"t{i}" for i in range(100_000)), "end"]
+    assert page_text("<a" * 500_000, None) == "<a" * 500_000
+    assert page_text("<p>" * 300_000 + "x", None) == "x"
+    assert len(page_text("<p><table>" + "<div>x" * 100_000, None).split()) == 100_000
