@@ -23,6 +23,11 @@ PART_CHARS = 1 << 16
 # may be cut before such a space without changing its tokens.
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
+# A long run of white space is too deep for the pattern's look-ahead. All of it but the last
+# character is one match, or all of it at the end of a text.
+_LONG_BLANK = re.compile(
+    r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
+
 
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes, pattern: str):
@@ -30,7 +35,8 @@ def _encoding(ranks: bytes, pattern: str):
 
     table = {base64.b64decode(token): int(rank)
              for token, rank in (line.split() for line in ranks.splitlines() if line)}
-    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+    return [tiktoken.Encoding("local", pat_str=own, mergeable_ranks=table, special_tokens={})
+            for own in (pattern, r"(?s:.+)")]
 
 
 def text_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
@@ -45,6 +51,20 @@ def text_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def text_ids(text: str, coder, whole) -> list[int]:
+    """Ids of a text of any length; ``whole`` encodes a text as a single match of the pattern."""
+    ids, start = [], 0
+    for blank in _LONG_BLANK.finditer(text):
+        stop = blank.end() - (blank.end() < len(text))
+        for part in text_parts(text[start:blank.start()]):
+            ids += coder.encode_ordinary(part)
+        ids += whole.encode_ordinary(text[blank.start():stop])
+        start = stop
+    for part in text_parts(text[start:]):
+        ids += coder.encode_ordinary(part)
+    return ids
+
+
 def encode(df: DataFrame, rank_file: str, text: str = "text", key: str = "doc_id",
            pattern: str = PATTERN) -> DataFrame:
     """One row (key, ids array<int>) per input row, in no order.
@@ -56,10 +76,9 @@ def encode(df: DataFrame, rank_file: str, text: str = "text", key: str = "doc_id
         ranks = file.read()
 
     def run(batches):
-        coder = _encoding(ranks, pattern)
+        coders = _encoding(ranks, pattern)
         for batch in slices(batches, "text"):
-            ids = [[i for part in text_parts(value) for i in coder.encode_ordinary(part)]
-                   for value in text_column(batch["text"]).to_pylist()]
+            ids = [text_ids(value, *coders) for value in text_column(batch["text"]).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch[key], pa.array(ids, pa.list_(pa.int32()))], [key, "ids"])
 
@@ -77,7 +96,7 @@ def decode(df: DataFrame, rank_file: str, key: str = "doc_id",
         ranks = file.read()
 
     def run(batches):
-        coder = _encoding(ranks, pattern)
+        coder, _ = _encoding(ranks, pattern)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)

@@ -25,7 +25,7 @@ def test_ids_are_those_of_the_whole_text_and_decode_to_it(spark):
     rows = byte_bpe.decode(byte_bpe.encode(documents(spark, texts, ids="clash"), path),
                            path).collect()
     with open(path, "rb") as file:
-        coder = byte_bpe._encoding(file.read(), byte_bpe.PATTERN)
+        coder, _ = byte_bpe._encoding(file.read(), byte_bpe.PATTERN)
     assert len(rows) == len(texts)
     for row in rows:
         text = texts[row["doc_id"]] or ""
@@ -76,3 +76,13 @@ def test_an_empty_table_packs_to_nothing(spark):
 def test_checksums_are_of_little_endian_ids(spark):
     row = packing.pack_documents(documents(spark, [None])).first()
     assert (row["length"], row["ids_crc32"]) == (1, zlib.crc32(b"\0\0\0\0"))
+
+
+def test_white_space_of_any_length():
+    with open(f"{os.environ['TOKENIZER_DIR']}/{byte_bpe.RANK_FILE}", "rb") as file:
+        coders = byte_bpe._encoding(file.read(), byte_bpe.PATTERN)
+    for text in ("a" + " " * 5000 + "b", "a" + "\n" * 5000 + "b", " " * 5000, "\r\n" * 4000 + " x",
+                 "a 　" + "\t " * 4000 + "b c  " + " " * 6000 + "."):
+        assert byte_bpe.text_ids(text, *coders) == coders[0].encode_ordinary(text)
+    ids = byte_bpe.text_ids(" " * 10_000_000 + "x", *coders)
+    assert coders[0].decode_bytes(ids) == b" " * 10_000_000 + b"x"
