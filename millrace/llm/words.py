@@ -46,6 +46,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # Idle worker processes stay beside the executor; what this task no longer needs goes back.
+    pa.default_memory_pool().release_unused()
 
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
