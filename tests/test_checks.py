@@ -75,15 +75,17 @@ def test_group_checks(spark):
                                "g string, v int")
     assert {tuple(r) for r in C.check_has_value(df, "v", ["g"]).collect()} == {(None, 0), ("x", 0)}
     assert rows(C.check_has_value(spark.createDataFrame([], "v int"), "v")) == [(0,)]
-    consts = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 1), ("b", 1), ("c", None)],
-                                   "g string, v int")
-    assert rows(C.check_not_constant(consts, "v", ["g"])) == [("b", 1)]
-    fill = spark.createDataFrame([(i, i if i < 5 else None, i if i < 9 else None) for i in range(10)],
-                                 "i int, point_5 int, point_9 int")
-    assert C.check_fill_rate(fill, "point_5", 0.5, 0.5).count() == 0
-    assert C.check_fill_rate(fill, "point_9", 0.9).count() == 0
-    assert C.check_fill_rate(fill, "point_9", 0.95).count() == 1
-    assert C.check_fill_rate(spark.createDataFrame([], "v int"), "v", 0.5).count() == 0
+    gauges = spark.createDataFrame([("stuck", 14.5), ("stuck", 14.5), ("stuck", None), ("live", 14.5),
+                                    ("live", 14.6), ("dead", None)], "gauge string, psi double")
+    assert rows(C.check_not_constant(gauges, "psi", ["gauge"])) == [("stuck", 1)]
+    # three of four repairs have a price, no cleaning has one
+    tickets = spark.createDataFrame([("repair", 80.0), ("repair", 12.5), ("repair", 9.0),
+                                     ("repair", None), ("cleaning", None)], "kind string, cost double")
+    for least, most, failing in ((0.75, 1, {"cleaning"}), (0.76, 1, {"cleaning", "repair"}),
+                                 (0, 0.74, {"repair"}), (0, 0.75, set())):
+        found = C.check_fill_rate(tickets, "cost", least, most, group_by=["kind"]).collect()
+        assert {r["kind"] for r in found} == failing
+    assert C.check_fill_rate(tickets.limit(0), "cost", 0.5).count() == 0
 
 
 def test_check_freshness_ignoring_time(spark):
@@ -117,21 +119,22 @@ def test_checks_of_a_whole_table_equal_a_plain_order(spark):
             check()
 
 
-def test_check_no_overlap_gap_modes(spark):
-    df = spark.createDataFrame(
-        [(1, dt.date(2016, 1, 1), dt.date(2016, 2, 1)), (1, dt.date(2016, 2, 2), dt.date(2016, 3, 1)),
-         (1, dt.date(2016, 3, 5), dt.date(9999, 12, 31)), (2, dt.date(2016, 1, 1), dt.date(2016, 2, 1))],
-        "subscription_id int, valid_from date, valid_to date")
-    for gaps, expected in (("allowed", 0), ("required", 0), ("not_allowed", 2)):
-        got = C.check_no_overlap(df, "valid_from", "valid_to", ["subscription_id"], gaps=gaps)
-        assert got.count() == expected
-    bad = spark.createDataFrame(
-        [(1, 1, 5), (1, 4, 8), (1, 9, 9), (1, 10, None), (1, 12, 13)], "k int, lo int, hi int")
-    failing = C.check_no_overlap(bad, "lo", "hi", ["k"])
-    assert sorted(r["lo"] for r in failing.collect()) == [1, 9, 10]
-    assert C.check_no_overlap(bad, "lo", "hi", ["k"], zero_length_range_allowed=True).count() == 2
+def test_visits_may_touch_part_or_overlap(spark):
+    """Hours of a technician's visits: two that touch, then a pause, then two that overlap."""
+    visits = spark.createDataFrame(
+        [("touch", 8, 9), ("touch", 9, 11), ("pause", 8, 9), ("pause", 10, 11), ("overlap", 8, 10),
+         ("overlap", 9, 11), ("empty", 8, 8), ("open", 8, None)], "day string, start int, stop int")
+
+    def failing(**options) -> set[str]:
+        return {r["day"] for r in C.check_no_overlap(visits, "start", "stop", ["day"], **options)
+                .collect()}
+
+    assert failing() == {"overlap", "empty", "open"}
+    assert failing(gaps="not_allowed") == {"pause", "overlap", "empty", "open"}
+    assert failing(gaps="required") == {"touch", "overlap", "empty", "open"}
+    assert failing(zero_length_range_allowed=True) == {"overlap", "open"}
     with pytest.raises(ValueError):
-        C.check_no_overlap(bad, "lo", "hi", ["k"], gaps="sometimes")
+        failing(gaps="sometimes")
 
 
 def test_check_sequence(spark):
@@ -150,12 +153,12 @@ def test_set_checks(spark):
     assert rows(C.check_tables_equal(a, b)) == [("a_minus_b", 3, "z"), ("b_minus_a", 4, "w")]
     assert C.check_tables_equal(a, a.union(a)).count() == 0
     assert C.check_tables_equal(a, b, ["id"]).count() == 2
-    h1 = spark.createDataFrame([(1,), (2,), (2,)], "same_name int")
-    h2 = spark.createDataFrame([(2, 9), (1, 9), (2, 8)], "same_name int, different_name int")
-    assert C.check_value_counts(h1, "same_name", h2, "same_name").count() == 0
-    h3 = spark.createDataFrame([(1,), (1,), (2,), (None,)], "v int")
-    diff = {tuple(r) for r in C.check_value_counts(h1, "same_name", h3, "v").collect()}
-    assert diff == {(1, 1), (2, 2), (1, 2), (2, 1), (None, 1)}
+    sold = spark.createDataFrame([("basic",), ("basic",), ("plus",), (None,)], "plan string")
+    used = spark.createDataFrame([(7, "plus"), (8, "basic"), (9, None)], "user_id int, tariff string")
+    assert {tuple(r) for r in C.check_value_counts(sold, "plan", used, "tariff").collect()} == {
+        ("basic", 2), ("basic", 1)}
+    assert C.check_value_counts(sold, "plan", sold.distinct().union(
+        sold.where("plan = 'basic'").limit(1)), "plan").count() == 0
 
 
 def test_quality_report_statuses(spark):

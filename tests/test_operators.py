@@ -13,11 +13,12 @@ from millrace import operators as O
 
 
 def test_select_except_ignores_case_and_renames(spark):
-    df = spark.createDataFrame([("a", "b", "c")], "field_1 string, field_2 string, field_3 string")
-    assert O.select_except(df, ["FIELD_3"]).columns == ["field_1", "field_2"]
-    out = O.select_except(df, ["Field_1"], prefix="x_", suffix="_y")
-    assert out.columns == ["x_field_2_y", "x_field_3_y"] and out.first()[0] == "b"
-    assert O.select_except(df, ["field_1", "field_2", "field_3"]).columns == []
+    machine = spark.createDataFrame([("M-7", "Atlas", 300)], "code string, Brand string, load int")
+    assert O.select_except(machine, ["BRAND", "absent"]).columns == ["code", "load"]
+    renamed = O.select_except(machine, ["Code"], prefix="old_", suffix="_2024")
+    assert [tuple(r) for r in renamed.collect()] == [("Atlas", 300)]
+    assert renamed.columns == ["old_Brand_2024", "old_load_2024"]
+    assert O.select_except(machine, machine.columns).columns == []
 
 
 def test_blank_to_null_only_empty_strings(spark):
@@ -26,31 +27,27 @@ def test_blank_to_null_only_empty_strings(spark):
     assert [tuple(r) for r in rows] == [(None, " ", 3), ("x", None, None)]
 
 
-def test_unpivot_keeps_ids_and_nulls(spark):
-    df = spark.createDataFrame(
-        [(1, dt.date(2017, 1, 20), "churned", "s1", True),
-         (2, dt.date(2017, 1, 21), "active", None, False),
-         (3, dt.date(2017, 1, 22), "active", "s2", True)],
-        "customer_id int, created_at date, status string, segment string, is_updated boolean")
-    out = O.unpivot(df, cast_to="string", exclude=["customer_id", "created_at"])
-    rows = out.collect()
-    assert out.columns == ["customer_id", "created_at", "field_name", "value"]
-    assert len(rows) == 9
-    assert sum(r["value"] is None for r in rows) == 1
-    assert {r["value"] for r in rows if r["field_name"] == "is_updated"} == {"true", "false"}
-    dropped = O.unpivot(df, exclude=["customer_id"], remove=["created_at", "segment"])
-    assert dropped.count() == 6
-
-
-def test_pivot_fills_zero_and_slugifies(spark):
-    df = spark.createDataFrame([("S", "red"), ("S", "blue"), ("S", "blue's"), ("M", "red"),
-                                (None, "red")], "size string, color string")
-    out = O.pivot(df, ["size"], "color", ["red", "blue", "blue's"])
-    assert out.columns == ["size", "red", "blue", "blues"]
-    got = {r["size"]: (r["red"], r["blue"], r["blues"]) for r in out.collect()}
-    assert got == {"S": (1, 1, 1), "M": (1, 0, 0), None: (1, 0, 0)}
+def test_unpivot_lists_every_measure_of_a_set(spark):
+    sets = spark.createDataFrame([(5, 62.5, None, True, "slow"), (6, None, 12, False, "")],
+                                 "set_no int, weight double, reps int, warm_up boolean, note string")
+    long = O.unpivot(sets, exclude=["set_no"], remove=["note"], field_name="measure")
+    assert long.columns == ["set_no", "measure", "value"]
+    assert {tuple(r) for r in long.collect()} == {
+        (5, "weight", "62.5"), (5, "reps", None), (5, "warm_up", "true"),
+        (6, "weight", None), (6, "reps", "12"), (6, "warm_up", "false")}
     with pytest.raises(ValueError):
-        O.pivot(df, ["size"], "color", ["Blue", "blue"])
+        O.unpivot(sets.select("set_no"), exclude=["set_no"])
+
+
+def test_pivot_counts_tickets_under_plain_column_names(spark):
+    tickets = spark.createDataFrame(
+        [("T-1", "part swap"), ("T-1", "part swap"), ("T-2", "24h check"), (None, "other")],
+        "technician string, kind string")
+    table = O.pivot(tickets, ["technician"], "kind", ["part swap", "24h check", "never"])
+    assert table.columns == ["technician", "part_swap", "_24h_check", "never"]
+    assert {tuple(r) for r in table.collect()} == {("T-1", 2, 0, 0), ("T-2", 0, 1, 0), (None, 0, 0, 0)}
+    with pytest.raises(ValueError, match="twice"):
+        O.pivot(tickets, ["technician"], "kind", ["part swap", "Part-Swap"])
 
 
 def test_pivot_other_aggregates_and_comparators(spark):

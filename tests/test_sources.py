@@ -143,34 +143,29 @@ def test_readings_merge_is_idempotent(spark, scratch):
     assert [r["file_name"] for r in two.collect()] == ["f2"]
 
 
-def test_single_object_landing_files_get_their_file_name(spark, scratch):
+def test_landed_files_are_named_after_where_they_lie(spark, scratch):
+    """Two made-up readings, one per file, without the columns that landing adds."""
     import json
-    os.makedirs(f"{scratch}/raw")
-    for i in range(3):
-        # one made-up reading per file, without landing fields, as a device writes it
-        with open(f"{scratch}/raw/log_{i:06x}.json", "w") as fh:
-            fh.write(json.dumps({"id": f"r{i}", "sensor_id": "SENSOR_6", "temperature": 20.0 + i,
-                                 "timestamp": "2026-04-02T18:19:00.350400", "pressure": 14.6,
-                                 "status": "OPERATIONAL"}))
-    df = S.with_landing_metadata(S.json_scan(spark, f"{scratch}/raw/*.json", READING_SCHEMA))
-    rows = {r["id"]: r for r in df.collect()}
-    assert rows["r1"]["file_name"] == "log_000001.json"
-    assert all(r["received_at"] is not None for r in rows.values())
-
-
-def test_union_by_pattern_across_schemas(spark, scratch):
-    shards = {"qev_main": [(1, "a"), (2, "b")], "qev_archive": [(3, "c"), (4, "d")],
-              "qev_other": [(5, "e"), (6, "f")]}
-    for db in ("qshard_live", "qshard_old"):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{scratch}/{db}'")
-    placement = {"qev_main": "qshard_live", "qev_archive": "qshard_live", "qev_other": "qshard_old"}
-    for name, rows in shards.items():
-        (spark.createDataFrame(rows, "user_id int, event string").write.mode("overwrite")
-         .saveAsTable(f"{placement[name]}.{name}"))
-    found = S.tables_like(spark, "qev%", schema_pattern="qshard%")
-    assert found == ["qshard_live.qev_archive", "qshard_live.qev_main", "qshard_old.qev_other"]
-    assert S.union_by_pattern(spark, "qev%", schema_pattern="qshard%").count() == 6
-    assert S.union_by_prefix(spark, "qev", schema_pattern="qshard_live").count() == 4
+    os.makedirs(f"{scratch}/hall")
+    for name, degrees in (("sauna", 81.5), ("pool", None)):
+        with open(f"{scratch}/hall/{name}.json", "w") as file:
+            json.dump({"id": f"first-{name}", "temperature": degrees}, file)
+    df = S.with_landing_metadata(S.json_scan(spark, f"{scratch}/hall/*.json", READING_SCHEMA))
+    found = {(r["file_name"], r["id"], r["temperature"], r["sensor_id"]) for r in df.collect()}
+    assert found == {("sauna.json", "first-sauna", 81.5, None), ("pool.json", "first-pool", None, None)}
+    assert df.where("received_at IS NULL").count() == 0
+
+
+def test_tables_of_several_schemas_are_read_as_one(spark, scratch):
+    """Each gym keeps its own ticket tables; the one for spare parts is not asked for."""
+    for gym, tables in (("gym_north", {"tickets_2024": 2, "parts": 4}), ("gym_south", {"tickets_2025": 3})):
+        spark.sql(f"CREATE DATABASE {gym} LOCATION '{scratch}/{gym}'")
+        for name, rows in tables.items():
+            spark.range(rows).toDF("ticket_id").write.saveAsTable(f"{gym}.{name}")
+    assert S.tables_like(spark, "TICKETS%", schema_pattern="gym%") == [
+        "gym_north.tickets_2024", "gym_south.tickets_2025"]
+    assert S.union_by_pattern(spark, "tickets%", schema_pattern="gym%").count() == 5
+    assert S.union_by_prefix(spark, "tickets", schema_pattern="gym_south").count() == 3
 
 
 def test_csv_with_byte_order_mark_keeps_header_and_values(spark, scratch):
