@@ -56,4 +56,4 @@ def test_extreme_pages_are_read_whole():
         *(f"t{i}" for i in range(100_000)), "end"]
     assert page_text("<a" * 500_000, None) == "<a" * 500_000
     assert page_text("<p>" * 300_000 + "x", None) == "x"
-    assert len(page_text("<p><table>" + "<div>x" * 100_000, None).split()) == 100_000
+    assert len(page_text("<article><p><table>" + "<div>x" * 100_000, None).split()) == 100_000
