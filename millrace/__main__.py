@@ -22,6 +22,7 @@ REPORTS = {
     "valid_readings": sensors.valid_sensor_readings,
     "readings_quarantine": sensors.readings_quarantine,
     "readings_dedup": sensors.readings_dedup_table,
+    "readings_log": sensors.readings_log_job,
     "readings_history": sensors.readings_history,
     "legacy_readings_clean": sensors.legacy_readings_clean,
     "unpivot_readings": sensors.unpivot_readings,

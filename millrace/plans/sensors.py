@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,10 +17,12 @@ from ..functions.arithmetic import bucket, haversine_distance
 from ..functions.temporal import hour_start, parse_day_first_minutes, seconds_between
 from ..functions.text import decimal_text_to_double, url_host, url_parameter
 from ..operators.columns import unpivot
+from ..operators.rows import deduplicate
 from ..operators.union import union_tables
 from ..session import work_dir
 from ..sources.files import json_scan, with_landing_metadata
 from ..sources.tables import Layers, read_table
+from ..sources.versions import VersionedTable
 from .readings import (FAULT_STATUS, READING_SCHEMA, TEMPERATURE_HIGH, TEMPERATURE_LOW,
                        latest_per_id, normalised_status, sensor_metrics, valid_readings,
                        valid_temperature, with_event_time, with_load_time)
@@ -119,17 +121,55 @@ def merge_readings(batch: DataFrame, current: DataFrame | None) -> DataFrame:
     return latest_per_id(combined)
 
 
-def run_readings_merge(spark: SparkSession, batch: DataFrame, current_path: str | None,
-                       next_path: str) -> DataFrame:
-    """Merge one landed batch into the silver readings snapshot at ``current_path`` (none for the
-    first load) and write the result as the next snapshot at ``next_path``; returns it.
-
-    Without a table format offering MERGE, each merge writes a new snapshot folder, so readers of
-    the current one are never disturbed and a failed merge leaves it intact; an existing
-    ``next_path`` is refused, never replaced."""
-    current = spark.read.parquet(current_path) if current_path else None
-    merge_readings(batch, current).write.mode("errorifexists").parquet(next_path)
-    return spark.read.parquet(next_path)
+def load_readings(table: VersionedTable, batch: DataFrame, column: str) -> DataFrame:
+    """Add landed readings to the silver log, one version per value of ``column``, and return its
+    current rows. The load writes the batch only; which row of an id is current is settled on
+    reading, so a batch that comes twice changes nothing."""
+    table.load(batch, column)
+    return merge_readings(table.read().drop(column), None)
+
+
+def version_changes(readings: DataFrame) -> DataFrame:
+    """What each landing day changed in the table of current readings, from all landed rows.
+
+    An id's row changes on the days on which it lands, so each id is compared with itself once per
+    such day, and the totals follow by adding up the changes of all days."""
+    days = readings.withColumn("day", F.to_date("received_at"))
+    current = deduplicate(days.where(F.col("id").isNotNull()), ["id", "day"],
+                          [F.col("received_at").desc(), F.col("file_name").desc()])
+    state = F.struct("file_name", F.when(valid_temperature(), F.col("temperature")).alias("t"))
+    steps = current.select("day", state.alias("now"), F.lag(state).over(
+        Window.partitionBy("id").orderBy("day")).alias("old"))
+    now, old = F.col("now.t"), F.col("old.t")
+    changes = steps.groupBy("day").agg(
+        F.count_if(F.col("old").isNull()).alias("new_ids"),
+        F.count_if(F.col("old.file_name") != F.col("now.file_name")).alias("replaced_ids"),
+        F.sum(F.coalesce(now, F.lit(0.0)) - F.coalesce(old, F.lit(0.0))).alias("warmth"),
+        F.sum(now.isNotNull().cast("long") - F.coalesce(old.isNotNull(), F.lit(False)).cast("long"))
+        .alias("measured"))
+    so_far = Window.orderBy("day")  # one row per day
+    total = {c: F.sum(F.coalesce(c, F.lit(0))).over(so_far) for c in ("new_ids", "warmth",
+                                                                      "measured")}
+    return days.groupBy("day").agg(F.count(F.lit(1)).alias("landed_rows")) \
+        .join(changes, "day", "left").select(
+        "day", "landed_rows", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("new_ids",
+                                                                           "replaced_ids")],
+        total["new_ids"].alias("total_ids"),
+        F.when(total["measured"] > 0, total["warmth"] / total["measured"]).alias("avg_temp"))
+
+
+def run_readings_log_job(readings: DataFrame, table: VersionedTable) -> DataFrame:
+    """Load every landing day that the silver log lacks as a new version, compact its small files
+    and report what each version changed."""
+    table.load(readings.withColumn("landed_on", F.to_date("received_at")), "landed_on")
+    table.compact()
+    return version_changes(table.read())
+
+
+def readings_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver log of readings built day by day in a fresh folder, and what each day changed."""
+    table = VersionedTable(spark, work_dir(spark, "readings_log"))
+    return run_readings_log_job(readings(spark, data_dir), table)
 
 
 def readings_dedup_table(spark: SparkSession, data_dir: str) -> DataFrame:

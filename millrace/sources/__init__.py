@@ -6,6 +6,7 @@ from .files import (csv_export, csv_scan, csv_typed_load, json_export, json_scan
 from .jdbc import jdbc_append, jdbc_overwrite, jdbc_scan
 from .series import date_spine, number_series, periods_between
 from .tables import LAB_TABLES, Layers, read_table, register_tables, table_path
+from .versions import VersionedTable
 
 
 def publish_table(df, layers: Layers, layer: str, name: str):
@@ -14,7 +15,8 @@ def publish_table(df, layers: Layers, layer: str, name: str):
 
 
 __all__ = [
-    "LAB_TABLES", "Layers", "csv_export", "csv_scan", "csv_typed_load", "date_spine",
+    "LAB_TABLES", "Layers", "VersionedTable", "csv_export", "csv_scan", "csv_typed_load",
+    "date_spine",
     "jdbc_append", "jdbc_overwrite", "jdbc_scan", "json_export", "json_scan", "like_to_regex",
     "number_series", "periods_between", "publish_table", "publish_view", "read_table",
     "register_tables", "table_path", "tables_like", "union_by_pattern", "union_by_prefix",

@@ -130,17 +130,44 @@ def test_equipment_job_rerun_overwrites_and_keeps_definition(spark, scratch):
     assert os.path.isdir(layers.path("bronze", "machines"))
 
 
-def test_readings_merge_is_idempotent(spark, scratch):
-    rows = [("f1", "a", "S_1", "2025-03-01T00:00:00", 20.0, 14.5, "OPERATIONAL",
-             dt.datetime(2025, 3, 1, 0, 0, 5)),
-            ("f2", "a", "S_1", "2025-03-01T00:00:00", 21.0, 14.5, "OPERATIONAL",
-             dt.datetime(2025, 3, 2, 0, 0, 5)),
-            ("f3", None, "S_1", "bad", 21.0, 14.5, "OPERATIONAL", dt.datetime(2025, 3, 2))]
-    batch = spark.createDataFrame(rows, READING_SCHEMA)
-    one = sensors.run_readings_merge(spark, batch, None, f"{scratch}/v1")
-    two = sensors.run_readings_merge(spark, batch, f"{scratch}/v1", f"{scratch}/v2")
-    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, two.collect()))
-    assert [r["file_name"] for r in two.collect()] == ["f2"]
+def _reading(name, key, day, temperature):
+    at = dt.datetime(2025, 3, day, 0, 0, 5)
+    return (name, key, "S_1", at.isoformat(), temperature, 14.5, "OPERATIONAL", at)
+
+
+def test_log_of_readings_only_adds_files_and_keeps_versions(spark, scratch):
+    """Made-up readings of three days; the second day replaces one id and is loaded twice."""
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(scratch) for f in names}
+
+    def load(*rows):
+        df = spark.createDataFrame(rows, READING_SCHEMA).withColumn("day", F.to_date("received_at"))
+        return sorted((r["id"], r["file_name"]) for r in sensors.load_readings(table, df, "day")
+                      .collect())
+
+    table = S.VersionedTable(spark, f"{scratch}/log")
+    with pytest.raises(ValueError):
+        table.read()
+    second = [_reading("f3", "a", 2, 21.0), _reading("f4", None, 2, 1.0)]
+    assert load(_reading("f1", "a", 1, 20.0), _reading("f2", "b", 1, 999.9)) == [
+        ("a", "f1"), ("b", "f2")]
+    before = files()
+    assert load(*second) == [("a", "f3"), ("b", "f2")]
+    assert before < files()
+    before = files()
+    assert load(*second) == [("a", "f3"), ("b", "f2")]
+    assert before == files()
+    table.compact()
+    assert before < files()
+    table.compact()
+    # rows whose version was never published, as a load leaves them that is cut off
+    spark.range(3).write.parquet(f"{scratch}/log/rows/cut_off")
+    assert load(_reading("f5", "c", 3, 25.0)) == [("a", "f3"), ("b", "f2"), ("c", "f5")]
+    assert [table.read(v).count() for v in (1, 2, 3)] == [2, 4, 5]
+    assert len(table.read(2).inputFiles()) < 4
+    changes = sensors.version_changes(table.read()).orderBy("day").collect()
+    assert [tuple(r)[1:] for r in changes] == [
+        (2, 2, 0, 2, 20.0), (2, 0, 1, 2, 21.0), (1, 1, 0, 3, 23.0)]
 
 
 def test_landed_files_are_named_after_where_they_lie(spark, scratch):
