@@ -70,26 +70,35 @@ class Machine:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def learn(row: np.ndarray, place: np.ndarray, toxic: np.ndarray, size: int, steps: int = 500,
-          rate: float = 0.05, decay: float = 1e-5, seed: int = 1) -> Machine:
-    """Weights and factors of ``size`` terms that fit the labels, by Adam over all entries."""
+def learn(row: np.ndarray, place: np.ndarray, toxic: np.ndarray, size: int, steps: int = 600,
+          batch: int = 2048, rate: float = 0.05, decay: float = 1e-5, seed: int = 1) -> Machine:
+    """Weights and factors of ``size`` terms that fit the labels, by Adam on parts of the rows.
+
+    ``row`` (ascending) and ``place`` name the terms of each row; ``toxic`` has a label per row.
+    """
     draw = np.random.default_rng(seed)
-    rows = len(toxic)
-    model = Machine(np.arange(size), 0.0, np.zeros(size), draw.normal(0, 0.1, (size, FACTORS)))
-    state = np.concatenate([[0.0], model.weights, model.factors.ravel()])
+    state = np.concatenate([np.zeros(1 + size), draw.normal(0, 0.1, size * FACTORS)])
     first, second = np.zeros_like(state), np.zeros_like(state)
+    parts = max(1, -(-len(toxic) // batch))
+    part = draw.permutation(len(toxic)) % parts
+    chosen = []
+    for number in range(parts):
+        rows = np.flatnonzero(part == number)
+        entries = np.flatnonzero(part[row] == number)
+        chosen.append((np.searchsorted(rows, row[entries]), place[entries], toxic[rows]))
     for step in range(1, steps + 1):
-        model.bias, model.weights = state[0], state[1:size + 1]
-        model.factors = state[size + 1:].reshape(size, FACTORS)
-        wrong = (model.scores(row, place, rows) - toxic) / rows
-        slope = np.zeros_like(state)
+        row, place, labels = chosen[step % parts]
+        rows = len(labels)
+        model = Machine(np.arange(size), state[0], state[1:size + 1],
+                        state[size + 1:].reshape(size, FACTORS))
+        wrong = (model.scores(row, place, rows) - labels) / rows
+        slope = decay * state
         slope[0] = wrong.sum()
-        slope[1:size + 1] = np.bincount(place, wrong[row], size)
+        slope[1:size + 1] += np.bincount(place, wrong[row], size)
         pairs = slope[size + 1:].reshape(size, FACTORS)
         for k, factor in enumerate(model.factors.T):
             others = np.bincount(row, factor[place], rows)[row] - factor[place]
-            pairs[:, k] = np.bincount(place, wrong[row] * others, size)
-        slope[1:] += decay * state[1:]
+            pairs[:, k] += np.bincount(place, wrong[row] * others, size)
         first += 0.1 * (slope - first)
         second += 0.001 * (slope * slope - second)
         state = state - rate * (first / (1 - 0.9 ** step)) / (
@@ -116,18 +125,19 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["key", "toxic", "terms"])
 
 
-def fit(labelled: DataFrame, documents_per_label: int = 20_000, most_terms: int = 1 << 14,
-        least_evidence: float = 11.0) -> Machine:
-    """Learn from rows (text, toxic 0 or 1).
+def fit(docs: DataFrame, labels: DataFrame, documents_per_label: int = 20_000,
+        most_terms: int = 1 << 14, least_evidence: float = 11.0) -> Machine:
+    """Learn from texts (doc_id, text) and labels (doc_id, toxic 0 or 1).
 
-    At most about ``documents_per_label`` rows of each label are read, chosen by a hash of the
-    text; equal texts count once. The model keeps the terms that differ most between the labels:
-    those with a log-likelihood ratio of ``least_evidence`` or more, ``most_terms`` at most. Rows
-    without text or label are left out. Where one label or both are missing, no term is known and
-    every text scores close to 0, or to 1 if all rows are toxic.
+    About ``documents_per_label`` rows of each label at most are used, chosen by a hash of the id,
+    so the labels fit in every task's memory and texts are not shuffled; equal texts count once.
+    The model keeps the terms that differ most between the labels: those with a log-likelihood ratio
+    of ``least_evidence`` or more, ``most_terms`` at most. NULL texts and labels are left out. Where
+    one label or both are missing, no term is known and every text scores close to 0, or to 1 if
+    all rows are toxic.
     """
-    rows = labelled.filter("text is not null and toxic is not null").select(
-        "text", (F.col("toxic") > 0).cast("int").alias("toxic"), F.xxhash64("text").alias("key"))
+    rows = labels.filter("doc_id is not null and toxic is not null").select(
+        "doc_id", (F.col("toxic") > 0).cast("int").alias("toxic"))
     count = {r["toxic"]: r["n"] for r in
              rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(count) < 2:
@@ -135,14 +145,16 @@ def fit(labelled: DataFrame, documents_per_label: int = 20_000, most_terms: int
                        np.zeros((0, FACTORS)))
     share = [min(1.0, documents_per_label / count[label]) for label in (0, 1)]
     chance = F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])
-    bags = saved(rows.filter(F.pmod("key", F.lit(1_000_000)) < chance * 1_000_000)
-                 .mapInArrow(_bags, "key long, toxic int, terms array<int>")
+    rows = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < chance * 1_000_000)
+    texts = docs.filter("text is not null").select("doc_id", "text").join(
+        F.broadcast(rows), "doc_id").select("text", "toxic", F.xxhash64("text").alias("key"))
+    bags = saved(texts.mapInArrow(_bags, "key long, toxic int, terms array<int>")
                  .dropDuplicates(["key"]), "term_sets")
-    size, positive = bags.agg(F.count("*"), F.sum("toxic")).first()
+    size, positive = bags.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     a, b = F.col("a"), F.col("b")
     telling = bags.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
         F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).filter(a + b > 2) \
-        .withColumn("evidence", _evidence(a, b, min(max(positive / size, 1e-9), 1 - 1e-9))) \
+        .withColumn("evidence", _evidence(a, b, min(max(positive / max(size, 1), 1e-9), 1 - 1e-9))) \
         .filter(F.col("evidence") >= least_evidence) \
         .orderBy(F.desc("evidence"), "term").limit(most_terms).toPandas()
     model = Machine(np.sort(telling["term"].to_numpy(np.int64)), 0.0, np.zeros(0), np.zeros(0))
@@ -192,7 +204,6 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document; the model learns from labels that are not held out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~held_out())
-    model = fit(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
-    return score(docs, model).select(
+    return score(docs, fit(docs, labels)).select(
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

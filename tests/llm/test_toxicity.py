@@ -9,6 +9,8 @@ from millrace.llm.toxicity import document_toxicity, fit, score
 
 from .support import documents, prose
 
+LABELS = "doc_id long, toxic int"
+
 
 def _labelled(n: int) -> list[tuple[str, int]]:
     """Made-up texts: toxic only where an insult meets a mention of a group."""
@@ -24,7 +26,10 @@ def _labelled(n: int) -> list[tuple[str, int]]:
 
 def test_pairs_of_terms_decide(spark):
     rows = _labelled(600)
-    model = fit(spark.createDataFrame([*rows, (None, 1), ("x", None)], "text string, toxic int"))
+    labels = [(i, toxic) for i, (_, toxic) in enumerate(rows)]
+    labels += [(len(rows), 1), (len(rows) + 1, None), (None, 1), (10**6, 0)]
+    model = fit(documents(spark, [*[text for text, _ in rows], None, "x"], toxic=1),
+                spark.createDataFrame(labels, LABELS))
     texts = ["a snark b", "a glorbs b", "SNARK, a glorbs", "w1 w2", "", None, "a b " * 50_000]
     found = {r["doc_id"]: r["score"] for r in score(documents(spark, texts, size=1), model)
              .collect()}
@@ -35,11 +40,13 @@ def test_pairs_of_terms_decide(spark):
 
 def test_missing_labels(spark):
     docs = documents(spark, ["a", None])
-    none = spark.createDataFrame([], "text string, toxic int")
-    assert all(r["score"] < 0.01 for r in score(docs, fit(none)).collect())
-    only = spark.createDataFrame([("a", 1)], "text string, toxic int")
-    assert all(r["score"] > 0.99 for r in score(docs, fit(only)).collect())
-    assert score(docs.limit(0), fit(none)).count() == 0
+    none = fit(docs, spark.createDataFrame([], LABELS))
+    assert all(r["score"] < 0.01 for r in score(docs, none).collect())
+    only = fit(docs, spark.createDataFrame([(0, 1)], LABELS))
+    assert all(r["score"] > 0.99 for r in score(docs, only).collect())
+    absent = fit(docs, spark.createDataFrame([(8, 1), (9, 0)], LABELS))
+    assert len(score(docs, absent).collect()) == 2
+    assert score(docs.limit(0), none).count() == 0
 
 
 def test_labels_of_held_out_documents_are_not_read(spark, tmp_path):
