@@ -182,20 +182,33 @@ def align(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
     return i, j, same, common
 
 
-SLICES = ("slice long, docs array<{key}>, sizes binary, parts binary, ids_a binary, counts_a binary,"
-          " ids_b binary, counts_b binary")
+def _pack(values: np.ndarray) -> bytes:
+    """Small numbers in little space: their lowest bytes first, then the next ones, compressed."""
+    planes = values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T) \
+        .view("<i4").ravel()
+
+
+FIELDS = ("sizes", "parts", "ids_a", "counts_a", "ids_b", "counts_b")
 
 
 class Slice:
-    """The aligned distinct parts of one slice of texts."""
+    """The aligned distinct parts of one slice of texts.
+
+    ``sizes`` has the parts of each text, ``parts`` their numbers in order, ``ids`` the ids of all
+    distinct parts in a row and ``counts`` how many ids each has; ``lengths`` are the bytes of each
+    id of both vocabularies."""
 
-    def __init__(self, row: dict, sizes: tuple[np.ndarray, np.ndarray]):
-        self.sizes, self.parts, self.a, self.counts_a, self.b, self.counts_b = (
-            np.frombuffer(row[name], "<u4").astype(np.int64)
-            for name in ("sizes", "parts", "ids_a", "counts_a", "ids_b", "counts_b"))
+    def __init__(self, fields: list[np.ndarray], lengths: tuple[np.ndarray, np.ndarray]):
+        self.sizes, self.parts, self.a, self.counts_a, self.b, self.counts_b = fields
         self.link_a, self.link_b, self.last_a, self.last_b = align(
-            np.cumsum(sizes[0][self.a]), np.cumsum(sizes[1][self.b]))
-        self.pairs = self.a[self.link_a] * len(sizes[1]) + self.b[self.link_b]
+            np.cumsum(lengths[0][self.a]), np.cumsum(lengths[1][self.b]))
+        self.pairs = self.a[self.link_a].astype(np.int64) * len(lengths[1]) + self.b[self.link_b]
         self.part_a = np.repeat(np.arange(len(self.counts_a)), self.counts_a)
 
     def pair_counts(self) -> tuple[np.ndarray, np.ndarray]:
@@ -231,8 +244,10 @@ class Slice:
             len(self.sizes), pa.py_buffer(offsets), parts.buffers()[2]), ";").cast(pa.string())
 
 
-def _encoded_slices(docs: DataFrame, key: str, tokenizer_json: str, model: bytes) -> DataFrame:
-    """One row per slice of texts: the ids of its distinct parts, and the parts of each text."""
+def _encoded_slices(docs: DataFrame, key: str, tokenizer_json: str, model: bytes,
+                    lengths: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """One row per slice of texts: its fields (see ``Slice``), and its linked id pairs in ascending
+    order with the number of links of each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _encoders(tokenizer_json, model)
         number = count(TaskContext.get().partitionId() << 32)
@@ -240,23 +255,25 @@ def _encoded_slices(docs: DataFrame, key: str, tokenizer_json: str, model: bytes
             parts, sizes = text_parts(batch["text"])
             coded = parts.dictionary_encode()
             ids = coder.encode(coded.dictionary.to_pylist())
-            counts = [np.array([len(x) // 4 for x in own], "<u4") for own in ids]
+            counts = [np.array([len(x) // 4 for x in own], np.int32) for own in ids]
             place = coded.indices.to_numpy()
-            starts = np.cumsum(sizes) - sizes
-            whole = np.minimum.reduceat(counts[0][place] > 0, starts)
+            whole = np.minimum.reduceat(counts[0][place] > 0, np.cumsum(sizes) - sizes)
             whole &= pc.binary_length(text_column(batch["text"])).to_numpy() > 0
             place = place[np.repeat(whole, sizes)]
-            blobs = [sizes * whole, place]
-            row = [x.astype("<u4").tobytes() for x in blobs] + [
-                b"".join(ids[0]), counts[0].tobytes(), b"".join(ids[1]), counts[1].tobytes()]
-            docs_list = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()),
-                                                 batch[key])
+            ids = [np.frombuffer(b"".join(own), "<i4") for own in ids]
+            fields = [sizes * whole, place, ids[0], counts[0], ids[1], counts[1]]
+            pairs, links = Slice(fields, lengths).pair_counts()
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
+                     for x in (batch[key], pa.array(pairs), pa.array(links))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([next(number)]), docs_list, *[pa.array([x], pa.binary()) for x in row]],
-                ["slice", "docs", "sizes", "parts", "ids_a", "counts_a", "ids_b", "counts_b"])
+                [pa.array([next(number)]), *lists,
+                 *[pa.array([_pack(x)], pa.binary()) for x in fields]],
+                ["slice", "docs", "pair", "links", *FIELDS])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.mapInArrow(run, SLICES.format(key=kind))
+    return docs.mapInArrow(run, f"slice long, docs array<{kind}>, pair array<long>, "
+                                "links array<long>, "
+                                + ", ".join(f"{name} binary" for name in FIELDS))
 
 
 def align_documents(df: DataFrame, tokenizer_file: str, model_file: str, key: str = "doc_id",
@@ -276,35 +293,26 @@ def align_documents(df: DataFrame, tokenizer_file: str, model_file: str, key: st
     with open(model_file, "rb") as file:
         model = file.read()
     tokens = byte_tokens(tokenizer_json), piece_tokens(model)
-    sizes = tuple(np.array([len(x) for x in own]) for own in tokens)
-    second = len(sizes[1])
+    lengths = tuple(np.array([len(x) for x in own]) for own in tokens)
+    second = len(lengths[1])
     encoded = saved(_encoded_slices(df.select(key, F.col(text).cast("string").alias("text")), key,
-                                    tokenizer_json, model), "encoded_slices")
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                pair, links = Slice(row, sizes).pair_counts()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(pair), row["slice"])), pa.array(pair), pa.array(links)],
-                    ["slice", "pair", "links"])
+                                    tokenizer_json, model, lengths), "encoded_slices")
 
     # Every slice has a pair at most once, so no pair's rows outnumber the slices.
-    linked = saved(encoded.drop("docs").mapInArrow(pairs, "slice long, pair long, links long")
-                   .select("slice", "pair", F.sum("links").over(Window.partitionBy("pair"))
+    linked = saved(encoded.select("slice", F.explode(F.arrays_zip("pair", "links")).alias("p"))
+                   .select("slice", "p.pair", F.sum("p.links").over(Window.partitionBy("p.pair"))
                            .alias("links")), "linked_pairs")
     most = linked.groupBy((F.col("pair") % second).cast("int").alias("id")).agg(
         F.max("links").alias("links")).toPandas()
     best = np.zeros(second, np.int64)
     best[most["id"].to_numpy(int)] = most["links"].to_numpy(np.int64)
-    ids = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(max(map(len, sizes)))],
+    ids = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(max(map(len, lengths)))],
                    pa.large_string())
     schema = f"`{key}` {df.schema[key].dataType.simpleString()}, n_a long, n_b long, " \
         "n_groups long, n_links long, n_best long, count_sum long, groups string"
 
     def finish(left: pa.Table, right: pa.Table) -> pa.Table:
-        [row] = left.drop(["docs"]).to_pylist()
-        own = Slice(row, sizes)
+        own = Slice([_unpack(left[name][0].as_py()) for name in FIELDS], lengths)
         pair, links = (right[name].to_numpy() for name in ("pair", "links"))
         order = np.argsort(pair)
         place = np.searchsorted(pair[order], own.pairs)
@@ -327,7 +335,8 @@ def align_documents(df: DataFrame, tokenizer_file: str, model_file: str, key: st
              own.groups(ids)],
             [key, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
-    return encoded.groupBy("slice").cogroup(linked.groupBy("slice")).applyInArrow(finish, schema)
+    return encoded.drop("pair", "links").groupBy("slice").cogroup(linked.groupBy("slice")) \
+        .applyInArrow(finish, schema)
 
 
 def aligned_documents(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
