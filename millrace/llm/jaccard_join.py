@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 from itertools import combinations
-from math import ceil, comb
+from math import ceil, comb, log
 from operator import add
 
 import numpy as np
@@ -28,6 +28,7 @@ TABLE = 1 << 24
 SKETCH = 128
 PARITY = 512
 LARGEST_SMALL = 24
+BLOCK = 1 << 17  # n-grams of the sets that are compared with each other at a time
 
 
 def lacking(size: int, percent: int) -> int:
@@ -192,19 +193,29 @@ def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .join(side.toDF("b", "size_b", "sketch_b"), "b").mapInArrow(run, "a long, b long")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Pairs (a, b) whose n-gram sets link, counted on the sets themselves."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def _grams(ids: DataFrame, firsts: DataFrame, docs: DataFrame, n: int) -> DataFrame:
+    """Rows (doc_id, grams): the n-gram sets, as bytes, of the documents with the given ids."""
     wanted = id_filter(ids)
 
     def elements(batches):
         for batch in slices(batches):
             batch = batch.filter(pa.array(may_contain(wanted, batch["doc_id"].to_numpy())))
             if batch.num_rows:
-                sets = [s.tobytes() for s in _sets(batch, n)]
+                sets = _sets(batch, n)
+                low = [int(s.sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "grams"])
+                    [batch["doc_id"], pa.array(low, pa.int64()),
+                     pa.array([s.tobytes() for s in sets], pa.binary())],
+                    ["doc_id", "low", "grams"])
+
+    own = firsts.select("doc_id", F.col("low").alias("own"))
+    return saved(docs.mapInArrow(elements, "doc_id long, low long, grams binary")
+                 .join(own, "doc_id").filter("low = own").select("doc_id", "grams")
+                 .dropDuplicates(["doc_id"]), "grams")
 
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) whose n-gram sets link, counted on the sets themselves."""
     def run(batches):
         for batch in slices(slices(batches, "grams_a"), "grams_b"):
             keep = []
@@ -217,26 +228,87 @@ def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFr
             yield pa.RecordBatch.from_arrays(
                 [batch["a"].filter(keep), batch["b"].filter(keep)], ["a", "b"])
 
-    sets = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        elements, "doc_id long, grams binary").dropDuplicates(["doc_id"]), "grams")
     return pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b") \
         .select("a", "b", "grams_a", "grams_b").mapInArrow(run, "a long, b long")
 
 
-def join_similar(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
+def links_in_meeting(sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray, percent: int
+                     ) -> np.ndarray:
+    """How many documents each set links with when two blocks meet, counted with their copies.
+
+    ``side`` tells the block of a set, 1 or 2; where it is 0, one block meets itself.
+    """
+    size = np.array([len(s) for s in sets])
+    start = np.cumsum(size) - size
+    code = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    marked, found = np.zeros(len(code), bool), np.zeros(len(sets), np.int64)
+    for i in np.flatnonzero(side < 2):
+        own = code[start[i]:start[i] + size[i]]
+        marked[own] = True
+        shared = np.add.reduceat(marked[code], start, dtype=np.int64)
+        marked[own] = False
+        linked = (100 * shared >= percent * (size + size[i] - shared)) & (side != 1)
+        if side[i]:
+            found[linked] += copies[i]
+        else:
+            linked[i] = False
+        found[i] += copies[linked].sum()
+    return found
+
+
+def _count_links(group: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Rows (id, degree): how many documents with other n-grams each set of a component links with.
+
+    Linked sets are in one component and differ little in size. So each component is parted by
+    size and each part into blocks of bounded total size. Every two blocks of one part or of
+    neighbouring ones meet in a group of their own, which gives back counts, not pairs.
+    """
+    width = log(100 / min(percent, 99)) * 1.000001
+    members = saved(group.join(classes.select(F.col("first").alias("id"), "size", "copies"), "id")
+                    .withColumn("part", F.floor(F.log("size") / width)), "members")
+    blocks = members.groupBy("component", "part").agg(
+        F.ceil(F.sum("size") / BLOCK).alias("blocks"))
+    others = blocks.withColumn("there", F.expr(
+        "transform(sequence(0L, blocks - 1), x -> struct(part, x as number))")).select(
+        "component", F.explode(F.expr("array(part - 1, part, part + 1)")).alias("part"), "there")
+    here = F.struct("part", F.pmod(F.xxhash64("id"), "blocks").alias("number"))
+    meetings = members.join(blocks, ["component", "part"]).withColumn("here", here) \
+        .join(others, ["component", "part"]).withColumn("there", F.explode("there")).select(
+        "id", "copies", "component", F.least("here", "there").alias("one"),
+        F.greatest("here", "there").alias("two"),
+        F.expr("case when here = there then 0 when here < there then 1 else 2 end").alias("side"))
+
+    def run(table: pa.Table) -> pa.Table:
+        found = links_in_meeting(
+            [np.frombuffer(x.as_buffer(), np.uint64) for x in table["grams"]],
+            table["copies"].to_numpy(), table["side"].to_numpy(), percent)
+        return pa.table({"id": table["id"], "degree": found})
+
+    return meetings.join(sets.toDF("id", "grams"), "id").groupBy("component", "one", "two") \
+        .applyInArrow(run, "id long, degree long").groupBy("id").agg(
+        F.sum("degree").alias("degree"))
+
+
+def join_similar(docs: DataFrame, n: int = 4, percent: int = 85,
+                 count_links: bool = True) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id, n_links) of documents (doc_id, text).
 
     Documents link when ``100 * intersection >= percent * union`` of their sets of n-word
     shingles; a shorter text is one shingle, and a text without words has none and no links.
     ``component_id`` is the smallest doc_id reachable over links. First, every set is compared
     with the smallest document under each of its keys; then only pairs that are not connected yet
-    are, so groups of copies never form all their pairs. Rows that repeat a doc_id count once.
+    are, so groups of copies never form all their pairs. ``n_links`` is how many documents one
+    links with, its copies among them; without ``count_links`` it is not worked out and left away.
+    Of rows that repeat a doc_id, the one with the most shingles counts.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = saved(describe_sets(docs, n, percent), "sets")
-    classes = saved(sets.filter("size > 0").groupBy("size", "low", "high").agg(
+    texts = saved(sets.groupBy("doc_id").agg(F.max(F.struct("size", "low", "high")).alias("text"))
+                  .select("doc_id", "text.*"), "texts")
+    classes = saved(texts.filter("size > 0").groupBy("size", "low", "high").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("copies")), "classes")
-    firsts = saved(sets.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    own = classes.select(F.col("first").alias("doc_id"), F.col("low").alias("own"))
+    firsts = saved(sets.join(own, "doc_id").filter("low = own").drop("own")
                    .dropDuplicates(["doc_id"]), "firsts")
     keys = saved(firsts.select("doc_id", "size", F.explode(F.array_distinct("keys")).alias("key")),
                  "keys")
@@ -247,8 +319,10 @@ def join_similar(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
 
     stars = shared.filter("least < doc_id").select(
         F.col("least").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = saved(_verified(saved(_likely(stars, firsts, percent), "stars"), docs, n, percent),
-                  "star_links")
+    likely = saved(_likely(stars, firsts, percent), "stars")
+    ends = F.explode(F.array("a", "b")).alias("doc_id")
+    grams = _grams(likely.select(ends).distinct(), firsts, docs, n)
+    links = saved(_verified(likely, grams, percent), "star_links")
     group = components(links)
     placed = shared.join(group, shared["doc_id"] == group["id"], "left").select(
         "key", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
@@ -261,20 +335,21 @@ def join_similar(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     rest = one.join(two, "key").filter((F.col("a") < F.col("b")) & fits & _near(percent)
                                        & (F.col("component_a") != F.col("component_b"))) \
         .select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
-    more = _verified(saved(_likely(rest, firsts, percent), "rest"), docs, n, percent)
-    found = saved(links.union(more), "all_links")
-    group = components(found)
-    degree = found.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(
-        F.count("*").alias("degree"))
-    classes = classes.join(group, classes["first"] == group["id"], "left").drop("id").join(
-        degree, F.col("first") == degree["id"], "left").select(
-        "size", "low", "high", F.coalesce("component", "first").alias("component_id"),
-        (F.coalesce("degree", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return sets.select("doc_id", "size", "low", "high").distinct().join(
-        classes, ["size", "low", "high"], "left").select(
-        "doc_id", F.col("size").alias("n_shingles"),
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    likely = saved(_likely(rest, firsts, percent), "rest")
+    more_grams = _grams(likely.select(ends).distinct(), firsts, docs, n)
+    group = components(links.union(_verified(likely, more_grams, percent)))
+    found = classes.join(group, classes["first"] == group["id"], "left").drop("id").withColumn(
+        "component_id", F.coalesce("component", "first"))
+    columns = ["doc_id", F.col("size").alias("n_shingles"),
+               F.coalesce("component_id", "doc_id").alias("component_id")]
+    if count_links:
+        grams = grams.union(more_grams.join(grams.select("doc_id"), "doc_id", "left_anti"))
+        degree = _count_links(group, classes, grams, percent)
+        found = found.join(degree, found["first"] == degree["id"], "left").withColumn(
+            "n_links", F.coalesce("degree", F.lit(0)) + F.col("copies") - 1)
+        columns.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return texts.join(found.drop("first", "copies"), ["size", "low", "high"], "left") \
+        .select(*columns)
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

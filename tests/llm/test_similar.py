@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from millrace.llm import jaccard_join
 from millrace.llm.jaccard_join import choose_boundary, join_similar
 from millrace.llm.passages import remove_passages, repeated_passages
 
@@ -17,22 +19,25 @@ def _edited(text: str, share: float, seed: int) -> str:
     return " ".join(f"new{seed}" if draw.random() < share else w for w in text.split())
 
 
-def _groups(texts: list[str | None], n: int, percent: int) -> list[tuple[int, int]]:
+def _groups(texts: list[str | None], n: int, percent: int) -> list[tuple[int, int, int]]:
     sets = []
     for text in texts:
         w = words(text)
         sets.append({tuple(w[i:i + n]) for i in range(max(1, len(w) - n + 1))} if w else set())
-    group = list(range(len(texts)))
+    group, links = list(range(len(texts))), [0] * len(texts)
     for i, a in enumerate(sets):
         for j in range(i):
             if a and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
-    return [(len(s), g) for s, g in zip(sets, group, strict=True)]
+                links[i] += 1
+                links[j] += 1
+    return [(len(s), g, k) for s, g, k in zip(sets, group, links, strict=True)]
 
 
 @pytest.mark.parametrize(("n", "percent"), [(4, 85), (5, 80)])
-def test_groups_equal_those_of_all_pairs(spark, n, percent):
+def test_groups_and_links_equal_those_of_all_pairs(spark, monkeypatch, n, percent):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 500)  # so that the larger groups take several
     texts: list[str | None] = [None, "", "one two", "One  two", "three"]
     for i in range(14):
         base = prose(i, [8, 9, 12, 16, 20, 30, 60, 200, 700][i % 9])
@@ -40,11 +45,20 @@ def test_groups_equal_those_of_all_pairs(spark, n, percent):
                   *(_edited(base, 0.02, 10 * i + k) for k in range(5))]
     line = prose(77, 40)
     texts += [f"{line} {prose(500 + i, 60)}" for i in range(40)]
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"])
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"])
              for r in join_similar(documents(spark, texts, size=1), n, percent).collect()}
     assert [found[i] for i in range(len(texts))] == _groups(texts, n, percent)
 
 
+def test_a_repeated_document_counts_once_with_its_longest_text(spark):
+    docs = documents(spark, [prose(1, 60), prose(1, 60), prose(2, 40)])
+    odd = docs.union(docs).union(docs.filter("doc_id = 1").withColumn("text", F.lit("two words")))
+    found = join_similar(odd).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["component_id"], r["n_links"]) for r in found] == [
+        (0, 0, 1), (1, 0, 1), (2, 2, 0)]
+    assert join_similar(odd, count_links=False).columns == found[0].__fields__[:3]
+
+
 def test_no_documents_to_join(spark):
     assert join_similar(documents(spark, [])).count() == 0
 
