@@ -32,7 +32,7 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near-duplicates."""
-    groups = jaccard_join.join_similar(docs, n=5, percent=80)
+    groups = jaccard_join.join_similar(docs, n=5, percent=80, count_links=False)
     kept = groups.filter("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
