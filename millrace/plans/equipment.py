@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.arithmetic import safe_difference, safe_ratio, safe_sum
-from ..functions.temporal import hours_between, micros_since_epoch, months_since, \
+from ..functions.temporal import hours_between, micros_between, micros_since_epoch, months_since, \
     ntz_literal, week_start
 from ..operators.columns import blank_to_null, select_except, unpivot
 from ..operators.intervals import covered_length
-from ..operators.ordered import time_bucket
+from ..operators.ordered import time_bucket, with_next
 from ..operators.pivot import pivot_discovered
 from ..operators.rows import attach_scalar
 from ..session import work_dir
@@ -234,6 +234,38 @@ def machine_status_history(spark: SparkSession, data_dir: str,
                          .alias("active_under_repair"))
 
 
+def survival(runs: DataFrame, group: str) -> DataFrame:
+    """Kaplan-Meier survival from (group, ``days``, ``finished``) runs: one row per group and length
+    of a finished run, with the runs at least that long and those that end there.
+
+    Runs are counted per length first, so the ordered part sees one row per group and length."""
+    lengths = runs.groupBy(group, "days").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if("finished").alias("repairs"))
+    longer = Window.partitionBy(group).orderBy(F.desc("days"))
+    shorter = Window.partitionBy(group).orderBy("days")
+    ends = lengths.withColumn("at_risk", F.sum("runs").over(longer)).where("repairs > 0")
+    return ends.select(group, "days", "at_risk", "repairs", F.product(
+        1 - F.col("repairs") / F.col("at_risk")).over(shorter).alias("survival"))
+
+
+def repair_survival_by_brand(spark: SparkSession, data_dir: str,
+                             until: dt.date = EQUIPMENT_AS_OF + dt.timedelta(days=1)) -> DataFrame:
+    """How long machines of each brand run from one repair to the next. Machines not repaired again
+    by ``until`` count as running until then."""
+    end = ntz_literal(until)
+    brand = F.nullif(F.upper(F.trim("brand")), F.lit(""))
+    brands = machines(spark, data_dir).select("machine_code", brand.alias("brand")).distinct()
+    repairs = tickets(spark, data_dir).where(
+        (F.lower(F.trim("kind")) == "repair") & (F.col("opened_at") < end)) \
+        .select("machine_code", "ticket_id", "opened_at")
+    runs = with_next(repairs, ["machine_code"], F.struct("opened_at", "ticket_id"),
+                     F.col("opened_at"), time_bucket(F.col("opened_at"), 24 * 7), "next")
+    length = micros_between("opened_at", F.coalesce(F.col("next.v"), end))
+    return survival(runs.join(brands, "machine_code").select(
+        "brand", F.floor(length / F.lit(86_400_000_000)).cast("int").alias("days"),
+        F.col("next").isNotNull().alias("finished")), "brand")
+
+
 def run_ticket_kinds_job(spark: SparkSession, tickets: DataFrame, layers: Layers) -> DataFrame:
     """Rebuild the gold table ``tickets_by_kind``: one row per technician and one column per ticket
     kind found in the data, upper and lower case and outer spaces aside. Returns the table."""

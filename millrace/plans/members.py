@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.temporal import micros_between
@@ -43,6 +43,41 @@ def training_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("different").alias("machines"))
 
 
+def peak_attendance(visits: DataFrame, place: str) -> DataFrame:
+    """Per place and day, the members there and the earliest moment with the most of them at once.
+
+    ``visits`` has the place, ``user_id``, ``session_start`` and ``session_end``, both included;
+    one member's visits do not overlap. A visit counts on every day it touches. Starts and ends are
+    counted per moment before a day's moments are put in order."""
+    days = F.explode(F.sequence(F.to_date("session_start"), F.to_date("session_end")))
+    midnight = F.col("day").cast("timestamp_ntz")
+    stays = visits.withColumn("day", days).select(
+        place, "day", "user_id", F.greatest("session_start", midnight).alias("start"),
+        F.least("session_end", midnight + F.expr("interval '1' day - interval '1' microsecond"))
+        .alias("end"))
+    moments = stays.select(place, "day", F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("come"), F.lit(0).alias("go")),
+        F.struct(F.col("end").alias("at"), F.lit(0).alias("come"), F.lit(1).alias("go")))).alias("m")) \
+        .groupBy(place, "day", "m.at").agg(F.sum("m.come").alias("come"), F.sum("m.go").alias("go"))
+    order = Window.partitionBy(place, "day").orderBy("at")
+    gone = F.sum("go").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    there = F.sum("come").over(order.rowsBetween(Window.unboundedPreceding, 0)) \
+        - F.coalesce(gone, F.lit(0))
+    peaks = moments.select(place, "day", F.struct((-there).alias("less"), "at").alias("moment")) \
+        .groupBy(place, "day").agg(F.min("moment").alias("peak"))
+    members = stays.groupBy(place, "day").agg(F.count_distinct("user_id").alias("members"))
+    return members.join(peaks, [place, "day"]).select(
+        place, "day", "members", (-F.col("peak.less")).alias("peak_members"),
+        F.col("peak.at").alias("peak_at"))
+
+
+def site_peak_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members of each home site train at the same time at a day's busiest moment."""
+    homes = read_table(spark, data_dir, "members").where(F.col("home_site").isNotNull()) \
+        .select("user_id", "home_site")
+    return peak_attendance(training_sessions(spark, data_dir).join(homes, "user_id"), "home_site")
+
+
 def used_together(baskets: DataFrame, item: str) -> DataFrame:
     """Pairs of items that share a basket, from (``items``, sorted arrays of distinct values).
 

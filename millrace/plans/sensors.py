@@ -14,9 +14,11 @@ from pyspark.sql import types as T
 
 from ..checks.rows import check_range as range_check
 from ..functions.arithmetic import bucket, haversine_distance
-from ..functions.temporal import hour_start, parse_day_first_minutes, seconds_between
+from ..functions.temporal import hour_start, micros_between, micros_since_epoch, \
+    ntz_from_micros, parse_day_first_minutes, seconds_between
 from ..functions.text import decimal_text_to_double, url_host, url_parameter
 from ..operators.columns import unpivot
+from ..operators.ordered import time_bucket, with_next
 from ..operators.rows import deduplicate
 from ..operators.union import union_tables
 from ..session import work_dir
@@ -201,6 +203,28 @@ def sensor_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.min("temperature").alias("min_temp"), F.max("temperature").alias("max_temp")))
 
 
+def fill_short_gaps(hours: DataFrame, longest_hours: int = 6) -> DataFrame:
+    """Add the missing hours of (``sensor``, ``hour_start``, ``avg_temp``) rows on a straight line
+    between their neighbours, where these are at most ``longest_hours`` apart."""
+    here = F.struct("hour_start", "avg_temp")
+    rows = with_next(hours.select("sensor", "hour_start", "avg_temp"), ["sensor"],
+                     F.struct("hour_start"), here, time_bucket(F.col("hour_start"), 24 * 7), "next")
+    gap = F.floor(micros_between("hour_start", "next.v.hour_start") / F.lit(3_600_000_000))
+    rows = rows.withColumn("gap", F.when(gap <= longest_hours, gap).otherwise(1)).withColumn(
+        "step", F.explode(F.sequence(F.lit(0).cast("long"), F.col("gap") - 1)))
+    rise = (F.col("next.v.avg_temp") - F.col("avg_temp")) * F.col("step") / F.col("gap")
+    filled = F.col("step") > 0
+    return rows.select(
+        "sensor", ntz_from_micros(micros_since_epoch("hour_start") + F.col("step") * 3_600_000_000)
+        .alias("hour_start"), F.when(filled, F.col("avg_temp") + rise).otherwise(
+            F.col("avg_temp")).alias("avg_temp"), filled.alias("is_filled"))
+
+
+def sensor_hourly_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular hourly temperatures per sensor: short gaps filled, long outages left open."""
+    return fill_short_gaps(sensor_hourly_rollup(spark, data_dir))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str,
                         late_after_seconds: float = 3600.0) -> DataFrame:
     """Per event day: readings landed, those landing more than an hour after they were taken,

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from millrace.operators import as_of_join, pivot_discovered, sessions
 from millrace.plans.faults import fault_episodes
-from millrace.plans.members import SCORED_DAY, member_churn_job, member_segments, run_churn_job, \
-    used_together
+from millrace.plans.equipment import survival
+from millrace.plans.members import SCORED_DAY, member_churn_job, member_segments, \
+    peak_attendance, run_churn_job, used_together
+from millrace.plans.sensors import fill_short_gaps
 
 from .support import data_dir
 
@@ -116,6 +118,36 @@ def test_pairs_of_items_in_equal_and_other_baskets(spark):
                      (2, 3): (3, 0.75, 3 * 4 / 9)}
 
 
+def test_peak_of_visits_that_touch_and_cross_midnight(spark):
+    visits = [("A", 1, _minutes(0), _minutes(30)), ("A", 2, _minutes(30), _minutes(60)),
+              ("A", 3, _minutes(100), _minutes(180)), ("A", 4, _minutes(150), _minutes(150)),
+              ("A", 3, _minutes(400), _minutes(410)), ("B", 5, _minutes(5), _minutes(5))]
+    found = peak_attendance(spark.createDataFrame(
+        visits, "site string, user_id long, session_start timestamp_ntz, session_end timestamp_ntz"),
+        "site")
+    first, second = START.date(), START.date() + dt.timedelta(days=1)
+    assert sorted(map(tuple, found.collect())) == [
+        ("A", first, 3, 2, _minutes(30)), ("A", second, 2, 2, _minutes(150)),
+        ("B", first, 1, 1, _minutes(5))]
+
+
+def test_survival_counts_unfinished_runs_as_at_risk(spark):
+    runs = [(None, 2, True), (None, 2, False), (None, 5, True), ("X", 0, True), ("X", 9, False)]
+    found = survival(spark.createDataFrame(runs, "brand string, days int, finished boolean"), "brand")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(None, 2, 3, 1, 1 - 1 / 3), (None, 5, 1, 1, 0.0), ("X", 0, 2, 1, 0.5)], key=str)
+
+
+def test_only_short_gaps_are_filled(spark):
+    hours = [("S", _minutes(60 * h), t) for h, t in ((0, 20.0), (3, 23.0), (9, 11.0), (16, 5.0))]
+    found = fill_short_gaps(spark.createDataFrame(
+        hours, "sensor string, hour_start timestamp_ntz, avg_temp double"))
+    assert sorted((r["hour_start"], round(r["avg_temp"], 9), r["is_filled"]) for r in found.collect()) == [
+        (_minutes(60 * h), t, h not in (0, 3, 9, 16)) for h, t in (
+            (0, 20.0), (1, 21.0), (2, 22.0), (3, 23.0), (4, 21.0), (5, 19.0), (6, 17.0), (7, 15.0),
+            (8, 13.0), (9, 11.0), (16, 5.0))]
+
+
 def _profile_distances(rows, own):
     """Share of members that are nearest to the centre of their own segment."""
     import numpy as np
