@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -28,9 +28,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HOUR_US = 3_600_000_000
 DAY_US = 24 * HOUR_US
+NEVER = -(2 ** 62)
 # How far behind the newest arrival a file may still be picked up. Spark drops older rows before
 # they reach the state, so this is generous; it costs state kept longer, not accuracy.
 ARRIVAL_DISORDER = "2 days"
+# Keys share this many pieces of state, so a batch costs one Python call per piece and not one per
+# key. A checkpoint is bound to the number it was started with.
+STATE_BUCKETS = 1024
+
+
+def _bucket(*keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(STATE_BUCKETS))
 
 
 # --- running per-sensor metrics ----------------------------------------------------------
@@ -153,7 +161,7 @@ def sensor_windows_so_far(spark: SparkSession, windows_path: str, checkpoint: st
 
 # --- de-duplication by reading id --------------------------------------------------------
 
-DEDUP_STATE = "last_us long"
+DEDUP_STATE = "id array<string>, last_us array<long>"
 DEDUP_ROWS = "file_name string, id string, sensor_id string, received_us long"
 
 
@@ -161,34 +169,34 @@ _DEDUP_OUT = ["file_name", "id", "sensor_id", "received_us"]
 
 
 def _dedup_state(forget_after_us: int):
-    """Per id: the arrival time of its latest row. A row is emitted unless the id's previous row
-    arrived at most ``forget_after_us`` earlier; the id is forgotten once the arrival clock has
-    moved that far past its latest row. Most ids arrive once per batch, so a single row is
-    handled without sorting or copying."""
+    """Per bucket: its ids and the arrival time of each one's latest row. A row is emitted unless
+    the id's previous row arrived at most ``forget_after_us`` earlier. When rows come, ids are
+    forgotten that the arrival clock has left that far behind; a bucket without new rows goes as a
+    whole once its newest id is that old."""
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        frames = list(batches)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        last = state.get[0] if state.exists else None
-        if len(pdf) == 1:
-            received = int(pdf["received_us"].iat[0])
-            emit = last is None or received - last > forget_after_us
-            newest = received if last is None else max(last, received)
-            out = pdf[_DEDUP_OUT] if emit else None
-        else:
-            pdf = pdf.sort_values(["received_us", "file_name"], kind="mergesort")
-            keep = []
-            newest = last
-            for received in pdf["received_us"].tolist():
-                keep.append(newest is None or received - newest > forget_after_us)
-                newest = received if newest is None else max(newest, received)
-            out = pdf.loc[keep, _DEDUP_OUT] if any(keep) else None
-        state.update((int(newest),))
-        state.setTimeoutTimestamp((int(newest) + forget_after_us) // 1000 + 1)
-        if out is not None:
+        ids, last = state.get if state.exists else ([], [])
+        seen = pd.Series(last, index=pd.Index(ids, dtype=object), dtype="int64")
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(
+            ["id", "received_us", "file_name"], kind="mergesort", ignore_index=True)
+        first = ~rows["id"].duplicated()
+        # Arrival times are ordered within an id, but what is remembered may be newer than they are
+        known = seen.reindex(rows["id"]).fillna(NEVER).astype("int64").to_numpy()
+        before = rows["received_us"].shift(fill_value=NEVER).mask(first, NEVER).clip(lower=known)
+        out = rows.loc[(before == NEVER) | (rows["received_us"] - before > forget_after_us),
+                       _DEDUP_OUT]
+        newest = rows.groupby("id", sort=False)["received_us"].max()
+        seen = pd.concat([seen, newest]).groupby(level=0, sort=False).max()
+        seen = seen[(seen + forget_after_us) // 1000 + 1 > state.getCurrentWatermarkMs()]
+        if len(seen):
+            state.update((seen.index.tolist(), seen.tolist()))
+            state.setTimeoutTimestamp((int(seen.max()) + forget_after_us) // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        if len(out):
             yield out
 
     return update
@@ -210,7 +218,7 @@ def start_readings_dedup_stream(spark: SparkSession, landing_dir: str, silver_pa
                     micros_since_epoch(F.col("received_at")).alias("received_us"),
                     arrival_clock(F.col("received_at")).alias("arrival"))
             .withWatermark("arrival", arrival_disorder))
-    emitted = rows.groupBy("id").applyInPandasWithState(
+    emitted = rows.withColumn("bucket", _bucket("id")).groupBy("bucket").applyInPandasWithState(
         _dedup_state(forget_after_us), DEDUP_ROWS, DEDUP_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     table = emitted.select("file_name", "id", "sensor_id",

@@ -110,6 +110,14 @@ def test_dropped_rows_are_an_error(spark, scratch):
                      arrival_disorder="1 minute")
 
 
+def test_ids_of_the_dedup_stream_share_pieces_of_state(spark, scratch):
+    rows = [reading(str(i), str(i), "S1", "x", 20.0, T0) for i in range(3000)]
+    out, checkpoint = land_and_run(spark, scratch, READING_SCHEMA, [rows, rows[:10]],
+                                   start_readings_dedup_stream)
+    assert spark.read.parquet(out).count() == 3000
+    assert spark.read.format("statestore").load(checkpoint).count() < 1500
+
+
 def test_metrics_stream_counts_each_row_once(spark, scratch):
     rows = [reading(f"f{i}", None if i == 3 else str(i), "S1" if i % 2 else "s1 ", "x",
                     float(i) if i != 4 else 999.9, T0 + dt.timedelta(minutes=i)) for i in range(8)]
