@@ -62,38 +62,42 @@ def start_sensor_metrics_stream(spark: SparkSession, landing_dir: str, metrics_p
 
 # --- hourly windows by event time --------------------------------------------------------
 
-WINDOW_STATE = "n long, total double, peak double"
+WINDOW_STATE = "sensor_id array<string>, window_us array<long>, n array<long>, " \
+               "total array<double>, peak array<double>"
 WINDOW_ROWS = "sensor_id string, window_us long, readings long, avg_temp double, max_temp double"
-
-
-def _window_rows(sensor_id: str, window_us: int, n: int, total: float, peak: float) -> pd.DataFrame:
-    return pd.DataFrame({"sensor_id": [sensor_id], "window_us": [window_us], "readings": [n],
-                         "avg_temp": [total / n], "max_temp": [peak]})
+_WINDOW = ["sensor_id", "window_us", "n", "total", "peak"]
 
 
 def _hourly_window_state(lateness_us: int):
-    """Per (sensor, hour) state: count, sum and maximum. A window is finished once the arrival
-    clock passes its end plus the allowed lateness; it is then emitted once and forgotten."""
+    """Per bucket: count, sum and maximum of its open (sensor, hour) windows. A window is finished
+    once the arrival clock passes its end plus the allowed lateness; it is then emitted once and
+    forgotten."""
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sensor_id, window_us = key[0], int(key[1])
-        if state.hasTimedOut:
-            n, total, peak = state.get
-            state.remove()
-            yield _window_rows(sensor_id, window_us, n, total, peak)
-            return
-        n, total, peak = state.get if state.exists else (0, 0.0, float("-inf"))
-        for pdf in batches:
-            n += len(pdf)
-            total += float(pdf["temperature"].sum())
-            peak = max(peak, float(pdf["temperature"].max()))
-        deadline_ms = (window_us + HOUR_US + lateness_us) // 1000
-        if deadline_ms <= state.getCurrentWatermarkMs():
+        parts = [pd.DataFrame(dict(zip(_WINDOW, state.get)))] if state.exists else []
+        if not state.hasTimedOut:
+            for pdf in batches:
+                temperature = pdf["temperature"]
+                parts.append(pd.DataFrame({"sensor_id": pdf["sensor_id"],
+                                           "window_us": pdf["window_us"], "n": 1,
+                                           "total": temperature, "peak": temperature}))
+        windows = pd.concat(parts, ignore_index=True).groupby(
+            ["sensor_id", "window_us"], sort=False, dropna=False).agg(
+            {"n": "sum", "total": "sum", "peak": "max"}).reset_index()
+        deadline_ms = (windows["window_us"] + HOUR_US + lateness_us) // 1000
+        finished = deadline_ms <= state.getCurrentWatermarkMs()
+        still_open = windows[~finished]
+        if len(still_open):
+            sensors = [None if pd.isna(s) else s for s in still_open["sensor_id"]]
+            state.update((sensors, *(still_open[c].tolist() for c in _WINDOW[1:])))
+            state.setTimeoutTimestamp(int(deadline_ms[~finished].min()))
+        elif state.exists:
             state.remove()
-            yield _window_rows(sensor_id, window_us, n, total, peak)
-            return
-        state.update((n, total, peak))
-        state.setTimeoutTimestamp(deadline_ms)
+        done = windows[finished]
+        if len(done):
+            yield pd.DataFrame({"sensor_id": done["sensor_id"], "window_us": done["window_us"],
+                                "readings": done["n"], "avg_temp": done["total"] / done["n"],
+                                "max_temp": done["peak"]})
 
     return update
 
@@ -131,7 +135,8 @@ def start_sensor_window_stream(spark: SparkSession, landing_dir: str, windows_pa
     raw = landing_stream(spark, landing_dir, READING_SCHEMA, "json", files_per_batch,
                          landing_metadata=True)
     accepted = accepted_window_readings(raw, lateness_us).withWatermark("arrival", arrival_disorder)
-    windows = accepted.groupBy("sensor_id", "window_us").applyInPandasWithState(
+    windows = accepted.withColumn("bucket", _bucket("sensor_id", "window_us")).groupBy(
+        "bucket").applyInPandasWithState(
         _hourly_window_state(lateness_us), WINDOW_ROWS, WINDOW_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     writer = (_window_table(windows).writeStream.outputMode("append").format("parquet")
@@ -143,12 +148,9 @@ def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Windows still held in the stream's state (not yet finished by the arrival clock), read
     from the checkpoint with Spark's state data source."""
     state = spark.read.format("statestore").load(checkpoint)
-    rows = state.select(F.col("key.sensor_id").alias("sensor_id"),
-                        F.col("key.window_us").alias("window_us"),
-                        F.col("value.groupState.n").alias("readings"),
-                        (F.col("value.groupState.total") / F.col("value.groupState.n"))
-                        .alias("avg_temp"),
-                        F.col("value.groupState.peak").alias("max_temp"))
+    rows = state.select("value.groupState.*").select(F.inline(F.arrays_zip(*_WINDOW))).select(
+        "sensor_id", "window_us", F.col("n").alias("readings"),
+        (F.col("total") / F.col("n")).alias("avg_temp"), F.col("peak").alias("max_temp"))
     return _window_table(rows)
 
 

@@ -118,6 +118,15 @@ def test_ids_of_the_dedup_stream_share_pieces_of_state(spark, scratch):
     assert spark.read.format("statestore").load(checkpoint).count() < 1500
 
 
+def test_windows_share_pieces_of_state(spark, scratch):
+    rows = [reading(str(i), str(i), f"S{i}", "2025-03-01T00:10:00", 20.0, T0) for i in range(3000)]
+    out, checkpoint = land_and_run(spark, scratch, READING_SCHEMA, [rows, rows[:10]],
+                                   start_sensor_window_stream)
+    found = sensor_windows_so_far(spark, out, checkpoint)
+    assert sorted(r["readings"] for r in found.collect()) == [1] * 2990 + [2] * 10
+    assert spark.read.format("statestore").load(checkpoint).count() < 1500
+
+
 def test_metrics_stream_counts_each_row_once(spark, scratch):
     rows = [reading(f"f{i}", None if i == 3 else str(i), "S1" if i % 2 else "s1 ", "x",
                     float(i) if i != 4 else 999.9, T0 + dt.timedelta(minutes=i)) for i in range(8)]
