@@ -20,6 +20,8 @@ from ..sources.tables import read_table
 # A break longer than this ends a gym visit.
 LONGEST_BREAK_MINUTES = 90
 SEGMENTS = 4
+# Different profiles that one task compares with the segments' centres in each round.
+PROFILES_PER_TASK = 100_000
 # A member counts as active for so many days after a set, and as lost after so many without one.
 ACTIVE_DAYS = 28
 CHURN_DAYS = 14
@@ -136,14 +138,17 @@ def member_segments(spark: SparkSession, data_dir: str, seed: int = 5) -> DataFr
     points = VectorAssembler(inputCols=shape, outputCol="features").transform(
         profiles.groupBy(*habits, *shape).agg(F.count(F.lit(1)).cast("double").alias("users"))) \
         .persist()
-    size = min(SEGMENTS, points.count())
+    profiles_found = points.count()
+    size = min(SEGMENTS, profiles_found)
     if size == 0:
         return users.select("user_id", "training_days", "sets_per_day", "machines",
                             F.lit(None).cast("int").alias("segment"))
+    # Every task reports to the driver in each of up to 300 rounds, so there are no more than needed
+    packed = points.coalesce(-(-profiles_found // PROFILES_PER_TASK)).persist()
     try:
         for attempt in range(seed, seed + 20):
             model = KMeans(k=size, seed=attempt, maxIter=300, tol=0.0, weightCol="users",
-                           predictionCol="cluster").fit(points)
+                           predictionCol="cluster").fit(packed)
             placed = model.transform(points)
             order = placed.groupBy("cluster").agg(
                 (F.sum(F.col("training_days") * F.col("users")) / F.sum("users")).alias("days")) \
@@ -151,6 +156,7 @@ def member_segments(spark: SparkSession, data_dir: str, seed: int = 5) -> DataFr
             if len(order) == size:
                 break
     finally:
+        packed.unpersist()
         points.unpersist()
     number = F.create_map(*[F.lit(x) for i, r in enumerate(order, 1) for x in (r["cluster"], i)])
     segments = placed.select(*habits, number[F.col("cluster")].alias("segment"))

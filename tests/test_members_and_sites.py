@@ -176,6 +176,16 @@ def test_segments_are_stable_and_ordered(spark):
         assert profile.setdefault(key, r["segment"]) == r["segment"]
 
 
+def test_few_profiles_are_grouped_by_one_task(spark):
+    spark.sparkContext.setJobGroup("segments", "member segments")
+    member_segments(spark, data_dir("sf0.01"))
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("", "")
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("segments")
+              for s in tracker.getJobInfo(job).stageIds]
+    assert {s.numTasks for s in stages if s and "collectAsMap at KMeans" in s.name} == {1}
+
+
 def test_fewer_profiles_than_segments(spark, scratch):
     sets = [(u, 1 if u < 5 else m, START) for u in range(9) for m in (1, 2)]
     spark.createDataFrame(sets, "user_id long, machine_id long, timestamp timestamp_ntz") \
