@@ -14,6 +14,7 @@ The sort order is a struct of ascending fields; build NULLS LAST with ``sort_key
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -48,21 +49,27 @@ def number_bucket(value: Column, width: int) -> Column:
     return F.floor(value / F.lit(width)).cast("long")
 
 
+def _key(keys: Sequence[str]) -> str:
+    """Name of the key's struct; it tells in plans what windows are split by."""
+    return re.sub(r"\W", "_", "__key_" + "_".join(keys))
+
+
 def _prepare(df: DataFrame, keys: Sequence[str], order: Column, bucket: Column) -> DataFrame:
     """Add the key as one struct, which is never NULL itself, so that windows, aggregates and joins
     share one partitioning and NULL keys still meet."""
-    return df.withColumns({"__key": F.struct(*keys) if keys else F.struct(F.lit(0)), "__ord": order,
+    return df.withColumns({_key(keys): F.struct(*keys) if keys else F.struct(F.lit(0)), "__ord": order,
                            "__bkt": F.coalesce(bucket.cast("long"), F.lit(_NULL_BUCKET))})
 
 
-def _in_bucket() -> WindowSpec:
-    return Window.partitionBy("__key", "__bkt").orderBy("__ord")
+def _in_bucket(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(_key(keys), "__bkt").orderBy("__ord")
 
 
-def _finish(rows: DataFrame, per_bucket: DataFrame, name: str, merged: Column) -> DataFrame:
+def _finish(rows: DataFrame, per_bucket: DataFrame, keys: Sequence[str], name: str,
+            merged: Column) -> DataFrame:
     """Join each bucket's value from outside (``__edge``) to its rows and merge it with ``__in``."""
-    return rows.join(per_bucket, ["__key", "__bkt"], "left").withColumn(name, merged).drop(
-        "__key", "__ord", "__bkt", "__in", "__edge")
+    return rows.join(per_bucket, [_key(keys), "__bkt"], "left").withColumn(name, merged).drop(
+        _key(keys), "__ord", "__bkt", "__in", "__edge")
 
 
 def with_next(df: DataFrame, keys: Sequence[str], order: Column, value: Column, bucket: Column,
@@ -71,10 +78,10 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Column, value: Column,
     ``order`` within the key, NULL for the key's last row."""
     item = F.struct(value.alias("v"))
     rows = _prepare(df, keys, order, bucket)
-    firsts = rows.groupBy("__key", "__bkt").agg(F.min_by(item, "__ord").alias("__first"))
-    buckets = Window.partitionBy("__key").orderBy("__bkt")
-    after = firsts.select("__key", "__bkt", F.lead("__first").over(buckets).alias("__edge"))
-    return _finish(rows.withColumn("__in", F.lead(item).over(_in_bucket())), after, name,
+    firsts = rows.groupBy(_key(keys), "__bkt").agg(F.min_by(item, "__ord").alias("__first"))
+    buckets = Window.partitionBy(_key(keys)).orderBy("__bkt")
+    after = firsts.select(_key(keys), "__bkt", F.lead("__first").over(buckets).alias("__edge"))
+    return _finish(rows.withColumn("__in", F.lead(item).over(_in_bucket(keys))), after, keys, name,
                    F.coalesce("__in", "__edge"))
 
 
@@ -84,10 +91,10 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Column, value: Colu
     ``order`` within the key, NULL for the key's first row."""
     item = F.struct(value.alias("v"))
     rows = _prepare(df, keys, order, bucket)
-    lasts = rows.groupBy("__key", "__bkt").agg(F.max_by(item, "__ord").alias("__last"))
-    buckets = Window.partitionBy("__key").orderBy("__bkt")
-    before = lasts.select("__key", "__bkt", F.lag("__last").over(buckets).alias("__edge"))
-    return _finish(rows.withColumn("__in", F.lag(item).over(_in_bucket())), before, name,
+    lasts = rows.groupBy(_key(keys), "__bkt").agg(F.max_by(item, "__ord").alias("__last"))
+    buckets = Window.partitionBy(_key(keys)).orderBy("__bkt")
+    before = lasts.select(_key(keys), "__bkt", F.lag("__last").over(buckets).alias("__edge"))
+    return _finish(rows.withColumn("__in", F.lag(item).over(_in_bucket(keys))), before, keys, name,
                    F.coalesce("__in", "__edge"))
 
 
@@ -96,12 +103,12 @@ def with_running_max_before(df: DataFrame, keys: Sequence[str], order: Column, v
     """Add ``name``: the maximum of ``value`` over all rows before this one in ``order`` within
     the key (NULL for the first row)."""
     rows = _prepare(df, keys, order, bucket)
-    peaks = rows.groupBy("__key", "__bkt").agg(F.max(value).alias("__peak"))
-    buckets = Window.partitionBy("__key").orderBy("__bkt").rowsBetween(
+    peaks = rows.groupBy(_key(keys), "__bkt").agg(F.max(value).alias("__peak"))
+    buckets = Window.partitionBy(_key(keys)).orderBy("__bkt").rowsBetween(
         Window.unboundedPreceding, -1)
-    before = peaks.select("__key", "__bkt", F.max("__peak").over(buckets).alias("__edge"))
-    inside = F.max(value).over(_in_bucket().rowsBetween(Window.unboundedPreceding, -1))
-    return _finish(rows.withColumn("__in", inside), before, name, F.greatest("__in", "__edge"))
+    before = peaks.select(_key(keys), "__bkt", F.max("__peak").over(buckets).alias("__edge"))
+    inside = F.max(value).over(_in_bucket(keys).rowsBetween(Window.unboundedPreceding, -1))
+    return _finish(rows.withColumn("__in", inside), before, keys, name, F.greatest("__in", "__edge"))
 
 
 def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str,
