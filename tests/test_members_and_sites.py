@@ -176,9 +176,13 @@ def test_segments_are_stable_and_ordered(spark):
         assert profile.setdefault(key, r["segment"]) == r["segment"]
 
 
-def test_few_profiles_are_grouped_by_one_task(spark):
+def test_few_profiles_are_grouped_by_one_task(spark, scratch):
+    sets = [(u, m, START + dt.timedelta(days=d)) for u in range(30) for d in range(u % 6 + 1)
+            for m in range(u % 5 + 1)]
+    spark.createDataFrame(sets, "user_id long, machine_id long, timestamp timestamp_ntz") \
+        .write.parquet(f"{scratch}/workout_sets.parquet")
     spark.sparkContext.setJobGroup("segments", "member segments")
-    member_segments(spark, data_dir("sf0.01"))
+    member_segments(spark, scratch)
     tracker = spark.sparkContext.statusTracker()
     spark.sparkContext.setJobGroup("", "")
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("segments")
