@@ -87,3 +87,19 @@ def test_shared_passages_are_found_and_cut_from_later_documents(spark):
     assert rows[4]["text"] == f"{clean[3]} {clean[4]}"
     assert rows[4]["n_chars"] == len(rows[4]["text"])
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_changed_copies_are_found_in_families_of_any_size(spark):
+    texts, family = [], []
+    for f, size in enumerate([2] * 5 + [40, 150]):
+        base = prose(9000 + f, 55).split()
+        for k in range(size):
+            at = random.Random(1000 * f + k).randrange(55)
+            copy = " ".join([*base[:at], f"new{len(texts)}", *base[at + 1:]])
+            family.append((f, {tuple(copy.split()[i:i + 5]) for i in range(51)}))
+            texts.append(f"{prose(len(texts), 40)} {copy} {prose(5000 + len(texts), 40)}")
+    alike = {i for i, (f, a) in enumerate(family) for g, b in family[:i]
+             if f == g and len(a & b) >= 0.8 * len(a | b)}
+    found = {r["doc_id"] for r in repeated_passages(documents(spark, texts)).collect()}
+    assert len(alike) > 90
+    assert alike <= found
