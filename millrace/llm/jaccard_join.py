@@ -25,8 +25,7 @@ from .words import mix, ngram_hashes, slices, word_hashes
 SAMPLE = 8  # one document in so many is read to find widespread n-grams
 WIDESPREAD = 3  # documents of the sample
 TABLE = 1 << 24
-SKETCH = 128
-PARITY = 512
+PARITY = 1024
 LARGEST_SMALL = 24
 BLOCK = 1 << 17  # n-grams of the sets that are compared with each other at a time
 
@@ -99,38 +98,24 @@ def _keys(grams: np.ndarray, common: np.ndarray, boundary: int, percent: int) ->
     return np.array(keys, np.uint64)
 
 
-def _sketch(grams: np.ndarray) -> bytes:
-    """Smallest hash of each of 128 divisions of the set, one byte each."""
-    shuffled = np.sort(mix(grams ^ np.uint64(0x5851F42D4C957F2D)))
-    division = (shuffled >> np.uint64(57)).astype(np.int64)
-    place, first = np.unique(division, return_index=True)
-    out = np.zeros(SKETCH, np.uint8)
-    out[place] = (shuffled[first] & np.uint64(0xFF)).astype(np.uint8) | 1
-    return out.tobytes()
+def _bits(grams: np.ndarray) -> np.ndarray:
+    """Parities of the set: whether it has an odd number of elements in each of 1,024 buckets.
 
-
-def _bits(grams: np.ndarray, sketch: bytes) -> np.ndarray:
-    """Numbers that hold one bit of each division of a sketch, then 512 parities of the set.
-
-    A parity bit tells whether the set has an odd number of elements in one of 512 buckets. Each
-    element that only one of two sets has flips one bit, so the sets differ in at least as many
+    Each element that only one of two sets has flips one bit, so the sets differ in at least as many
     elements as in bits.
     """
-    bucket = (mix(grams ^ np.uint64(0x2545F4914F6CDD1D)) >> np.uint64(55)).astype(np.int64)
-    odd = (np.bincount(bucket, minlength=PARITY) & 1).astype(np.uint8)
-    return np.packbits(np.concatenate([np.frombuffer(sketch, np.uint8) >> 1 & 1, odd])) \
-        .view(np.int64)
+    bucket = (mix(grams ^ np.uint64(0x2545F4914F6CDD1D)) % np.uint64(PARITY)).astype(np.int64)
+    return np.packbits((np.bincount(bucket, minlength=PARITY) & 1).astype(np.uint8)).view(np.int64)
 
 
 def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Rows (doc_id, size, low, high, keys, sketch, bits); low and high identify equal sets."""
+    """Rows (doc_id, size, low, high, keys, bits); low and high identify equal sets."""
     common, sizes, length = _widespread(docs, n)
     boundary = choose_boundary(sizes, length, percent)
 
     def run(batches):
         for batch in slices(batches):
             sets = _sets(batch, n)
-            sketches = [_sketch(s) if len(s) else bytes(SKETCH) for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([int(s.sum(dtype=np.uint64).view(np.int64)) if len(s) else 0
@@ -139,58 +124,23 @@ def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                           for s in sets], pa.int64()),
                 pa.array([_keys(s, common, boundary, percent).view(np.int64) for s in sets],
                          pa.list_(pa.int64())),
-                pa.array(sketches, pa.binary()),
-                pa.array([_bits(*x) for x in zip(sets, sketches, strict=True)],
-                         pa.list_(pa.int64()))],
-                ["doc_id", "size", "low", "high", "keys", "sketch", "bits"])
+                pa.array([_bits(s) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "size", "low", "high", "keys", "bits"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, size long, low long, high long, keys array<long>, sketch binary, "
+        run, "doc_id long, size long, low long, high long, keys array<long>, "
         "bits array<long>")
 
 
 def _near(percent: int) -> Column:
-    """Whether the bits of two sets (bits_a, bits_b, size_a, size_b) leave room for a link.
+    """Whether two sets (bits_a, bits_b, size_a, size_b) can link, by their sizes and parities.
 
-    Linked sets differ in no more parities than they may differ in elements, which is exact. A
-    division's bit differs for half of the divisions in which two sets do; six standard deviations
-    above what linked sets have, a pair is not worth a closer look.
+    Linked sets differ in no more parities than they may differ in elements, so no link is lost.
     """
-    def differing(first: int, last: int) -> Column:
-        return reduce(add, [F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i]))
-                            for i in range(first, last)])
-
-    words = SKETCH // 64
-    share = (1 - percent / 100) / 2
-    return (differing(words, words + PARITY // 64) * (100 + percent)
-            <= (F.col("size_a") + F.col("size_b")) * (100 - percent)) & (
-        differing(0, words) <= int(SKETCH * share + 6 * (SKETCH * share * (1 - share)) ** 0.5))
-
-
-def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) without those whose sketches rule out a link.
-
-    Of 128 divisions, linked sets agree in about ``percent``; pairs lying more than seven standard
-    deviations below that are left out. Smaller sets are not judged by their sketch.
-    """
-    least = percent / 100 - 7 * (percent / 100 * (1 - percent / 100) / SKETCH) ** 0.5
-
-    def run(batches):
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, SKETCH)
-                    for c in ("sketch_a", "sketch_b"))
-            small = np.minimum(batch["size_a"].to_numpy(), batch["size_b"].to_numpy()) < 4 * SKETCH
-            agree = ((a == b) & (a > 0)).sum(axis=1) >= least * (np.maximum(a, b) > 0).sum(axis=1)
-            # a set of few elements fills few divisions, so it needs more room for chance
-            loose = ((a == b) & (a > 0)).sum(axis=1) >= 0.45 * (np.maximum(a, b) > 0).sum(axis=1)
-            tiny = np.minimum(batch["size_a"].to_numpy(), batch["size_b"].to_numpy()) < 100
-            keep = tiny | np.where(small, loose, agree)
-            yield pa.RecordBatch.from_arrays(
-                [batch["a"].filter(pa.array(keep)), batch["b"].filter(pa.array(keep))], ["a", "b"])
-
-    side = sets.select("doc_id", "size", "sketch")
-    return pairs.join(side.toDF("a", "size_a", "sketch_a"), "a") \
-        .join(side.toDF("b", "size_b", "sketch_b"), "b").mapInArrow(run, "a long, b long")
+    differing = reduce(add, [F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i]))
+                             for i in range(PARITY // 64)])
+    return F.expr(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)") & (
+        differing * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent))
 
 
 def _grams(ids: DataFrame, firsts: DataFrame, docs: DataFrame, n: int) -> DataFrame:
@@ -315,11 +265,12 @@ def join_similar(docs: DataFrame, n: int = 4, percent: int = 85,
     lists = keys.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")) \
         .filter("least < most").select("key", "least")
     shared = saved(keys.join(lists, "key"), "lists")
-    fits = F.expr(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
 
     stars = shared.filter("least < doc_id").select(
         F.col("least").alias("a"), F.col("doc_id").alias("b")).distinct()
-    likely = saved(_likely(stars, firsts, percent), "stars")
+    side = firsts.select("doc_id", "size", "bits")
+    likely = saved(stars.join(side.toDF("a", "size_a", "bits_a"), "a").join(
+        side.toDF("b", "size_b", "bits_b"), "b").filter(_near(percent)).select("a", "b"), "stars")
     ends = F.explode(F.array("a", "b")).alias("doc_id")
     grams = _grams(likely.select(ends).distinct(), firsts, docs, n)
     links = saved(_verified(likely, grams, percent), "star_links")
@@ -332,10 +283,10 @@ def join_similar(docs: DataFrame, n: int = 4, percent: int = 85,
         firsts.select("doc_id", "bits"), "doc_id").select(
         "key", "doc_id", "size", "component", "bits"), "placed")
     one, two = (placed.toDF("key", x, *[f"{c}_{x}" for c in placed.columns[2:]]) for x in "ab")
-    rest = one.join(two, "key").filter((F.col("a") < F.col("b")) & fits & _near(percent)
+    rest = one.join(two, "key").filter((F.col("a") < F.col("b")) & _near(percent)
                                        & (F.col("component_a") != F.col("component_b"))) \
         .select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
-    likely = saved(_likely(rest, firsts, percent), "rest")
+    likely = saved(rest, "rest")
     more_grams = _grams(likely.select(ends).distinct(), firsts, docs, n)
     group = components(links.union(_verified(likely, more_grams, percent)))
     found = classes.join(group, classes["first"] == group["id"], "left").drop("id").withColumn(

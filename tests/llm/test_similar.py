@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import jaccard_join
 from millrace.llm.jaccard_join import choose_boundary, join_similar
 from millrace.llm.passages import remove_passages, repeated_passages
+from millrace.llm.words import mix, ngram_hashes, word_hashes
 
 from .support import documents, prose, words
 
@@ -59,6 +62,18 @@ def test_a_repeated_document_counts_once_with_its_longest_text(spark):
     assert join_similar(odd, count_links=False).columns == found[0].__fields__[:3]
 
 
+def test_a_link_counts_wherever_its_differences_fall(spark):
+    """The added words have the smallest hash of their part of all hashes, which is rare by chance."""
+    pool = [f"w{i}" for i in range(60_000)]
+    grams, _ = ngram_hashes(*word_hashes(pa.array([" ".join(pool)])), 1)
+    value = mix(grams ^ np.uint64(0x5851F42D4C957F2D))
+    smallest = {int(v >> np.uint64(57)): w for v, w in sorted(zip(value, pool), reverse=True)}
+    added = list(smallest.values())[:95]
+    text = " ".join([w for w in pool if w not in smallest.values()][:400])
+    found = join_similar(documents(spark, [text, f"{text} {' '.join(added)}"]), 1, 80).collect()
+    assert {(r["component_id"], r["n_links"]) for r in found} == {(0, 1)}
+
+
 def test_no_documents_to_join(spark):
     assert join_similar(documents(spark, [])).count() == 0
 
