@@ -118,3 +118,11 @@ def test_changed_copies_are_found_in_families_of_any_size(spark):
     found = {r["doc_id"] for r in repeated_passages(documents(spark, texts)).collect()}
     assert len(alike) > 90
     assert alike <= found
+
+
+def test_a_passage_of_many_documents_is_reported_once_in_each(spark):
+    texts = [f"{prose(i, 60)} {prose(8000, 40)} {prose(3000 + i, 60)}" for i in range(12)]
+    texts += [f"{prose(100 + i, 40)} {prose(8000, 40)} {prose(8001, 60)} {prose(200 + i, 40)}"
+              for i in range(40)]
+    found = repeated_passages(documents(spark, texts)).collect()
+    assert sorted((r["doc_id"], r["source_id"]) for r in found) == [(i, 12) for i in range(13, 52)]
