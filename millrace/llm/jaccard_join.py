@@ -16,7 +16,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .tables import components, id_filter, may_contain, saved
@@ -108,11 +108,8 @@ def _bits(grams: np.ndarray) -> np.ndarray:
     return np.packbits((np.bincount(bucket, minlength=PARITY) & 1).astype(np.uint8)).view(np.int64)
 
 
-def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Rows (doc_id, size, low, high, keys, bits); low and high identify equal sets."""
-    common, sizes, length = _widespread(docs, n)
-    boundary = choose_boundary(sizes, length, percent)
-
+def describe_sets(docs: DataFrame, n: int) -> DataFrame:
+    """Rows (doc_id, size, low, high, bits); low and high identify equal sets."""
     def run(batches):
         for batch in slices(batches):
             sets = _sets(batch, n)
@@ -122,14 +119,41 @@ def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                           for s in sets], pa.int64()),
                 pa.array([int(mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0
                           for s in sets], pa.int64()),
-                pa.array([_keys(s, common, boundary, percent).view(np.int64) for s in sets],
-                         pa.list_(pa.int64())),
                 pa.array([_bits(s) for s in sets], pa.list_(pa.int64()))],
-                ["doc_id", "size", "low", "high", "keys", "bits"])
+                ["doc_id", "size", "low", "high", "bits"])
+
+    return docs.mapInArrow(run, "doc_id long, size long, low long, high long, bits array<long>")
+
+
+def shared_keys(docs: DataFrame, firsts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Rows (key, doc_id, least): keys that several of ``firsts`` have, with the smallest of them.
+
+    Most keys belong to one document only. They are by far the largest data of the join, so they
+    are made where the texts are read, and cross the network once, without anything beside them.
+    """
+    common, sizes, length = _widespread(docs, n)
+    boundary = choose_boundary(sizes, length, percent)
+    wanted = id_filter(firsts.select(F.col("doc_id").bitwiseXOR(F.col("low"))))
+
+    def run(batches):
+        for batch in slices(batches):
+            sets = _sets(batch, n)
+            low = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+            ids = batch["doc_id"].to_numpy()
+            # A few other documents pass; they only add keys, and the join below drops them
+            some = np.flatnonzero(may_contain(wanted, ids ^ low) & [len(s) > 0 for s in sets])
+            keys = [np.unique(_keys(sets[i], common, boundary, percent)) for i in some]
+            if keys:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(keys).view(np.int64)),
+                     pa.array(np.repeat(ids[some], [len(k) for k in keys]))], ["key", "doc_id"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, size long, low long, high long, keys array<long>, "
-        "bits array<long>")
+    order = Window.partitionBy("key").orderBy("doc_id")
+    keys = docs.filter("doc_id is not null").mapInArrow(run, "key long, doc_id long") \
+        .withColumn("least", F.min("doc_id").over(order)) \
+        .withColumn("next", F.lead("doc_id").over(order))
+    return keys.filter("least < doc_id or next > doc_id").drop("next").join(
+        firsts.select("doc_id"), "doc_id", "left_semi").select("key", "doc_id", "least")
 
 
 def _near(percent: int) -> Column:
@@ -252,7 +276,7 @@ def join_similar(docs: DataFrame, n: int = 4, percent: int = 85,
     Of rows that repeat a doc_id, the one with the most shingles counts.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = saved(describe_sets(docs, n, percent), "sets")
+    sets = saved(describe_sets(docs, n), "sets")
     texts = saved(sets.groupBy("doc_id").agg(F.max(F.struct("size", "low", "high")).alias("text"))
                   .select("doc_id", "text.*"), "texts")
     classes = saved(texts.filter("size > 0").groupBy("size", "low", "high").agg(
@@ -260,11 +284,7 @@ def join_similar(docs: DataFrame, n: int = 4, percent: int = 85,
     own = classes.select(F.col("first").alias("doc_id"), F.col("low").alias("own"))
     firsts = saved(sets.join(own, "doc_id").filter("low = own").drop("own")
                    .dropDuplicates(["doc_id"]), "firsts")
-    keys = saved(firsts.select("doc_id", "size", F.explode(F.array_distinct("keys")).alias("key")),
-                 "keys")
-    lists = keys.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")) \
-        .filter("least < most").select("key", "least")
-    shared = saved(keys.join(lists, "key"), "lists")
+    shared = saved(shared_keys(docs, firsts, n, percent), "lists")
 
     stars = shared.filter("least < doc_id").select(
         F.col("least").alias("a"), F.col("doc_id").alias("b")).distinct()
@@ -276,11 +296,11 @@ def join_similar(docs: DataFrame, n: int = 4, percent: int = 85,
     links = saved(_verified(likely, grams, percent), "star_links")
     group = components(links)
     placed = shared.join(group, shared["doc_id"] == group["id"], "left").select(
-        "key", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
         .filter("x < y").select("key")
     placed = saved(placed.join(mixed, "key", "left_semi").join(
-        firsts.select("doc_id", "bits"), "doc_id").select(
+        firsts.select("doc_id", "size", "bits"), "doc_id").select(
         "key", "doc_id", "size", "component", "bits"), "placed")
     one, two = (placed.toDF("key", x, *[f"{c}_{x}" for c in placed.columns[2:]]) for x in "ab")
     rest = one.join(two, "key").filter((F.col("a") < F.col("b")) & _near(percent)

@@ -74,6 +74,16 @@ def test_a_link_counts_wherever_its_differences_fall(spark):
     assert {(r["component_id"], r["n_links"]) for r in found} == {(0, 1)}
 
 
+def test_only_keys_of_several_documents_leave_the_first_exchange(spark):
+    docs = documents(spark, [prose(1, 60), f"{prose(1, 60)} end", prose(2, 60)])
+    sets = jaccard_join.describe_sets(docs, 4)
+    assert "keys" not in sets.columns
+    keys = jaccard_join.shared_keys(docs, sets, 4, 85)
+    assert {tuple(r) for r in keys.select("doc_id", "least").collect()} == {(0, 0), (1, 0)}
+    plan = keys._jdf.queryExecution().sparkPlan().toString()
+    assert (plan.count("Window ["), plan.count("Aggregate")) == (1, 0)
+
+
 def test_no_documents_to_join(spark):
     assert join_similar(documents(spark, [])).count() == 0
 
